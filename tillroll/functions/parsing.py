@@ -17,11 +17,18 @@ INVOICE_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 # Text written for a missing cell when a text column is made non-null.
 NULL_TEXT = "nan"
 
-# Unicode white space, as stripped from both ends of descriptions: every
-# character class \s covers in Unicode mode, plus the information separators
-# U+001C to U+001F.
-_SPACE_CLASS = r"[\s\x{1c}-\x{1f}]"
-_EDGE_SPACE = rf"(?U)^{_SPACE_CLASS}+|{_SPACE_CLASS}+$"
+# Unicode white space stripped from both ends of descriptions: the characters
+# Python's str.isspace accepts.  Tab, line feed, vertical tab, form feed,
+# carriage return, the separators U+001C to U+001F, space, next line U+0085,
+# no-break space U+00A0, Ogham space mark U+1680, en quad to hair space
+# U+2000 to U+200A, line and paragraph separators U+2028 and U+2029, narrow
+# no-break space U+202F, medium mathematical space U+205F and ideographic
+# space U+3000.
+UNICODE_SPACE_CLASS = (
+    r"[\t\n\x{0b}\x{0c}\r\x{1c}-\x{1f} \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
+    r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+)
+_EDGE_SPACE = rf"^{UNICODE_SPACE_CLASS}+|{UNICODE_SPACE_CLASS}+$"
 
 
 def _col(c: str | Column) -> Column:

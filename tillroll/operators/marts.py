@@ -43,14 +43,18 @@ def customer_rfm(fact: DataFrame, as_of: str | dt.date | None = None) -> DataFra
     )
 
 
-def daily_sales(fact: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Revenue and distinct invoices per day with sales (per key), in key and date order."""
+def daily_sales(fact: DataFrame, keys: list[str] | None = None, ordered: bool = True) -> DataFrame:
+    """Revenue and distinct invoices per day with sales (per key), in key and date order.
+
+    ``ordered=False`` skips the final sort when the result feeds further operators.
+    """
     keys = list(keys or [])
     out = fact.groupBy(*keys, F.col("invoice_date").alias("date")).agg(
         exact_sum("total_amount").alias("revenue"),
         F.countDistinct("invoice_no").alias("orders"),
     )
-    return out.select(*keys, "date", "revenue", F.col("orders").cast("bigint")).orderBy(*keys, "date")
+    out = out.select(*keys, "date", "revenue", F.col("orders").cast("bigint"))
+    return out.orderBy(*keys, "date") if ordered else out
 
 
 def daily_kpis(fact: DataFrame, keys: list[str] | None = None, approximate: bool = False, rsd: float = 0.01) -> DataFrame:

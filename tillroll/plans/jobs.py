@@ -158,3 +158,84 @@ def export_mart_json_job(spark: SparkSession, data_dir: str, as_of: dt.date = DE
     ctx = JobContext(spark, data_dir)
     rfm = marts.customer_rfm(ctx.fact, as_of)
     return write_json_records(rfm, ctx.wh.path("export/mart_customer_rfm_json"))
+
+
+# Series operators, over the per-country daily sales.
+
+from tillroll.operators import series as series_ops
+from tillroll.operators.forecasting import baselines
+
+SERIES_KEYS = ["country"]
+
+
+def _country_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.daily_sales(JobContext(spark, data_dir).fact, SERIES_KEYS, ordered=False)
+
+
+def lag_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue of the previous one to seven rows of each country series."""
+    return series_ops.lag_features(_country_series(spark, data_dir), SERIES_KEYS)
+
+
+def rolling_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing 7- and 28-row statistics of revenue, current row excluded."""
+    return series_ops.rolling_features(_country_series(spark, data_dir), SERIES_KEYS)
+
+
+def sliding_sequences_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven-row revenue windows with the following revenue as target."""
+    return series_ops.sliding_sequences(_country_series(spark, data_dir), SERIES_KEYS)
+
+
+def chronological_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First 80% of each country series as training rows, the rest as test rows."""
+    split = series_ops.chronological_split(_country_series(spark, data_dir), SERIES_KEYS)
+    return split.select("country", "date", "row_number", "split")
+
+
+def minmax_scale_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue scaled to 0-1 with each country's training minimum and range."""
+    split = series_ops.chronological_split(_country_series(spark, data_dir), SERIES_KEYS)
+    return series_ops.minmax_scale(split, SERIES_KEYS).select("country", "date", "scaled", "lo", "range")
+
+
+def time_series_folds_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five expanding-window folds per country series."""
+    return series_ops.time_series_folds(_country_series(spark, data_dir), SERIES_KEYS)
+
+
+def future_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed dates plus the next 30 days of each country series."""
+    return series_ops.future_dates(_country_series(spark, data_dir), SERIES_KEYS)
+
+
+def naive_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last revenue of each country repeated over the next 30 days."""
+    return baselines.naive_forecast(_country_series(spark, data_dir), SERIES_KEYS)
+
+
+def seasonal_naive_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last seven rows of each country repeated over the next 30 days."""
+    return baselines.seasonal_naive_forecast(_country_series(spark, data_dir), SERIES_KEYS)
+
+
+def holdout_pairs(series: DataFrame, keys: list[str], holdout_days: int = 30, period: int = 7) -> DataFrame:
+    """Seasonal naive forecasts of each series' last ``holdout_days`` calendar days, paired with actuals.
+
+    The forecaster sees only rows dated at least ``holdout_days`` before the
+    series' last date; pairs join on keys and date.
+    """
+    last = series.groupBy(*keys).agg(F.max("date").alias("_last"))
+    marked = series.join(last, keys).withColumn(
+        "_held", F.col("date") > F.date_sub("_last", holdout_days)
+    )
+    train = marked.where(~F.col("_held")).drop("_held", "_last")
+    actual = marked.where(F.col("_held")).select(*keys, "date", F.col("revenue").alias("y"))
+    forecast = baselines.seasonal_naive_forecast(train, keys, horizon=holdout_days, period=period)
+    return actual.join(forecast.select(*keys, "date", "yhat"), [*keys, "date"])
+
+
+def forecast_errors_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RMSE, MAE and MAPE of seasonal naive forecasts on each country's last 30 days."""
+    pairs = holdout_pairs(_country_series(spark, data_dir), SERIES_KEYS)
+    return series_ops.forecast_errors(pairs, SERIES_KEYS)

@@ -8,6 +8,8 @@ that a repeated load of the same export rewrites exactly its own files.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -29,6 +31,10 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
+        path = self.path(name)
+        local = path[len("file:"):] if path.startswith("file:") else path
+        if "://" not in local:
+            return os.path.isdir(local) and any(not f.startswith((".", "_")) or f == "_SUCCESS" for f in os.listdir(local))
         try:
             self.spark.read.parquet(self.path(name)).schema
             return True
