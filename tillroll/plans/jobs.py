@@ -13,7 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import cleaning, marts, warehouse
+from tillroll.operators import baskets, cleaning, marts, warehouse
+from tillroll.operators import series as series_ops
+from tillroll.operators.forecasting import baselines
 from tillroll.plans.context import JobContext, observed_counts
 from tillroll.sources.exports import stage_exports, write_json_records
 
@@ -162,9 +164,6 @@ def export_mart_json_job(spark: SparkSession, data_dir: str, as_of: dt.date = DE
 
 # Series operators, over the per-country daily sales.
 
-from tillroll.operators import series as series_ops
-from tillroll.operators.forecasting import baselines
-
 SERIES_KEYS = ["country"]
 
 
@@ -239,3 +238,51 @@ def forecast_errors_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE, MAE and MAPE of seasonal naive forecasts on each country's last 30 days."""
     pairs = holdout_pairs(_country_series(spark, data_dir), SERIES_KEYS)
     return series_ops.forecast_errors(pairs, SERIES_KEYS)
+
+
+# Basket mining over invoices.
+
+BASKET_ITEM = "description"
+MIN_SUPPORT = 0.01
+MIN_CONFIDENCE = 0.3
+CATEGORY_MIN_SUPPORT = 0.05
+
+
+def frequent_itemsets_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Description sets bought together on at least 1% of invoices."""
+    ctx = JobContext(spark, data_dir)
+    return baskets.frequent_itemsets(baskets.invoice_baskets(ctx.fact, BASKET_ITEM), MIN_SUPPORT)
+
+
+def _store_rules(ctx: JobContext) -> DataFrame:
+    rules = baskets.association_rules(baskets.invoice_baskets(ctx.fact, BASKET_ITEM), MIN_SUPPORT, MIN_CONFIDENCE)
+    return ctx.wh.overwrite(rules, "mart_association_rules")
+
+
+def mine_association_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mine cross-sell rules between descriptions and overwrite the rules mart."""
+    return _store_rules(JobContext(spark, data_dir))
+
+
+def category_association_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-sell rules between catalogue categories."""
+    ctx = JobContext(spark, data_dir)
+    return baskets.association_rules(
+        baskets.category_baskets(ctx.fact, ctx.products), CATEGORY_MIN_SUPPORT, MIN_CONFIDENCE
+    )
+
+
+def rules_for_item_job(spark: SparkSession, data_dir: str, item: str | None = None, limit: int = 20) -> DataFrame:
+    """Stored rules whose antecedent holds ``item`` (default: the item on the most invoices), highest lift first."""
+    ctx = JobContext(spark, data_dir)
+    rules = _store_rules(ctx)
+    if item is None:
+        item = baskets.most_supported_item(baskets.invoice_baskets(ctx.fact, BASKET_ITEM))
+    return baskets.rules_for_item(rules, item, limit)
+
+
+def serve_recommendations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 stored rules with the highest lift, as served to clients."""
+    ctx = JobContext(spark, data_dir)
+    _store_rules(ctx)
+    return baskets.top_rules(ctx.wh.read("mart_association_rules"), 20)
