@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import baskets, cleaning, marts, warehouse
+from tillroll.operators import baskets, cleaning, marts, segmentation, silhouette, warehouse
 from tillroll.operators import series as series_ops
 from tillroll.operators.forecasting import baselines
 from tillroll.plans.context import JobContext, observed_counts
@@ -286,3 +286,136 @@ def serve_recommendations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = JobContext(spark, data_dir)
     _store_rules(ctx)
     return baskets.top_rules(ctx.wh.read("mart_association_rules"), 20)
+
+
+# Customer segmentation.
+
+SEGMENT_K = 4
+KMEANS_STARTS = 10
+SWEEP_KS = range(2, 11)
+
+
+def _rfm(ctx: JobContext, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return marts.customer_rfm(ctx.fact, as_of)
+
+
+def _points(scaled: DataFrame, segments: DataFrame) -> DataFrame:
+    return scaled.join(segments, "customer_id").select(
+        F.col("customer_id").alias("id"), F.col("segment").alias("cluster"), *segmentation.Z_FEATURES
+    )
+
+
+def standardize_rfm_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """z-scores of recency, log frequency and log spend per customer."""
+    scaled, _ = segmentation.standardize_rfm(_rfm(JobContext(spark, data_dir)))
+    return scaled
+
+
+def segment_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile and labels of the frequency-band segments."""
+    rfm = _rfm(JobContext(spark, data_dir))
+    return segmentation.labelled_profile(
+        segmentation.log_features(rfm), segmentation.frequency_band_segments(rfm)
+    )
+
+
+def segment_distribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers per frequency-band segment, largest first."""
+    rfm = _rfm(JobContext(spark, data_dir))
+    return segmentation.segment_distribution(segmentation.frequency_band_segments(rfm))
+
+
+def rank_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scaled profile means, score, rank and label of the frequency-band segments."""
+    rfm = _rfm(JobContext(spark, data_dir))
+    profile = segmentation.segment_profile_means(
+        segmentation.log_features(rfm), segmentation.frequency_band_segments(rfm)
+    )
+    return segmentation.rank_segments(profile)
+
+
+def silhouette_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact silhouette of the frequency-band segments in the scaled feature space."""
+    rfm = _rfm(JobContext(spark, data_dir))
+    scaled, _ = segmentation.standardize_rfm(rfm)
+    points = _points(scaled, segmentation.frequency_band_segments(rfm))
+    return silhouette.silhouette_score(points, segmentation.Z_FEATURES)
+
+
+def approx_silhouette_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silhouette of the frequency-band segments on a fixed sample of 5,000 customers."""
+    rfm = _rfm(JobContext(spark, data_dir))
+    scaled, _ = segmentation.standardize_rfm(rfm)
+    points = _points(scaled, segmentation.frequency_band_segments(rfm))
+    return silhouette.approx_silhouette(points, segmentation.Z_FEATURES, 5000)
+
+
+def _fit_segments(ctx: JobContext):
+    """Fit the segmentation, store the segment, profile and model tables; return the stored segments."""
+    rfm = _rfm(ctx)
+    features = segmentation.log_features(rfm)
+    stats = segmentation.feature_stats(features)
+    scaled = segmentation.apply_scaling(features, stats)
+    segments, model, _ = segmentation.kmeans_segments(scaled, SEGMENT_K, KMEANS_STARTS)
+    segments = ctx.wh.overwrite(segments, "segment_assignments")
+    profile = ctx.wh.overwrite(segmentation.labelled_profile(features, segments), "mart_customer_segment_profile")
+    labels = profile.select("segment", "segment_label")
+    labelled = segments.join(labels, "segment").select("customer_id", "segment", "segment_label")
+    stored = ctx.wh.overwrite(labelled, "mart_customer_segments")
+    centroids = segmentation.centroids_table(model, ctx.spark).join(labels, "segment", "left")
+    stat_cols = {f"{c}_mean": F.lit(float(stats[c][0])) for c in segmentation.FEATURES}
+    stat_cols |= {f"{c}_sd": F.lit(float(stats[c][1])) for c in segmentation.FEATURES}
+    ctx.wh.overwrite(centroids.withColumns(stat_cols), "segment_model")
+    for row in segmentation.segment_distribution(stored).collect():
+        print(f"segment {row['segment']}: {row['count']} customers")
+    return stored
+
+
+def segment_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster customers into four labelled segments and write the segment and profile marts."""
+    return _fit_segments(JobContext(spark, data_dir))
+
+
+def serve_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 labelled customers with the smallest ids, from the segment mart."""
+    ctx = JobContext(spark, data_dir)
+    _fit_segments(ctx)
+    return ctx.wh.read("mart_customer_segments").orderBy("customer_id").limit(100)
+
+
+def assign_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place customers into the stored segments with the stored scaling and centroids."""
+    ctx = JobContext(spark, data_dir)
+    if not ctx.wh.exists("segment_model"):
+        _fit_segments(ctx)
+    model = ctx.wh.read("segment_model").orderBy("segment").collect()
+    stats = {c: (model[0][f"{c}_mean"], model[0][f"{c}_sd"]) for c in segmentation.FEATURES}
+    scaled = segmentation.apply_scaling(segmentation.log_features(_rfm(ctx)), stats)
+    placed = segmentation.nearest_segment(scaled, [list(r["centroid"]) for r in model])
+    labels = spark.createDataFrame([(r["segment"], r["segment_label"]) for r in model], "segment int, segment_label string")
+    return placed.join(F.broadcast(labels), "segment", "left").select("customer_id", "segment", "segment_label")
+
+
+def kmeans_sweep(scaled: DataFrame, ks=SWEEP_KS, starts: int = KMEANS_STARTS) -> DataFrame:
+    """Inertia and exact silhouette of the best of ``starts`` k-means fits for each k."""
+    vectors = segmentation.assemble(scaled).persist()
+    rows = []
+    for k in ks:
+        model = segmentation.best_kmeans(vectors, k, starts)
+        segments = model.transform(vectors).select("customer_id", F.col("prediction").cast("int").alias("segment"))
+        sil = silhouette.silhouette_score(_points(scaled, segments), segmentation.Z_FEATURES).first()[0]
+        rows.append((k, float(model.summary.trainingCost), float(sil)))
+    vectors.unpersist()
+    return scaled.sparkSession.createDataFrame(rows, "k int, inertia double, silhouette double")
+
+
+def kmeans_sweep_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inertia and silhouette for k = 2 to 10 on the scaled customer features."""
+    scaled, _ = segmentation.standardize_rfm(_rfm(JobContext(spark, data_dir)))
+    return kmeans_sweep(scaled)
+
+
+def best_k_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The k of the sweep with the highest silhouette, smallest k on a tie."""
+    sweep = kmeans_sweep_job(spark, data_dir)
+    return sweep.orderBy(F.col("silhouette").desc(), "k").limit(1).select("k", "silhouette")
