@@ -13,9 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import baskets, cleaning, marts, segmentation, silhouette, warehouse
+from tillroll.operators import baskets, churn, cleaning, marts, segmentation, silhouette, warehouse
 from tillroll.operators import series as series_ops
-from tillroll.operators.forecasting import baselines
+from tillroll.operators.forecasting import additive, autoregressive, backtest, baselines, boosted, demand, recurrent
 from tillroll.plans.context import JobContext, observed_counts
 from tillroll.sources.exports import stage_exports, write_json_records
 
@@ -419,3 +419,207 @@ def best_k_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The k of the sweep with the highest silhouette, smallest k on a tie."""
     sweep = kmeans_sweep_job(spark, data_dir)
     return sweep.orderBy(F.col("silhouette").desc(), "k").limit(1).select("k", "silhouette")
+
+
+# Churn.
+
+CHURN_CUTOFF = dt.date(2024, 6, 30)
+CHURN_HORIZON_DAYS = 90
+
+
+def churn_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer features as of the churn cutoff, labelled by purchases in the 90 days after it."""
+    return churn.churn_labels(JobContext(spark, data_dir).fact, CHURN_CUTOFF, CHURN_HORIZON_DAYS)
+
+
+def _churn_sets(ctx: JobContext) -> tuple[DataFrame, DataFrame]:
+    labelled = churn.with_split(churn.churn_labels(ctx.fact, CHURN_CUTOFF, CHURN_HORIZON_DAYS))
+    features = churn.model_features(labelled).persist()
+    return features.where(F.col("is_train")), features.where(~F.col("is_train"))
+
+
+def _churn_predictions(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    train, test = _churn_sets(JobContext(spark, data_dir))
+    return churn.test_predictions(churn.fit_model(name, train), test)
+
+
+def churn_logistic_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn probability of test customers from logistic regression."""
+    return _churn_predictions(spark, data_dir, "logistic")
+
+
+def churn_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn probability of test customers from a 100-tree random forest."""
+    return _churn_predictions(spark, data_dir, "forest")
+
+
+def churn_adaboost_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn probability of test customers from 50 rounds of boosted stumps."""
+    return _churn_predictions(spark, data_dir, "adaboost")
+
+
+def churn_boosted_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn probability of test customers from 100 gradient-boosted trees."""
+    return _churn_predictions(spark, data_dir, "boosted")
+
+
+def _all_churn_models(ctx: JobContext):
+    train, test = _churn_sets(ctx)
+    models = [churn.fit_model(name, train) for name in churn.MODEL_NAMES]
+    return models, test
+
+
+def churn_feature_importance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalised importance of recency, frequency and spend in each churn model."""
+    models, _ = _all_churn_models(JobContext(spark, data_dir))
+    return churn.feature_importance(models)
+
+
+def _churn_metrics(ctx: JobContext) -> DataFrame:
+    models, test = _all_churn_models(ctx)
+    preds = []
+    aucs = {}
+    for m in models:
+        p = churn.test_predictions(m, test).persist()
+        aucs[m.name] = churn.area_under_roc(p)
+        preds.append(p.withColumn("model", F.lit(m.name)))
+    union = preds[0]
+    for p in preds[1:]:
+        union = union.unionByName(p)
+    return churn.classifier_metrics(union, aucs)
+
+
+def churn_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts, precision, recall, F1 and AUC of the four churn models."""
+    return _churn_metrics(JobContext(spark, data_dir))
+
+
+def churn_model_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four churn models ranked by test AUC."""
+    return churn.compare_models(_churn_metrics(JobContext(spark, data_dir)))
+
+
+def predict_churn_job(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Churn probability and flag for every customer of the RFM mart, from the boosted-tree model."""
+    ctx = JobContext(spark, data_dir)
+    train, _ = _churn_sets(ctx)
+    model = churn.fit_model("boosted", train)
+    current = churn.model_features(marts.customer_rfm(ctx.fact, as_of))
+    scored = model.probability(current)
+    return scored.select(
+        "customer_id", F.col("probability").cast("double"), (F.col("probability") >= 0.5).alias("churn_flag")
+    )
+
+
+# Forecasting.
+
+FORECAST_HORIZON = 30
+
+
+def _daily_series(ctx: JobContext) -> DataFrame:
+    return marts.daily_sales(ctx.fact, ordered=False)
+
+
+def arima_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AR(5) on differences per country, forecasting each series' last fifth from one origin."""
+    return autoregressive.arima_holdout(_country_series(spark, data_dir), SERIES_KEYS)
+
+
+def boosted_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-step boosted-tree predictions of each country's test rows from seven lags."""
+    return boosted.boosted_forecast(_country_series(spark, data_dir), SERIES_KEYS)
+
+
+def _store_model_scores(ctx: JobContext) -> DataFrame:
+    daily = _daily_series(ctx).persist()
+    arima = autoregressive.arima_holdout(daily, [])
+    arima_rmse = arima.agg(F.sqrt(F.avg((F.col("y") - F.col("yhat")) ** 2)).alias("rmse"))
+    gbt = boosted.boosted_forecast(daily, [], exog=["orders"])
+    gbt_rmse = gbt.agg(F.sqrt(F.avg((F.col("y") - F.col("yhat")) ** 2)).alias("rmse"))
+    scores = arima_rmse.select(F.lit("ARIMA").alias("model"), "rmse").unionByName(
+        gbt_rmse.select(F.lit("GBT").alias("model"), "rmse")
+    )
+    return ctx.wh.overwrite(scores, "mart_model_performance")
+
+
+def score_forecast_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout RMSE of AR(5)-on-differences and boosted trees on daily revenue, stored as model scores."""
+    return _store_model_scores(JobContext(spark, data_dir))
+
+
+def serve_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored model score, by model name."""
+    ctx = JobContext(spark, data_dir)
+    _store_model_scores(ctx)
+    return ctx.wh.read("mart_model_performance").orderBy("model")
+
+
+def _store_additive(ctx: JobContext, horizon: int = FORECAST_HORIZON) -> DataFrame:
+    fitted = additive.additive_forecast(_daily_series(ctx), [], horizon)
+    stored = ctx.wh.overwrite(fitted, "forecast_with_bounds")
+    ctx.wh.overwrite(stored.select("ds", "yhat"), "mart_forecast")
+    for row in stored.orderBy(F.col("ds").desc()).limit(5).orderBy("ds").collect():
+        print(f"{row['ds']:%Y-%m-%d} yhat={row['yhat']:.2f} [{row['yhat_lower']:.2f}, {row['yhat_upper']:.2f}]")
+    return stored
+
+
+def additive_revenue_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the trend-plus-seasonality model to daily revenue; store fitted and next-30-day values."""
+    ctx = JobContext(spark, data_dir)
+    _store_additive(ctx)
+    return ctx.wh.read("mart_forecast")
+
+
+def forecast_intervals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fitted and future values of the additive model with 80% bounds."""
+    stored = _store_additive(JobContext(spark, data_dir))
+    return stored.select("ds", "yhat", "yhat_lower", "yhat_upper")
+
+
+def forecast_tail_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five latest forecast rows with bounds, oldest first."""
+    stored = _store_additive(JobContext(spark, data_dir))
+    return stored.orderBy(F.col("ds").desc()).limit(5).orderBy("ds").select("ds", "yhat", "yhat_lower", "yhat_upper")
+
+
+def serve_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 30 latest dates of the stored forecast, newest first."""
+    ctx = JobContext(spark, data_dir)
+    _store_additive(ctx)
+    return ctx.wh.read("mart_forecast").orderBy(F.col("ds").desc()).limit(30)
+
+
+def revenue_forecast_job(spark: SparkSession, data_dir: str, horizon: int = FORECAST_HORIZON) -> DataFrame:
+    """Future daily revenue for ``horizon`` days from the additive model."""
+    fitted = additive.additive_forecast(_daily_series(JobContext(spark, data_dir)), [], horizon)
+    return fitted.where(F.col("is_future")).select("ds", "yhat")
+
+
+def lstm_revenue_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test RMSE of a small LSTM on scaled seven-day windows of daily revenue."""
+    out = recurrent.lstm_forecast_rmse(_daily_series(JobContext(spark, data_dir)), [])
+    return out.select(F.lit(None).cast("string").alias("country"), "rmse", "test_windows")
+
+
+def sarima_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasonal ARIMA forecasts of the next 30 days per country."""
+    return autoregressive.sarima_forecast(_country_series(spark, data_dir), SERIES_KEYS, FORECAST_HORIZON)
+
+
+def walk_forward_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-fold walk-forward scores of naive, seasonal naive, ARIMA and boosted trees per country."""
+    return backtest.walk_forward(_country_series(spark, data_dir), SERIES_KEYS)
+
+
+def forecast_leaderboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best forecaster per country by mean walk-forward RMSE."""
+    scores = backtest.walk_forward(_country_series(spark, data_dir), SERIES_KEYS)
+    return backtest.leaderboard(scores, SERIES_KEYS)
+
+
+def demand_forecast_job(spark: SparkSession, data_dir: str, horizon: int = FORECAST_HORIZON) -> DataFrame:
+    """Units per product for the 30 days after the last fact date."""
+    ctx = JobContext(spark, data_dir)
+    units = marts.product_daily_units(ctx.fact)
+    last = marts.last_fact_date(ctx.fact)
+    return demand.weekday_profile_forecast(units, last, horizon)
