@@ -3,7 +3,7 @@
 Each ``.sql`` file beside an operator module states in DuckDB's dialect what one
 job returns, over the raw tables registered as views under their own names
 (``invoice_lines``, ``line_exports``, ``product_master``).  Derived inputs that
-several statements share (classified lines, clean lines, fact rows) are
+several statements share (classified lines, clean lines, fact rows, the customer mart as of 2025-01-01) are
 prepended as common table expressions.
 """
 
@@ -16,6 +16,7 @@ SHARED_VIEWS = [
     ("line_reasons", "line_reasons.sql"),
     ("clean_lines", "clean_lines.sql"),
     ("fact_rows", "fact_rows.sql"),
+    ("customer_rfm", "customer_rfm.sql"),
 ]
 
 
