@@ -5,12 +5,29 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Money is summed in millionths of a unit.
+MONEY_SCALE = 1_000_000
+
 
 def exact_sum(col: str | Column) -> Column:
-    """Sum of doubles through 38-digit decimals (10 after the point), returned as double.
+    """Sum of money amounts that does not depend on row order, returned as double.
 
     Floating-point addition depends on the order rows arrive in, which changes
-    with partitioning; a decimal sum does not.
+    with partitioning.  Each amount is rounded to a millionth of a unit and the
+    integers are summed, which is exact and order-free, and about twice as fast
+    as a 38-digit decimal sum.  Line totals of prices with up to six decimals
+    are represented exactly.  A group's sum must stay below 9.2e12 units;
+    beyond that the long sum overflows (an error under ANSI mode).
     """
+    return units_to_money(F.sum(money_units(col)))
+
+
+def money_units(col: str | Column) -> Column:
+    """An amount as a whole number of millionths, for exact partial sums."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.sum(c.cast("decimal(38,10)")).cast("double")
+    return F.round(c * F.lit(float(MONEY_SCALE))).cast("long")
+
+
+def units_to_money(units: Column) -> Column:
+    """A number of millionths back to an amount."""
+    return (units / F.lit(float(MONEY_SCALE))).cast("double")

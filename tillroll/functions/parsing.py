@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Format of invoice timestamps in the exports.
-INVOICE_DATE_FORMAT = "yyyy-MM-dd HH:mm:ss"
+# Layout of invoice timestamps in the exports: yyyy-MM-dd HH:mm:ss.
 INVOICE_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 # Text written for a missing cell when a text column is made non-null.
@@ -24,11 +23,11 @@ NULL_TEXT = "nan"
 # U+2000 to U+200A, line and paragraph separators U+2028 and U+2029, narrow
 # no-break space U+202F, medium mathematical space U+205F and ideographic
 # space U+3000.
-UNICODE_SPACE_CLASS = (
-    r"[\t\n\x{0b}\x{0c}\r\x{1c}-\x{1f} \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
-    r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+UNICODE_SPACES = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
-_EDGE_SPACE = rf"^{UNICODE_SPACE_CLASS}+|{UNICODE_SPACE_CLASS}+$"
 
 
 def _col(c: str | Column) -> Column:
@@ -67,8 +66,8 @@ def text_or_null_text(c: str | Column) -> Column:
 
 
 def strip_unicode(c: str | Column) -> Column:
-    """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    """Remove leading and trailing Unicode white space (a character-set trim, no regular expression)."""
+    return F.btrim(_col(c), F.lit(UNICODE_SPACES))
 
 
 def parse_invoice_timestamp(c: str | Column, *, strict: bool = True) -> Column:
@@ -78,8 +77,10 @@ def parse_invoice_timestamp(c: str | Column, *, strict: bool = True) -> Column:
     error and fails the job; without it such values become null.
     """
     text = _col(c)
+    # The pattern fixes the layout; the cast then parses it and rejects
+    # impossible dates such as 2022-02-30.
     well_formed = text.rlike(INVOICE_DATE_PATTERN)
-    parsed = F.when(well_formed, F.to_timestamp_ntz(text, F.lit(INVOICE_DATE_FORMAT)))
+    parsed = F.when(well_formed, text.try_cast("timestamp_ntz"))
     if not strict:
         return parsed
     return F.when(

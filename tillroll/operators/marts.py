@@ -57,12 +57,15 @@ def daily_sales(fact: DataFrame, keys: list[str] | None = None, ordered: bool =
     return out.orderBy(*keys, "date") if ordered else out
 
 
-def daily_kpis(fact: DataFrame, keys: list[str] | None = None, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
+def daily_kpis(fact: DataFrame, keys: list[str] | None = None, approximate: bool = False, rsd: float = 0.02) -> DataFrame:
     """Daily revenue, orders, units, distinct customers and average order value.
 
     With ``approximate`` the two distinct counts are HyperLogLog++ estimates with
-    relative standard deviation ``rsd``: one small sketch per day instead of a
-    shuffle of every (day, invoice) and (day, customer) pair.
+    relative standard deviation ``rsd``: one small sketch per day and task
+    instead of a shuffle of every (day, invoice) and (day, customer) pair.  At
+    the default 2% (4,096 registers, 3 KB per sketch) 95% of daily estimates
+    fall within about 4% and practically all within 8%; small daily counts are
+    estimated by linear counting and are nearly exact.
     """
     keys = list(keys or [])
     if approximate:

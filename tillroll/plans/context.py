@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import clean_transactions
-from tillroll.operators.warehouse import fact_rows
+from tillroll.operators.warehouse import FACT_COLUMNS, STORED_FACT_SCHEMA, fact_rows
 from tillroll.sources.tables import InputTables
 from tillroll.sources.warehouse import Warehouse
 
 
+FACT_SOURCE_CONF = "spark.tillroll.fact.source"
+
+
 class JobContext:
     """Inputs, warehouse and the lazily planned clean lines and fact rows of one input folder.
 
@@ -45,6 +48,14 @@ class JobContext:
 
     @cached_property
     def fact(self) -> DataFrame:
+        """Fact rows planned from the raw lines, or the stored fact table when the session says so.
+
+        A full refresh loads the fact once and then sets ``spark.tillroll.fact.source``
+        to ``warehouse``, so later steps scan the typed, column-pruned fact
+        table instead of parsing the raw text again.
+        """
+        if self.spark.conf.get(FACT_SOURCE_CONF, "raw") == "warehouse" and self.wh.exists("fact_sales"):
+            return self.wh.read("fact_sales", STORED_FACT_SCHEMA).select(*FACT_COLUMNS)
         return fact_rows(self.clean)
 
 

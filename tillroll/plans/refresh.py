@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.plans import jobs
+from tillroll.plans.context import FACT_SOURCE_CONF
 from tillroll.session import unique_suffix
 from tillroll.sources.warehouse import Warehouse
 
@@ -40,6 +41,8 @@ STEPS: list[tuple[str, Callable[[SparkSession, str], DataFrame]]] = [
     ("additive_revenue_forecast", jobs.additive_revenue_forecast_job),
 ]
 
+LOAD_STEP_NO = [name for name, _ in STEPS].index("load_fact_sales") + 1
+
 LOG_SCHEMA = T.StructType(
     [
         T.StructField("run_id", T.StringType()),
@@ -73,16 +76,23 @@ def refresh_all(spark: SparkSession, data_dir: str, stop_after: int | None = Non
     wh = Warehouse.for_inputs(spark, data_dir)
     run_id, done = _open_run(wh)
     ran = 0
-    for step_no, (name, job) in enumerate(STEPS, start=1):
-        if name in done:
-            continue
-        if stop_after is not None and ran >= stop_after:
-            break
-        start = time.time()
-        rows = job(spark, data_dir).count()
-        entry = [(run_id, step_no, name, int(rows), round(time.time() - start, 3), dt.datetime.now())]
-        wh.append(spark.createDataFrame(entry, LOG_SCHEMA), LOG_TABLE)
-        ran += 1
+    previous_source = spark.conf.get(FACT_SOURCE_CONF, "raw")
+    try:
+        for step_no, (name, job) in enumerate(STEPS, start=1):
+            if name in done:
+                continue
+            if stop_after is not None and ran >= stop_after:
+                break
+            # Steps after the load read the stored fact instead of re-parsing raw text.
+            loaded = step_no > LOAD_STEP_NO
+            spark.conf.set(FACT_SOURCE_CONF, "warehouse" if loaded else "raw")
+            start = time.time()
+            rows = job(spark, data_dir).count()
+            entry = [(run_id, step_no, name, int(rows), round(time.time() - start, 3), dt.datetime.now())]
+            wh.append(spark.createDataFrame(entry, LOG_SCHEMA), LOG_TABLE)
+            ran += 1
+    finally:
+        spark.conf.set(FACT_SOURCE_CONF, previous_source)
     log = wh.read(LOG_TABLE, LOG_SCHEMA).where(F.col("run_id") == run_id)
     return log.orderBy("step_no").select("run_id", "step_no", "step", "rows", "seconds", "finished_at")
 

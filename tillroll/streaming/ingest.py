@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.functions.aggregates import money_units, units_to_money
 from tillroll.operators.cleaning import clean_transactions
 from tillroll.operators.warehouse import FACT_COLUMNS, fact_rows
 from tillroll.sources.tables import RAW_LINES_SCHEMA
@@ -80,7 +81,7 @@ def daily_sales_batch_writer(contrib_dir: str, mart_dir: str):
         facts = batch.select("invoice_date", "invoice_no", "total_amount")
         contrib = (
             facts.groupBy("invoice_date", "invoice_no")
-            .agg(F.sum(F.col("total_amount").cast("decimal(38,10)")).alias("amount"))
+            .agg(F.sum(money_units("total_amount")).alias("amount"))
             .withColumn("month", F.date_format("invoice_date", "yyyy-MM"))
             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         ).persist()
@@ -89,7 +90,7 @@ def daily_sales_batch_writer(contrib_dir: str, mart_dir: str):
             _overwrite_partitions(contrib, contrib_dir, ["month", "batch_id"])
             every = spark.read.parquet(contrib_dir).where(F.col("month").isin(months))
             mart = every.groupBy("month", F.col("invoice_date").alias("date")).agg(
-                F.sum("amount").cast("double").alias("revenue"),
+                units_to_money(F.sum("amount")).alias("revenue"),
                 F.countDistinct("invoice_no").cast("bigint").alias("orders"),
             )
             _overwrite_partitions(mart, mart_dir, ["month"])
@@ -107,7 +108,7 @@ def customer_rfm_batch_writer(contrib_dir: str, mart_dir: str, buckets: int = CU
             batch.groupBy("customer_id", "invoice_no")
             .agg(
                 F.max("invoice_date").alias("last_date"),
-                F.sum(F.col("total_amount").cast("decimal(38,10)")).alias("amount"),
+                F.sum(money_units("total_amount")).alias("amount"),
             )
             .withColumn("bucket", F.pmod(F.xxhash64("customer_id"), F.lit(buckets)).cast("int"))
             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
@@ -119,7 +120,7 @@ def customer_rfm_batch_writer(contrib_dir: str, mart_dir: str, buckets: int = CU
             mart = every.groupBy("bucket", "customer_id").agg(
                 F.max("last_date").alias("last_purchase_date"),
                 F.countDistinct("invoice_no").cast("bigint").alias("frequency"),
-                F.sum("amount").cast("double").alias("monetary"),
+                units_to_money(F.sum("amount")).alias("monetary"),
             )
             _overwrite_partitions(mart, mart_dir, ["bucket"])
         contrib.unpersist()
