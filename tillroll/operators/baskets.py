@@ -76,15 +76,16 @@ def _extension_counter(prev_sets: np.ndarray, n_items: int):
     def count(batches):
         totals = np.zeros((n_sets, n_items), dtype=np.int64)
         for pdf in batches:
-            idx_lists = pdf["idx"].tolist()
+            idx_lists = [np.asarray(x, dtype=np.int64) if x is not None else np.zeros(0, np.int64) for x in pdf["idx"]]
             for start in range(0, len(idx_lists), _CHUNK):
                 chunk = idx_lists[start : start + _CHUNK]
-                basket = np.zeros((len(chunk), n_items), dtype=np.bool_)
-                for row, idx in enumerate(chunk):
-                    if idx is not None and len(idx):
-                        basket[row, np.asarray(idx, dtype=np.int64)] = True
-                holds = basket[:, prev_sets].all(axis=2)
-                totals += holds.T.astype(np.int32) @ basket.astype(np.int32)
+                lengths = np.fromiter((len(x) for x in chunk), dtype=np.int64, count=len(chunk))
+                basket = np.zeros((len(chunk), n_items), dtype=np.float32)
+                if lengths.sum():
+                    basket[np.repeat(np.arange(len(chunk)), lengths), np.concatenate(chunk)] = 1.0
+                holds = basket[:, prev_sets].min(axis=2)
+                # Counts within one chunk stay below 2**24, so float32 products are exact.
+                totals += np.rint(holds.T @ basket).astype(np.int64)
         set_ids, items = np.nonzero(totals)
         keep = items > last[set_ids]
         set_ids, items = set_ids[keep], items[keep]
