@@ -14,9 +14,16 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+PROFILE_WEEKS = 4
+
 
 def weekday_profile_forecast(
-    units: DataFrame, last_date: dt.date, horizon: int = 30, weeks: int = 4, key: str = "stock_code", value: str = "units"
+    units: DataFrame,
+    last_date: dt.date,
+    horizon: int = 30,
+    weeks: int = PROFILE_WEEKS,
+    key: str = "stock_code",
+    value: str = "units",
 ) -> DataFrame:
     """key, date and non-negative yhat for the ``horizon`` days after ``last_date``, for every key of ``units``."""
     start = last_date - dt.timedelta(days=7 * weeks - 1)

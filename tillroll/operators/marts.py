@@ -96,9 +96,13 @@ def last_fact_date(fact: DataFrame):
     return fact.agg(F.max("invoice_date")).first()[0]
 
 
-def product_daily_units(fact: DataFrame) -> DataFrame:
+def product_daily_units(fact: DataFrame, since: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
     """Units per stock code and calendar day, zero-filled from the code's first sale to the fact's last day.
 
+    With ``since``, only days from that date on are produced (a code's series
+    still starts no earlier than its first sale), for consumers that need the
+    recent part of every series.
+
     The calendar of each code is generated from two dates, then joined to the
     sparse daily sums on (stock_code, date): both sides are partitioned by
     stock code, and the dense side grows only with codes times days.
@@ -106,13 +110,16 @@ def product_daily_units(fact: DataFrame) -> DataFrame:
     sparse = fact.groupBy("stock_code", F.col("invoice_date").alias("date")).agg(
         F.sum(F.col("quantity").cast("bigint")).alias("units")
     )
-    last = last_fact_date(fact)
+    last = last if last is not None else last_fact_date(fact)
     if last is None:
         return sparse.limit(0)
     spans = sparse.groupBy("stock_code").agg(F.min("date").alias("first_date"))
+    start = F.col("first_date") if since is None else F.greatest("first_date", F.lit(since))
     calendar = spans.select(
-        "stock_code", F.explode(F.sequence("first_date", F.lit(last).cast("date"))).alias("date")
+        "stock_code", F.explode(F.sequence(start, F.lit(last).cast("date"))).alias("date")
     )
+    if since is not None:
+        sparse = sparse.where(F.col("date") >= F.lit(since))
     return (
         calendar.join(sparse, ["stock_code", "date"], "left")
         .select("stock_code", "date", F.coalesce("units", F.lit(0)).cast("bigint").alias("units"))

@@ -353,7 +353,8 @@ def approx_silhouette_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def _fit_segments(ctx: JobContext):
     """Fit the segmentation, store the segment, profile and model tables; return the stored segments."""
     rfm = _rfm(ctx)
-    features = segmentation.log_features(rfm)
+    # Per-customer features feed the scaling statistics, the clustering and the profile.
+    features = segmentation.log_features(rfm).persist()
     stats = segmentation.feature_stats(features)
     scaled = segmentation.apply_scaling(features, stats)
     segments, model, _ = segmentation.kmeans_segments(scaled, SEGMENT_K, KMEANS_STARTS)
@@ -368,6 +369,7 @@ def _fit_segments(ctx: JobContext):
     ctx.wh.overwrite(centroids.withColumns(stat_cols), "segment_model")
     for row in segmentation.segment_distribution(stored).collect():
         print(f"segment {row['segment']}: {row['count']} customers")
+    features.unpersist()
     return stored
 
 
@@ -398,7 +400,7 @@ def assign_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_sweep(scaled: DataFrame, ks=SWEEP_KS, starts: int = KMEANS_STARTS) -> DataFrame:
     """Inertia and exact silhouette of the best of ``starts`` k-means fits for each k."""
-    vectors = segmentation.assemble(scaled).persist()
+    vectors = segmentation.cached_vectors(scaled)
     rows = []
     for k in ks:
         model = segmentation.best_kmeans(vectors, k, starts)
@@ -620,6 +622,8 @@ def forecast_leaderboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_forecast_job(spark: SparkSession, data_dir: str, horizon: int = FORECAST_HORIZON) -> DataFrame:
     """Units per product for the 30 days after the last fact date."""
     ctx = JobContext(spark, data_dir)
-    units = marts.product_daily_units(ctx.fact)
     last = marts.last_fact_date(ctx.fact)
+    # The forecaster reads only the last four weeks of each zero-filled series.
+    since = last - dt.timedelta(days=7 * demand.PROFILE_WEEKS - 1)
+    units = marts.product_daily_units(ctx.fact, since=since, last=last)
     return demand.weekday_profile_forecast(units, last, horizon)
