@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import threading
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -63,3 +65,37 @@ def observed_counts(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     """Attach a row counter that is filled in by whatever action runs ``df``, at no extra pass."""
     obs = Observation(name)
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
+
+
+_MEMO: dict[tuple, object] = {}
+_MEMO_LOCK = threading.Lock()
+
+
+def input_fingerprint(ctx: JobContext) -> tuple:
+    """Identity of the input tables: file names, and sizes and modification times where readable."""
+    marks = []
+    for name in ("invoice_lines", "line_exports", "product_master"):
+        path = f"{ctx.data_dir}/{name}.parquet"
+        local = path[len("file:"):] if path.startswith("file:") else path
+        if "://" not in local and os.path.exists(local):
+            st = os.stat(local)
+            marks.append((name, st.st_size, st.st_mtime_ns))
+        else:
+            marks.append((name, tuple(sorted(ctx.spark.read.parquet(path).inputFiles()))))
+    return tuple(marks)
+
+
+def session_memo(ctx: JobContext, key: str, build):
+    """Reuse an expensive fitted object (a model, a backtest) within one application.
+
+    Entries are keyed by the application, the input folder and its
+    fingerprint, so changed inputs are fitted again.
+    """
+    full = (ctx.spark.sparkContext.applicationId, ctx.data_dir, input_fingerprint(ctx), key)
+    with _MEMO_LOCK:
+        if full in _MEMO:
+            return _MEMO[full]
+    value = build()
+    with _MEMO_LOCK:
+        _MEMO[full] = value
+    return value

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import baskets, churn, cleaning, marts, segmentation, silhouette, warehouse
 from tillroll.operators import series as series_ops
 from tillroll.operators.forecasting import additive, autoregressive, backtest, baselines, boosted, demand, recurrent
-from tillroll.plans.context import JobContext, observed_counts
+from tillroll.plans.context import JobContext, observed_counts, session_memo
 from tillroll.sources.exports import stage_exports, write_json_records
 
 # Default reference date of recency in the jobs; callers pass their own.
@@ -373,23 +373,31 @@ def _fit_segments(ctx: JobContext):
     return stored
 
 
+def _segments_table(ctx: JobContext) -> DataFrame:
+    """The segment mart, fitted and stored once per application and input."""
+
+    def run() -> str:
+        _fit_segments(ctx)
+        return "mart_customer_segments"
+
+    return ctx.wh.read(session_memo(ctx, "segments", run))
+
+
 def segment_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster customers into four labelled segments and write the segment and profile marts."""
-    return _fit_segments(JobContext(spark, data_dir))
+    return _segments_table(JobContext(spark, data_dir))
 
 
 def serve_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 labelled customers with the smallest ids, from the segment mart."""
     ctx = JobContext(spark, data_dir)
-    _fit_segments(ctx)
-    return ctx.wh.read("mart_customer_segments").orderBy("customer_id").limit(100)
+    return _segments_table(ctx).orderBy("customer_id").limit(100)
 
 
 def assign_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place customers into the stored segments with the stored scaling and centroids."""
     ctx = JobContext(spark, data_dir)
-    if not ctx.wh.exists("segment_model"):
-        _fit_segments(ctx)
+    _segments_table(ctx)
     model = ctx.wh.read("segment_model").orderBy("segment").collect()
     stats = {c: (model[0][f"{c}_mean"], model[0][f"{c}_sd"]) for c in segmentation.FEATURES}
     scaled = segmentation.apply_scaling(segmentation.log_features(_rfm(ctx)), stats)
@@ -440,9 +448,15 @@ def _churn_sets(ctx: JobContext) -> tuple[DataFrame, DataFrame]:
     return features.where(F.col("is_train")), features.where(~F.col("is_train"))
 
 
+def _churn_model(ctx: JobContext, name: str, train: DataFrame) -> churn.ChurnModel:
+    """A fitted churn model, fitted once per application and input."""
+    return session_memo(ctx, f"churn:{name}", lambda: churn.fit_model(name, train))
+
+
 def _churn_predictions(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    train, test = _churn_sets(JobContext(spark, data_dir))
-    return churn.test_predictions(churn.fit_model(name, train), test)
+    ctx = JobContext(spark, data_dir)
+    train, test = _churn_sets(ctx)
+    return churn.test_predictions(_churn_model(ctx, name, train), test)
 
 
 def churn_logistic_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -467,7 +481,7 @@ def churn_boosted_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _all_churn_models(ctx: JobContext):
     train, test = _churn_sets(ctx)
-    models = [churn.fit_model(name, train) for name in churn.MODEL_NAMES]
+    models = [_churn_model(ctx, name, train) for name in churn.MODEL_NAMES]
     return models, test
 
 
@@ -505,7 +519,7 @@ def predict_churn_job(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAU
     """Churn probability and flag for every customer of the RFM mart, from the boosted-tree model."""
     ctx = JobContext(spark, data_dir)
     train, _ = _churn_sets(ctx)
-    model = churn.fit_model("boosted", train)
+    model = _churn_model(ctx, "boosted", train)
     current = churn.model_features(marts.customer_rfm(ctx.fact, as_of))
     scored = model.probability(current)
     return scored.select(
@@ -544,16 +558,22 @@ def _store_model_scores(ctx: JobContext) -> DataFrame:
     return ctx.wh.overwrite(scores, "mart_model_performance")
 
 
+def _model_scores_table(ctx: JobContext) -> DataFrame:
+    def run() -> str:
+        _store_model_scores(ctx)
+        return "mart_model_performance"
+
+    return ctx.wh.read(session_memo(ctx, "model_scores", run))
+
+
 def score_forecast_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout RMSE of AR(5)-on-differences and boosted trees on daily revenue, stored as model scores."""
-    return _store_model_scores(JobContext(spark, data_dir))
+    return _model_scores_table(JobContext(spark, data_dir))
 
 
 def serve_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored model score, by model name."""
-    ctx = JobContext(spark, data_dir)
-    _store_model_scores(ctx)
-    return ctx.wh.read("mart_model_performance").orderBy("model")
+    return _model_scores_table(JobContext(spark, data_dir)).orderBy("model")
 
 
 def _store_additive(ctx: JobContext, horizon: int = FORECAST_HORIZON) -> DataFrame:
@@ -608,15 +628,26 @@ def sarima_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return autoregressive.sarima_forecast(_country_series(spark, data_dir), SERIES_KEYS, FORECAST_HORIZON)
 
 
+def _backtest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Walk-forward scores, stored once per application and input, then read back."""
+    ctx = JobContext(spark, data_dir)
+
+    def run() -> str:
+        scores = backtest.walk_forward(_country_series(spark, data_dir), SERIES_KEYS)
+        ctx.wh.overwrite(scores, "backtest_scores")
+        return "backtest_scores"
+
+    return ctx.wh.read(session_memo(ctx, "backtest", run))
+
+
 def walk_forward_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold walk-forward scores of naive, seasonal naive, ARIMA and boosted trees per country."""
-    return backtest.walk_forward(_country_series(spark, data_dir), SERIES_KEYS)
+    return _backtest_scores(spark, data_dir)
 
 
 def forecast_leaderboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best forecaster per country by mean walk-forward RMSE."""
-    scores = backtest.walk_forward(_country_series(spark, data_dir), SERIES_KEYS)
-    return backtest.leaderboard(scores, SERIES_KEYS)
+    return backtest.leaderboard(_backtest_scores(spark, data_dir), SERIES_KEYS)
 
 
 def demand_forecast_job(spark: SparkSession, data_dir: str, horizon: int = FORECAST_HORIZON) -> DataFrame:
