@@ -118,3 +118,25 @@ def test_no_python_in_cleaning_or_marts(spark):
             df.explain("formatted")
         plan = out.getvalue()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_sketched_kpis_stay_within_bounds(spark, data_root):
+    from tillroll.plans.context import JobContext
+
+    for folder in ("sf0.001", "odd"):
+        fact = JobContext(spark, f"{data_root}/{folder}").fact
+        exact = marts.daily_kpis(fact).alias("e")
+        approx = marts.daily_kpis(fact, approximate=True).alias("a")
+        joined = exact.join(approx, "date")
+
+        def rel(c):
+            return F.abs(F.col(f"a.{c}") - F.col(f"e.{c}")) / F.col(f"e.{c}")
+
+        row = joined.agg(
+            F.max(rel("orders")).alias("orders"),
+            F.max(rel("customers")).alias("customers"),
+            F.min((F.col("a.revenue") == F.col("e.revenue")).cast("int")).alias("revenue"),
+            F.count(F.lit(1)).alias("days"),
+        ).first()
+        assert row["orders"] <= 0.10 and row["customers"] <= 0.10 and row["revenue"] == 1
+        assert row["days"] == exact.count()

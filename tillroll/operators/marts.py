@@ -57,20 +57,20 @@ def daily_sales(fact: DataFrame, keys: list[str] | None = None, ordered: bool =
     return out.orderBy(*keys, "date") if ordered else out
 
 
-def daily_kpis(fact: DataFrame, keys: list[str] | None = None, approximate: bool = False, rsd: float = 0.02) -> DataFrame:
+def daily_kpis(fact: DataFrame, keys: list[str] | None = None, approximate: bool = False, lg_k: int = 12) -> DataFrame:
     """Daily revenue, orders, units, distinct customers and average order value.
 
-    With ``approximate`` the two distinct counts are HyperLogLog++ estimates with
-    relative standard deviation ``rsd``: one small sketch per day and task
-    instead of a shuffle of every (day, invoice) and (day, customer) pair.  At
-    the default 2% (4,096 registers, 3 KB per sketch) 95% of daily estimates
-    fall within about 4% and practically all within 8%; small daily counts are
-    estimated by linear counting and are nearly exact.
+    With ``approximate`` the two distinct counts are HyperLogLog sketch
+    estimates (Apache DataSketches, ``2**lg_k`` registers): one small sketch per
+    day and task instead of a shuffle of every (day, invoice) and (day,
+    customer) pair.  Small daily counts are kept as exact lists of hashed
+    values, so they are practically exact; large ones have a relative standard
+    error of 1.04 / sqrt(2**lg_k), 1.6% at the default.
     """
     keys = list(keys or [])
     if approximate:
-        orders = F.approx_count_distinct("invoice_no", rsd)
-        customers = F.approx_count_distinct("customer_id", rsd)
+        orders = F.hll_sketch_estimate(F.hll_sketch_agg("invoice_no", lg_k))
+        customers = F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k))
     else:
         orders = F.countDistinct("invoice_no")
         customers = F.countDistinct("customer_id")
