@@ -407,22 +407,39 @@ def assign_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kmeans_sweep(scaled: DataFrame, ks=SWEEP_KS, starts: int = KMEANS_STARTS) -> DataFrame:
-    """Inertia and exact silhouette of the best of ``starts`` k-means fits for each k."""
+    """Inertia and exact silhouette of the best of ``starts`` k-means fits for each k.
+
+    The silhouettes of all k share one blocked distance computation.
+    """
+    ks = list(ks)
     vectors = segmentation.cached_vectors(scaled)
-    rows = []
-    for k in ks:
+    inertia = []
+    labels = vectors.select("customer_id", *segmentation.Z_FEATURES)
+    for i, k in enumerate(ks):
         model = segmentation.best_kmeans(vectors, k, starts)
-        segments = model.transform(vectors).select("customer_id", F.col("prediction").cast("int").alias("segment"))
-        sil = silhouette.silhouette_score(_points(scaled, segments), segmentation.Z_FEATURES).first()[0]
-        rows.append((k, float(model.summary.trainingCost), float(sil)))
+        inertia.append(float(model.summary.trainingCost))
+        assigned = model.transform(vectors).select("customer_id", F.col("prediction").cast("int").alias(f"_k{i}"))
+        labels = labels.join(assigned, "customer_id")
+    points = labels.select(
+        F.col("customer_id").alias("id"),
+        F.array(*[F.col(f"_k{i}") for i in range(len(ks))]).alias("labels"),
+        *segmentation.Z_FEATURES,
+    )
+    sil = {r["labeling"]: r["silhouette"] for r in silhouette.silhouette_scores(points, segmentation.Z_FEATURES, len(ks)).collect()}
     vectors.unpersist()
+    rows = [(k, inertia[i], float(sil[i])) for i, k in enumerate(ks)]
     return scaled.sparkSession.createDataFrame(rows, "k int, inertia double, silhouette double")
 
 
 def kmeans_sweep_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inertia and silhouette for k = 2 to 10 on the scaled customer features."""
-    scaled, _ = segmentation.standardize_rfm(_rfm(JobContext(spark, data_dir)))
-    return kmeans_sweep(scaled)
+    ctx = JobContext(spark, data_dir)
+
+    def run() -> list[tuple]:
+        scaled, _ = segmentation.standardize_rfm(_rfm(ctx))
+        return [tuple(r) for r in kmeans_sweep(scaled).collect()]
+
+    return spark.createDataFrame(session_memo(ctx, "kmeans_sweep", run), "k int, inertia double, silhouette double")
 
 
 def best_k_job(spark: SparkSession, data_dir: str) -> DataFrame:
