@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.session import ship_package
+
 RULE_COLUMNS = ["antecedent", "consequent", "confidence", "lift", "support"]
 ITEMSET_SCHEMA = "items array<string>, freq bigint, support double"
 RULE_SCHEMA = "antecedent array<string>, consequent array<string>, confidence double, lift double, support double"
@@ -124,6 +126,7 @@ def frequent_itemsets(baskets: DataFrame, min_support: float = 0.01) -> DataFram
         .select("idx")
     )
     coded = coded.persist()
+    ship_package(spark)
     level = [s for s, _ in found]
     while len(level) > 0 and len(level[0]) < len(vocab):
         prev = np.asarray(level, dtype=np.int64)

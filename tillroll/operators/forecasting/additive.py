@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.session import ship_package
+
 N_CHANGEPOINTS = 25
 CHANGEPOINT_RANGE = 0.8
 CHANGEPOINT_SCALE = 0.05
@@ -134,5 +136,6 @@ def additive_forecast(
             out.insert(0, k, pdf[k].iloc[0])
         return out
 
+    ship_package(series.sparkSession)
     out = series.select(*keys, date, F.col(value).cast("double").alias(value)).groupBy(*keys).applyInPandas(run, schema)
     return out.drop("_series") if single else out

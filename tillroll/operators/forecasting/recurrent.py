@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.session import ship_package
+
 UNITS = 50
 WINDOW = 7
 EPOCHS = 10
@@ -161,5 +163,6 @@ def lstm_forecast_rmse(series: DataFrame, keys: list[str], value: str = "revenue
         row |= {"rmse": [rmse], "test_windows": [n_test]}
         return pd.DataFrame(row)
 
+    ship_package(series.sparkSession)
     out = series.select(*keys, date, F.col(value).cast("double").alias(value)).groupBy(*keys).applyInPandas(run, schema)
     return out.drop("_series") if single else out

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import os
+import tempfile
+import threading
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -83,3 +86,34 @@ def data_tag(path: str) -> str:
     """A folder-safe tag naming an input folder, so warehouses of different inputs do not collide."""
     base = os.path.basename(path.rstrip("/")) or "data"
     return "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in base)
+
+
+_SHIPPED: set[str] = set()
+_SHIP_LOCK = threading.Lock()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers, once per application.
+
+    Pandas functions (``mapInPandas``, ``applyInPandas``) are pickled by
+    reference to their module, so executors must be able to import
+    ``tillroll``.  The package is zipped on the driver and added with
+    ``addPyFile``, which distributes it to every executor; a cluster that
+    installs the package already simply gets a second copy on the path.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    with _SHIP_LOCK:
+        if app in _SHIPPED:
+            return
+        package_dir = os.path.dirname(os.path.abspath(__file__))
+        archive = os.path.join(tempfile.mkdtemp(prefix="tillroll-py-"), "tillroll.zip")
+        with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+            for root, _, files in os.walk(package_dir):
+                for name in files:
+                    if name.endswith((".py", ".sql")):
+                        full = os.path.join(root, name)
+                        arc = os.path.join("tillroll", os.path.relpath(full, package_dir))
+                        zf.write(full, arc)
+        sc.addPyFile(archive)
+        _SHIPPED.add(app)

@@ -26,6 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.session import ship_package
 from tillroll.sources.tables import HEADER_ALIASES, RAW_COLUMNS, RAW_LINES_SCHEMA, RAW_TEXT_COLUMNS
 
 _NS = {
@@ -170,4 +171,5 @@ def read_workbooks(spark: SparkSession, folder: str, exports: DataFrame) -> Data
                 yield _lines_of(decode_sheet(bytes(content), sheet), int(export_id))
 
     # One file per task: workbooks are not splittable and may be large.
+    ship_package(spark)
     return matched.repartition(F.col("export_id")).mapInPandas(decode, RAW_LINES_SCHEMA)
