@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import baskets, churn, cleaning, marts, segmentation, silhouette, warehouse
 from tillroll.operators import series as series_ops
 from tillroll.operators.forecasting import additive, autoregressive, backtest, baselines, boosted, demand, recurrent
-from tillroll.plans.context import JobContext, observed_counts, session_memo
+from tillroll.plans.context import JobContext, session_memo
 from tillroll.sources.exports import stage_exports, write_json_records
 
 # Default reference date of recency in the jobs; callers pass their own.
@@ -26,11 +26,10 @@ DEFAULT_AS_OF = dt.date(2025, 1, 1)
 def clean_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw lines, overwrite the clean-lines lake table and report row and column counts."""
     ctx = JobContext(spark, data_dir)
-    raw, raw_obs = observed_counts(ctx.raw, "raw_lines")
-    clean, clean_obs = observed_counts(cleaning.clean_transactions(raw), "clean_lines")
-    stored = ctx.wh.overwrite(clean, "transactions")
-    print(f"raw lines: {raw_obs.get['rows']} rows x {len(ctx.raw.columns)} columns")
-    print(f"clean lines: {clean_obs.get['rows']} rows x {len(stored.columns)} columns")
+    # Both counts are answered from Parquet row-group metadata, without reading columns.
+    print(f"raw lines: {ctx.raw.count()} rows x {len(ctx.raw.columns)} columns")
+    stored = ctx.wh.overwrite(cleaning.clean_transactions(ctx.raw), "transactions")
+    print(f"clean lines: {stored.count()} rows x {len(stored.columns)} columns")
     return stored.select(*cleaning.CLEAN_COLUMNS)
 
 
