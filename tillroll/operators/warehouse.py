@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.window import Window
 
 from tillroll.functions.aggregates import exact_sum
 from tillroll.functions.parsing import int_or_fail
@@ -182,9 +181,14 @@ def merge_resent_invoices(
         touched_exports, "export_id", "left_anti"
     )
     combined = kept.unionByName(incoming.select(*schema.fieldNames()))
-    latest = F.max("exported_at").over(Window.partitionBy("invoice_bucket", "invoice_no"))
-    ranked = combined.withColumn("_latest", latest)
-    winners = ranked.where((F.col("invoice_no") == "nan") | (F.col("exported_at") == F.col("_latest")))
+    # Lines without an invoice number are all kept and skip the per-invoice
+    # step.  For the rest, the latest export per invoice is a partially
+    # aggregated max, so an invoice with very many lines is reduced map-side
+    # before the shuffle; joining it back is split by adaptive skew handling.
+    unnumbered = combined.where(F.col("invoice_no") == "nan")
+    numbered = combined.where(F.col("invoice_no") != "nan")
+    latest = numbered.groupBy("invoice_bucket", "invoice_no").agg(F.max("exported_at").alias("exported_at"))
+    winners = numbered.join(latest, ["invoice_bucket", "invoice_no", "exported_at"]).unionByName(unnumbered)
     winners = reliable_checkpoint(winners.select(*schema.fieldNames()))
     wh.overwrite_partitions(winners, table, ["invoice_bucket"])
     return wh.read(table, schema).select(*FACT_COLUMNS)
