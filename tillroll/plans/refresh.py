@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.operators import warehouse
 from tillroll.plans import jobs
-from tillroll.plans.context import FACT_SOURCE_CONF
+from tillroll.plans.context import FACT_SOURCE_CONF, JobContext
 from tillroll.session import unique_suffix
 from tillroll.sources.warehouse import Warehouse
 
@@ -41,7 +42,25 @@ STEPS: list[tuple[str, Callable[[SparkSession, str], DataFrame]]] = [
     ("additive_revenue_forecast", jobs.additive_revenue_forecast_job),
 ]
 
-LOAD_STEP_NO = [name for name, _ in STEPS].index("load_fact_sales") + 1
+
+
+def _load_new_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean and load only exports not yet in the fact table."""
+    ctx = JobContext(spark, data_dir)
+    return warehouse.incremental_fact_load(ctx.wh, ctx.raw, ctx.exports, table="fact_sales")
+
+
+# Incremental variant: stage and load only exports not seen before (cleaning
+# happens inside the load, per export), then rebuild the marts and models from
+# the stored fact.  The full variant re-cleans and reloads every line.
+INCREMENTAL_STEPS: list[tuple[str, Callable[[SparkSession, str], DataFrame]]] = [
+    ("ingest_exports", jobs.ingest_exports_job),
+    ("load_new_exports", _load_new_exports),
+    *[(name, job) for name, job in STEPS if name not in ("ingest_exports", "clean_transactions",
+                                                          "quarantine_invalid_lines", "load_fact_sales")],
+]
+
+LOAD_STEPS = {"load_fact_sales", "load_new_exports"}
 
 LOG_SCHEMA = T.StructType(
     [
@@ -56,41 +75,47 @@ LOG_SCHEMA = T.StructType(
 LOG_TABLE = "refresh_log"
 
 
-def _open_run(wh: Warehouse) -> tuple[str, set[str]]:
+def _open_run(wh: Warehouse, steps: list) -> tuple[str, set[str]]:
     """The run to continue (the latest one that has not finished every step), or a new run id."""
     log = wh.read_or_empty(LOG_TABLE, LOG_SCHEMA)
     runs = log.groupBy("run_id").agg(F.max("finished_at").alias("t"), F.count(F.lit(1)).alias("n"))
     latest = runs.orderBy(F.col("t").desc()).first()
-    if latest is not None and latest["n"] < len(STEPS):
+    if latest is not None and latest["n"] < len(steps):
         done = {r["step"] for r in log.where(F.col("run_id") == latest["run_id"]).select("step").collect()}
         return latest["run_id"], done
     return f"{dt.datetime.now():%Y%m%dT%H%M%S}-{unique_suffix()}", set()
 
 
-def refresh_all(spark: SparkSession, data_dir: str, stop_after: int | None = None) -> DataFrame:
+def refresh_all(
+    spark: SparkSession, data_dir: str, stop_after: int | None = None, incremental: bool = False
+) -> DataFrame:
     """Run every pipeline step not yet finished in the current run; return the run's step log.
 
     ``stop_after`` ends the call after that many steps of this call, as a
-    stopped run would; the next call resumes where it ended.
+    stopped run would; the next call resumes where it ended.  With
+    ``incremental`` only exports not loaded before are cleaned and loaded.
     """
+    steps = INCREMENTAL_STEPS if incremental else STEPS
     wh = Warehouse.for_inputs(spark, data_dir)
-    run_id, done = _open_run(wh)
+    run_id, done = _open_run(wh, steps)
     ran = 0
     previous_source = spark.conf.get(FACT_SOURCE_CONF, "raw")
     try:
-        for step_no, (name, job) in enumerate(STEPS, start=1):
+        loaded = False
+        for step_no, (name, job) in enumerate(steps, start=1):
             if name in done:
+                loaded = loaded or name in LOAD_STEPS
                 continue
             if stop_after is not None and ran >= stop_after:
                 break
             # Steps after the load read the stored fact instead of re-parsing raw text.
-            loaded = step_no > LOAD_STEP_NO
             spark.conf.set(FACT_SOURCE_CONF, "warehouse" if loaded else "raw")
             start = time.time()
             rows = job(spark, data_dir).count()
             entry = [(run_id, step_no, name, int(rows), round(time.time() - start, 3), dt.datetime.now())]
             wh.append(spark.createDataFrame(entry, LOG_SCHEMA), LOG_TABLE)
             ran += 1
+            loaded = loaded or name in LOAD_STEPS
     finally:
         spark.conf.set(FACT_SOURCE_CONF, previous_source)
     log = wh.read(LOG_TABLE, LOG_SCHEMA).where(F.col("run_id") == run_id)
