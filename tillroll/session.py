@@ -93,15 +93,18 @@ _SHIP_LOCK = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by the session's Python workers, once per application.
+    """Make this package importable by local-mode Python workers, once per application.
 
     Pandas functions (``mapInPandas``, ``applyInPandas``) are pickled by
-    reference to their module, so executors must be able to import
-    ``tillroll``.  The package is zipped on the driver and added with
-    ``addPyFile``, which distributes it to every executor; a cluster that
-    installs the package already simply gets a second copy on the path.
+    reference to their module, so Python workers must be able to import
+    ``tillroll``.  In local mode the workers run on this machine but may start
+    in another folder, so the package is zipped and added with ``addPyFile``.
+    On a cluster the package is installed on the executors or passed to
+    ``spark-submit --py-files``; nothing is written here then.
     """
     sc = spark.sparkContext
+    if not sc.master.startswith("local"):
+        return
     app = sc.applicationId
     with _SHIP_LOCK:
         if app in _SHIPPED:
