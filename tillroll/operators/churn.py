@@ -22,8 +22,9 @@ from pyspark.ml.classification import (
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tillroll.operators.marts import customer_rfm
 from tillroll.session import reliable_checkpoint
@@ -210,11 +211,8 @@ def test_predictions(model: ChurnModel, test: DataFrame) -> DataFrame:
     )
 
 
-def feature_importance(models: list[ChurnModel]) -> DataFrame:
+def feature_importance(spark: SparkSession, models: list[ChurnModel]) -> DataFrame:
     """One row per model and feature with its normalised importance."""
-    from pyspark.sql import SparkSession
-
-    spark = SparkSession.getActiveSession()
     rows = [(m.name, f, float(v)) for m in models for f, v in zip(FEATURES, m.importances)]
     return spark.createDataFrame(rows, "model string, feature string, importance double")
 
@@ -253,9 +251,10 @@ def classifier_metrics(predictions: DataFrame, aucs: dict[str, float]) -> DataFr
 
 
 def compare_models(metrics: DataFrame) -> DataFrame:
-    """Models ranked by AUC (ties by name); ``is_best`` marks rank 1."""
-    from pyspark.sql.window import Window
+    """Models ranked by AUC (ties by name); ``is_best`` marks rank 1.
 
+    The input has one row per model, so the ranking window is tiny.
+    """
     rank = F.row_number().over(Window.orderBy(F.col("auc").desc_nulls_last(), "model"))
     return metrics.select("model", "auc", "f1", rank.cast("int").alias("rank")).withColumn(
         "is_best", F.col("rank") == 1

@@ -504,7 +504,7 @@ def _all_churn_models(ctx: JobContext):
 def churn_feature_importance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalised importance of recency, frequency and spend in each churn model."""
     models, _ = _all_churn_models(JobContext(spark, data_dir))
-    return churn.feature_importance(models)
+    return churn.feature_importance(spark, models)
 
 
 def _churn_metrics(ctx: JobContext) -> DataFrame:
