@@ -1,9 +1,11 @@
 """Jobs over an input folder: each takes ``(spark, data_dir)`` and returns a DataFrame.
 
-Jobs that a step list asks to store (the lake copy, the fact table, marts)
-write their table into the warehouse of the input folder and return the rows
-read back from it.  Jobs are independent: each plans what it needs from the raw
-tables, so they can run in any order.
+Jobs that store a table (the lake copy, the fact table, marts, model outputs)
+write it into the warehouse of the input folder and return the rows read back
+from it.  Jobs are independent: each plans what it needs from the raw tables,
+so they can run in any order.  Expensive fits (churn models, segments, model
+scores, backtests) are done once per application and input and then reused by
+the jobs that serve or compare them.
 """
 
 from __future__ import annotations
