@@ -156,9 +156,14 @@ def fit_adaboost(train: DataFrame, rounds: int = 50, checkpoint_every: int = 10)
     rounds, so a lost executor recomputes at most that many rounds.
     """
     data = _vectors(train).select("features", "label", F.lit(1.0).alias("w")).persist()
+    previous = None
     stumps: list[tuple[Model, float]] = []
     for r in range(rounds):
         stump = DecisionTreeClassifier(maxDepth=1, weightCol="w", seed=SEED).fit(data)
+        # The fit has materialised this round's weights; the older table can go.
+        if previous is not None:
+            previous.unpersist()
+            previous = None
         pred = stump.transform(data).withColumn("_miss", (F.col("prediction") != F.col("label")).cast("double"))
         row = pred.agg(F.sum("w").alias("total"), F.sum(F.col("w") * F.col("_miss")).alias("wrong")).first()
         err = (row["wrong"] or 0.0) / row["total"] if row["total"] else 0.5
@@ -171,10 +176,9 @@ def fit_adaboost(train: DataFrame, rounds: int = 50, checkpoint_every: int = 10)
             break
         factor = F.exp(F.lit(alpha) * (2 * F.col("_miss") - 1))
         nxt = pred.select("features", "label", (F.col("w") * factor / F.lit(row["total"])).alias("w"))
-        nxt = reliable_checkpoint(nxt) if (r + 1) % checkpoint_every == 0 else nxt.persist()
-        nxt.count()
-        data.unpersist()
-        data = nxt
+        previous, data = data, (reliable_checkpoint(nxt) if (r + 1) % checkpoint_every == 0 else nxt.persist())
+    if previous is not None:
+        previous.unpersist()
     data.unpersist()
     if not stumps:
         stump = DecisionTreeClassifier(maxDepth=1, seed=SEED).fit(_vectors(train))
