@@ -99,7 +99,19 @@ def _extension_counter(prev_sets: np.ndarray, n_items: int):
 
 
 def frequent_itemsets(baskets: DataFrame, min_support: float = 0.01) -> DataFrame:
-    """Item sets (sorted) in at least ``min_support`` of the baskets, with basket count and support."""
+    """Item sets (sorted) in at least ``min_support`` of the baskets, with basket count and support.
+
+    The baskets are cached while the levels are counted; the result holds only
+    the frequent sets, so the cache is released before returning.
+    """
+    cached = baskets.persist()
+    try:
+        return _frequent_itemsets(cached, min_support)
+    finally:
+        cached.unpersist()
+
+
+def _frequent_itemsets(baskets: DataFrame, min_support: float) -> DataFrame:
     spark = baskets.sparkSession
     n = baskets.count()
     if n == 0:
@@ -185,10 +197,14 @@ def rules_from_itemsets(itemsets: DataFrame, n_baskets: int, min_confidence: flo
 
 def association_rules(baskets: DataFrame, min_support: float = 0.01, min_confidence: float = 0.3) -> DataFrame:
     """Rules X -> {c} with the support of X and c together, confidence and lift; antecedents sorted."""
-    n = baskets.count()
-    if n == 0:
-        return baskets.sparkSession.createDataFrame([], RULE_SCHEMA)
-    return rules_from_itemsets(frequent_itemsets(baskets, min_support), n, min_confidence)
+    cached = baskets.persist()
+    try:
+        n = cached.count()
+        if n == 0:
+            return baskets.sparkSession.createDataFrame([], RULE_SCHEMA)
+        return rules_from_itemsets(_frequent_itemsets(cached, min_support), n, min_confidence)
+    finally:
+        cached.unpersist()
 
 
 def top_rules(rules: DataFrame, limit: int = 20) -> DataFrame:
