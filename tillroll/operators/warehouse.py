@@ -174,6 +174,7 @@ def merge_resent_invoices(
             T.StructField("invoice_bucket", T.IntegerType()),
         ]
     )
+    had_table = wh.exists(table)
     existing = wh.read_or_empty(table, schema)
     touched_buckets = incoming.select("invoice_bucket").distinct()
     touched_exports = incoming.select("export_id").distinct()
@@ -189,7 +190,10 @@ def merge_resent_invoices(
     numbered = combined.where(F.col("invoice_no") != "nan")
     latest = numbered.groupBy("invoice_bucket", "invoice_no").agg(F.max("exported_at").alias("exported_at"))
     winners = numbered.join(latest, ["invoice_bucket", "invoice_no", "exported_at"]).unionByName(unnumbered)
-    winners = reliable_checkpoint(winners.select(*schema.fieldNames()))
+    winners = winners.select(*schema.fieldNames())
+    if had_table:
+        # The merge rewrites partitions it also reads: cut the lineage first.
+        winners = reliable_checkpoint(winners)
     wh.overwrite_partitions(winners, table, ["invoice_bucket"])
     return wh.read(table, schema).select(*FACT_COLUMNS)
 
