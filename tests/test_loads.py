@@ -56,3 +56,19 @@ def test_json_records_keep_nulls(spark, scratch_dir):
     [record] = [json.loads(r["json"]) for r in write_json_records(df, f"{scratch_dir}/json").collect()]
     assert record == {"id": 1, "value": None, "day": "2024-01-02"}
     assert json.loads(to_json_records(df).first()["json"]) == record
+
+
+def test_materialize_a_mart_from_sql(spark, data_root, scratch_dir):
+    inputs = InputTables(spark, f"{data_root}/sf0.001")
+    wh = Warehouse(spark, scratch_dir)
+    warehouse.load_fact_sales(wh, cleaning.clean_transactions(inputs.invoice_lines()))
+    wh.register_views(["fact_sales"])
+    daily = wh.materialize(
+        "SELECT invoice_date AS date, COUNT(DISTINCT invoice_no) AS orders FROM fact_sales GROUP BY invoice_date",
+        "mart_orders",
+    )
+    again = wh.materialize(
+        "SELECT invoice_date AS date, COUNT(DISTINCT invoice_no) AS orders FROM fact_sales GROUP BY invoice_date",
+        "mart_orders",
+    )
+    assert daily.count() == again.count() > 0

@@ -79,6 +79,16 @@ class Warehouse:
             .parquet(self.path(name))
         )
 
+    def register_views(self, names: list[str]) -> None:
+        """Register stored tables as temporary views under their own names, for SQL over the warehouse."""
+        for name in names:
+            self.read(name).createOrReplaceTempView(name)
+
+    def materialize(self, query: str | DataFrame, name: str) -> DataFrame:
+        """Rebuild a table from a SQL statement (over registered views) or a DataFrame; returns the stored rows."""
+        df = self.spark.sql(query) if isinstance(query, str) else query
+        return self.overwrite(df, name)
+
     def append(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
         writer = df.write.mode("append")
         if partition_by:
