@@ -63,12 +63,7 @@ def test_materialize_a_mart_from_sql(spark, data_root, scratch_dir):
     wh = Warehouse(spark, scratch_dir)
     warehouse.load_fact_sales(wh, cleaning.clean_transactions(inputs.invoice_lines()))
     wh.register_views(["fact_sales"])
-    daily = wh.materialize(
-        "SELECT invoice_date AS date, COUNT(DISTINCT invoice_no) AS orders FROM fact_sales GROUP BY invoice_date",
-        "mart_orders",
-    )
-    again = wh.materialize(
-        "SELECT invoice_date AS date, COUNT(DISTINCT invoice_no) AS orders FROM fact_sales GROUP BY invoice_date",
-        "mart_orders",
-    )
-    assert daily.count() == again.count() > 0
+    query = "SELECT invoice_date AS date, COUNT(DISTINCT invoice_no) AS orders FROM fact_sales GROUP BY invoice_date"
+    first = wh.materialize(query, "mart_orders").count()
+    # Rebuilding replaces the table rather than adding to it.
+    assert wh.materialize(query, "mart_orders").count() == first > 0
