@@ -1,7 +1,7 @@
 """Word hashes of whole Arrow text columns, computed on the column's bytes without a Python loop over words.
 
 A word is a maximal run of bytes other than the six ASCII white-space characters; ``A-Z`` count as
-``a-z`` when ``lower`` is set.  A word's hash is a polynomial in its bytes modulo 2**64, read off
+``a-z``.  A word's hash is a polynomial in its bytes modulo 2**64, read off
 one running sum over the column, so it costs a few array operations per byte.
 """
 
@@ -18,7 +18,9 @@ BLOCK_BYTES = 1 << 20
 _RANDOM = np.random.default_rng(20250117)
 _BYTE_VALUES = _RANDOM.integers(1, 1 << 63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
-_IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+#: Bytes inside words: all but white space; or letters, digits and bytes of other scripts.
+NO_SPACE = ~np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+LETTERS = np.array([i > 127 or chr(i).isalnum() for i in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -60,11 +62,22 @@ def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tu
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word, in order, and for each row the offset of its first word (one more at the end)."""
+    hashes, at = hashed_runs(data, offsets, NO_SPACE)
+    return hashes[0], at
+
+
+def hashed_runs(
+    data: np.ndarray, offsets: np.ndarray, inside_words: np.ndarray, stem_bytes: tuple[int, ...] = ()
+) -> tuple[list[np.ndarray], np.ndarray]:
+    """Hashes of the runs of bytes marked in ``inside_words``, and of their first bytes, as many as ``stem_bytes`` says.
+
+    Returns one array for the whole runs and one for each stem length; then row offsets as ``word_hashes`` does.
+    """
     if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    inside = ~_IS_SPACE[data]
+        return [np.zeros(0, np.uint64)] * (1 + len(stem_bytes)), np.zeros(len(offsets), np.int64)
+    inside = inside_words[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     before, after = np.empty_like(inside), np.empty_like(inside)
@@ -74,5 +87,6 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> tu
     ends = np.flatnonzero(inside & (~after | edge[1:])) + 1
     powers, inverse_powers = _power_tables(len(data))
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[_LOWER[data] if lower else data] * powers[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverse_powers[starts]), np.searchsorted(starts, offsets)
+    np.cumsum(_BYTE_VALUES[_LOWER[data]] * powers[: len(data)], out=sums[1:])
+    stops = [ends, *(np.minimum(ends, starts + size) for size in stem_bytes)]
+    return [mix((sums[stop] - sums[starts]) * inverse_powers[starts]) for stop in stops], np.searchsorted(starts, offsets)
