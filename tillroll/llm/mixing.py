@@ -91,7 +91,7 @@ def mixture_slots(targets: DataFrame, block_words: int = BLOCK_WORDS, seed: int
     ).withColumn("shards", F.greatest(F.lit(1), F.ceil(F.sum("slots").over(Window.partitionBy()) / SHARD_BLOCKS)))
     chunks = wanted.where("slots > 0").withColumn(
         "chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("slots") - 1) / SLOT_CHUNK)))
-    ).repartition("place", "chunk")
+    ).repartition(int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions")), "place", "chunk")
     first = F.col("chunk") * SLOT_CHUNK
     slots = chunks.withColumn("slot", F.explode(F.sequence(first, F.least(first + SLOT_CHUNK, F.col("slots")) - 1)))
     turn = F.floor(F.col("slot") / F.col("blocks"))
@@ -117,7 +117,8 @@ def mixed_documents(
     sizes = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
     targets = stored(source_targets(sizes, weights))
     placed = laid_out(sizes, targets)
-    copies = mixture_slots(targets, block_words, seed).groupBy("place", "block").agg(F.count("*").alias("copies"))
+    # few rows become many slots, so their estimated size is far too small to decide on a broadcast
+    copies = mixture_slots(targets, block_words, seed).groupBy("place", "block").agg(F.count("*").alias("copies")).hint("merge")
     first, last = F.floor(F.col("start") / block_words), F.floor((F.col("start") + F.col("size") - 1) / block_words)
     block_start = F.col("block") * block_words
     words = F.least(F.col("start") + F.col("size"), block_start + block_words) - F.greatest("start", block_start)
