@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,12 +16,10 @@ def exact_sum(col: str | Column) -> Column:
 
     Floating-point addition depends on the order rows arrive in, which changes
     with partitioning.  Each amount is rounded to a millionth of a unit and the
-    integers are summed, which is exact and order-free, and about twice as fast
-    as a 38-digit decimal sum.  Line totals of prices with up to six decimals
-    are represented exactly.  A group's sum must stay below 9.2e12 units;
-    beyond that the long sum overflows (an error under ANSI mode).
+    integers are summed, which is exact and order-free.  Line totals of prices
+    with up to six decimals are represented exactly.
     """
-    return units_to_money(F.sum(money_units(col)))
+    return sum_of_units(money_units(col))
 
 
 def money_units(col: str | Column) -> Column:
@@ -28,6 +28,14 @@ def money_units(col: str | Column) -> Column:
     return F.round(c * F.lit(float(MONEY_SCALE))).cast("long")
 
 
-def units_to_money(units: Column) -> Column:
-    """A number of millionths back to an amount."""
-    return (units / F.lit(float(MONEY_SCALE))).cast("double")
+def sum_of_units(units: str | Column) -> Column:
+    """Sum of whole millionths as an amount.
+
+    Whole units and the rest are summed apart, as longs, so a group may reach
+    9.2e18 units of money; a decimal joins them before the result is rounded
+    to a double.
+    """
+    c = F.col(units) if isinstance(units, str) else units
+    whole = F.sum(F.call_function("div", c, F.lit(MONEY_SCALE))).cast("decimal(20,0)")
+    rest = F.sum(c % F.lit(MONEY_SCALE)).cast("decimal(20,0)")
+    return (whole + rest * F.lit(Decimal(1) / MONEY_SCALE)).cast("double")

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.functions.aggregates import money_units, units_to_money
+from tillroll.functions.aggregates import money_units, sum_of_units
 from tillroll.operators.cleaning import clean_transactions
 from tillroll.operators.warehouse import FACT_COLUMNS, fact_rows
 from tillroll.sources.tables import RAW_LINES_SCHEMA
@@ -90,7 +90,7 @@ def daily_sales_batch_writer(contrib_dir: str, mart_dir: str):
             _overwrite_partitions(contrib, contrib_dir, ["month", "batch_id"])
             every = spark.read.parquet(contrib_dir).where(F.col("month").isin(months))
             mart = every.groupBy("month", F.col("invoice_date").alias("date")).agg(
-                units_to_money(F.sum("amount")).alias("revenue"),
+                sum_of_units("amount").alias("revenue"),
                 F.countDistinct("invoice_no").cast("bigint").alias("orders"),
             )
             _overwrite_partitions(mart, mart_dir, ["month"])
@@ -120,7 +120,7 @@ def customer_rfm_batch_writer(contrib_dir: str, mart_dir: str, buckets: int = CU
             mart = every.groupBy("bucket", "customer_id").agg(
                 F.max("last_date").alias("last_purchase_date"),
                 F.countDistinct("invoice_no").cast("bigint").alias("frequency"),
-                units_to_money(F.sum("amount")).alias("monetary"),
+                sum_of_units("amount").alias("monetary"),
             )
             _overwrite_partitions(mart, mart_dir, ["bucket"])
         contrib.unpersist()
