@@ -3,8 +3,9 @@
 import contextlib
 import io
 
-from tillroll.operators import marts, series, warehouse
+from tillroll.operators import cleaning, marts, series, warehouse
 from tillroll.plans.context import JobContext
+from tillroll.sources.tables import InputTables
 
 
 def plan_of(df) -> str:
@@ -35,3 +36,9 @@ def test_no_python_in_dimensions_and_audits(spark, data_root):
     for df in (warehouse.build_dim_customer(ctx.fact), warehouse.orphan_facts(ctx.fact, ctx.products)):
         plan = plan_of(df)
         assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
+
+
+def test_cleaning_pushes_null_checks_to_the_scan(spark, data_root):
+    raw = InputTables(spark, f"{data_root}/sf0.001").invoice_lines()
+    plan = cleaning.clean_transactions(raw)._jdf.queryExecution().executedPlan().toString()
+    assert "IsNotNull(customer_id)" in plan[plan.index("PushedFilters"):]

@@ -79,7 +79,9 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
 
     A kept line whose invoice time is not in the export format fails the job.
     """
-    kept = _rule_failures(raw).where(F.col("reason").isNull())
+    # A line with a null customer, quantity or price fails a rule; said plainly, the scan can skip it.
+    filled = raw.where(F.col("customer_id").isNotNull() & F.col("quantity").isNotNull() & F.col("price").isNotNull())
+    kept = _rule_failures(filled).where(F.col("reason").isNull())
     return kept.select(
         text_or_null_text("invoice").alias("invoice_no"),
         F.col("stockcode").alias("stock_code"),
