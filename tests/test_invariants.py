@@ -4,8 +4,10 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tillroll.functions.aggregates import exact_sum
 from tillroll.operators import marts, series
 from tillroll.plans.context import JobContext
+from tillroll.sources.warehouse import Warehouse
 
 
 def _fact(spark, data_root):
@@ -35,3 +37,16 @@ def test_repartitioning_changes_nothing(spark, data_root, partitions):
         lambda f: series.lag_features(marts.daily_sales(f, ["country"], ordered=False), ["country"]),
     ):
         assert sorted(map(tuple, build(fact).collect())) == sorted(map(tuple, build(shuffled).collect()))
+
+
+def test_money_sums_stay_exact_in_very_large_groups(spark):
+    rows = [(8e12,), (8e12,), (8e12,), (0.1,), (0.2,), (-1e12,), (None,)]
+    total = spark.createDataFrame(rows, "amount double").agg(exact_sum("amount").alias("total")).first()["total"]
+    assert total == 23_000_000_000_000.3
+    assert spark.createDataFrame([], "amount double").agg(exact_sum("amount").alias("total")).first()["total"] is None
+
+
+def test_inputs_with_the_same_folder_name_have_their_own_warehouse(spark):
+    one, other = (Warehouse.for_inputs(spark, f"/{parent}/sales") for parent in "ab")
+    assert one.root != other.root and one.root == Warehouse.for_inputs(spark, "file:/a/sales/").root
+    assert not one.exists("fact_sales")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import threading
@@ -82,10 +83,18 @@ def unique_suffix() -> str:
     return uuid.uuid4().hex[:12]
 
 
-def data_tag(path: str) -> str:
-    """A folder-safe tag naming an input folder, so warehouses of different inputs do not collide."""
-    base = os.path.basename(path.rstrip("/")) or "data"
-    return "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in base)
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path with its scheme and host, as Hadoop objects."""
+    plain = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = plain.getFileSystem(spark._jsc.hadoopConfiguration())
+    return system, system.makeQualified(plain)
+
+
+def data_tag(spark: SparkSession, path: str) -> str:
+    """A folder-safe tag of an input folder: its name and a digest of its full path, so equal names do not collide."""
+    full = hadoop_path(spark, path)[1].toString().rstrip("/")
+    base = os.path.basename(full) or "data"
+    return "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in base) + "-" + hashlib.md5(full.encode()).hexdigest()[:12]
 
 
 _SHIPPED: set[str] = set()

@@ -8,13 +8,10 @@ that a repeated load of the same export rewrites exactly its own files.
 
 from __future__ import annotations
 
-import os
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tillroll.session import data_tag, warehouse_root
+from tillroll.session import data_tag, hadoop_path, warehouse_root
 
 
 class Warehouse:
@@ -25,21 +22,15 @@ class Warehouse:
     @classmethod
     def for_inputs(cls, spark: SparkSession, data_dir: str) -> "Warehouse":
         """The warehouse that holds tables derived from one input folder."""
-        return cls(spark, f"{warehouse_root(spark)}/{data_tag(data_dir)}")
+        return cls(spark, f"{warehouse_root(spark)}/{data_tag(spark, data_dir)}")
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
-        path = self.path(name)
-        local = path[len("file:"):] if path.startswith("file:") else path
-        if "://" not in local:
-            return os.path.isdir(local) and any(not f.startswith((".", "_")) or f == "_SUCCESS" for f in os.listdir(local))
-        try:
-            self.spark.read.parquet(self.path(name)).schema
-            return True
-        except AnalysisException:
-            return False
+        """Whether the table's folder holds files, wherever its file system is."""
+        system, path = hadoop_path(self.spark, self.path(name))
+        return system.exists(path) and system.listStatusIterator(path).hasNext()
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """Read a table; a given schema fixes column and partition-column types."""
