@@ -21,3 +21,17 @@ def test_incremental_refresh_resumes_and_loads_everything(spark, data_root):
     expected = warehouse.fact_rows(cleaning.clean_transactions(raw))
     assert stored.count() == expected.count()
     assert stored.agg(F.sum("quantity")).first()[0] == expected.agg(F.sum("quantity")).first()[0]
+
+
+def test_incremental_refresh_then_full_one_runs_every_step(spark, data_root, monkeypatch):
+    data_dir = f"{data_root}/odd"
+    # every job but the first stands in for a long one; the log decides what runs
+    quick = lambda steps: [(name, lambda s, d: s.range(1)) for name, _ in steps]
+    monkeypatch.setattr(refresh, "STEPS", quick(refresh.STEPS))
+    monkeypatch.setattr(refresh, "INCREMENTAL_STEPS", quick(refresh.INCREMENTAL_STEPS))
+    ran = lambda **how: [r["step"] for r in refresh.refresh_all(spark, data_dir, **how).collect()]
+    names = lambda steps: [name for name, _ in steps]
+    assert ran(incremental=True) == names(refresh.INCREMENTAL_STEPS)
+    assert ran(stop_after=3) == names(refresh.STEPS)[:3]
+    assert ran() == names(refresh.STEPS)
+    assert ran(incremental=True) == names(refresh.INCREMENTAL_STEPS)

@@ -12,11 +12,13 @@ from __future__ import annotations
 import datetime as dt
 import time
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.functions.aggregates import exact_sum
 from tillroll.operators import warehouse
 from tillroll.plans import jobs
 from tillroll.plans.context import FACT_SOURCE_CONF, JobContext
@@ -75,15 +77,16 @@ LOG_SCHEMA = T.StructType(
 LOG_TABLE = "refresh_log"
 
 
-def _open_run(wh: Warehouse, steps: list) -> tuple[str, set[str]]:
-    """The run to continue (the latest one that has not finished every step), or a new run id."""
+def _open_run(wh: Warehouse, steps: list, variant: str) -> tuple[str, set[str]]:
+    """The run to continue, or a new run id: the latest run, if it is of this variant and has steps left."""
     log = wh.read_or_empty(LOG_TABLE, LOG_SCHEMA)
-    runs = log.groupBy("run_id").agg(F.max("finished_at").alias("t"), F.count(F.lit(1)).alias("n"))
+    runs = log.groupBy("run_id").agg(F.max("finished_at").alias("t"))
     latest = runs.orderBy(F.col("t").desc()).first()
-    if latest is not None and latest["n"] < len(steps):
+    if latest is not None and latest["run_id"].startswith(f"{variant}-"):
         done = {r["step"] for r in log.where(F.col("run_id") == latest["run_id"]).select("step").collect()}
-        return latest["run_id"], done
-    return f"{dt.datetime.now():%Y%m%dT%H%M%S}-{unique_suffix()}", set()
+        if not {name for name, _ in steps} <= done:
+            return latest["run_id"], done
+    return f"{variant}-{dt.datetime.now():%Y%m%dT%H%M%S}-{unique_suffix()}", set()
 
 
 def refresh_all(
@@ -97,7 +100,7 @@ def refresh_all(
     """
     steps = INCREMENTAL_STEPS if incremental else STEPS
     wh = Warehouse.for_inputs(spark, data_dir)
-    run_id, done = _open_run(wh, steps)
+    run_id, done = _open_run(wh, steps, "incremental" if incremental else "full")
     ran = 0
     previous_source = spark.conf.get(FACT_SOURCE_CONF, "raw")
     try:
@@ -125,3 +128,35 @@ def refresh_all(
 def refresh_all_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run or resume the whole pipeline over an input folder."""
     return refresh_all(spark, data_dir)
+
+
+# Stored tables of a refresh, with the column of those that hold amounts.
+REFRESHED_TABLES = {
+    "fact_sales": "total_amount",
+    "dim_customer": None,
+    "dim_product": None,
+    "dim_date": None,
+    "mart_customer_rfm": "monetary",
+    "mart_daily_sales": "revenue",
+    "mart_daily_kpis": "revenue",
+    "mart_customer_segments": None,
+    "mart_customer_segment_profile": None,
+    "mart_model_performance": None,
+    "mart_forecast": None,
+    "mart_association_rules": None,
+}
+
+
+def refresh_incremental_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load only exports not loaded before, rebuild everything from the stored fact; rows and amount of each table."""
+    refresh_all(spark, data_dir, incremental=True)
+    wh = Warehouse.for_inputs(spark, data_dir)
+    counted = [
+        wh.read(name).agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("rows"),
+            (exact_sum(amount) if amount else F.lit(None).cast("double")).alias("amount"),
+        )
+        for name, amount in REFRESHED_TABLES.items()
+    ]
+    return reduce(DataFrame.unionByName, counted)
