@@ -104,3 +104,39 @@ def test_demand_forecast_beats_naive_on_weekly_cycle(spark):
     actual = np.array(units[90:], dtype=float)
     assert (fc["yhat"] >= 0).all() and len(fc) == 30
     assert np.sqrt(np.mean((fc["yhat"] - actual) ** 2)) < np.sqrt(np.mean((units[89] - actual) ** 2))
+
+
+def test_older_history_changes_a_demand_forecast(spark):
+    start, last = dt.date(2021, 1, 4), dt.date(2021, 12, 26)
+    days = [(start + dt.timedelta(days=i)) for i in range((last - start).days + 1)]
+
+    def forecast(early):
+        rows = [("P1", d, early if d.month < 7 else 5) for d in days]
+        df = spark.createDataFrame(rows, "stock_code string, date date, units long")
+        return demand.weekday_profile_forecast(df, last, horizon=1).first()["yhat"]
+
+    assert abs(forecast(5) - 5) < 1e-9 and 5 < forecast(100) < 10
+
+
+def test_backtest_covers_every_fold_of_a_short_series(spark):
+    scores = backtest.walk_forward(frame(spark, [float(v % 5) for v in range(12)]), ["country"], n_splits=5, gbt_trees=3).collect()
+    assert len(scores) == 20 and {r["n_test"] for r in scores} == {2}
+
+
+def test_ar_forecasts_of_short_noisy_series_stay_bounded():
+    rng = np.random.default_rng(11)
+    for n in (12, 15, 20, 40):
+        for _ in range(50):
+            y = rng.lognormal(5, 1, n)
+            path = autoregressive.forecast_ar_on_differences(y, autoregressive.fit_ar_on_differences(y, 5), 60)
+            assert np.abs(path).max() < 10 * y.max()
+
+
+def test_seasonal_coefficients_are_made_stationary():
+    lags = [1, 7, 8]
+    shrunk = autoregressive.stationary(np.array([0.9, 0.8, 0.5]), lags)
+    history = [1.0] * 8
+    for _ in range(3000):
+        history.append(sum(a * history[-lag] for a, lag in zip(shrunk, lags)))
+    assert abs(history[-1]) < 1e-6
+    assert (autoregressive.stationary(np.array([0.2, 0.1, 0.1]), lags) == [0.2, 0.1, 0.1]).all()

@@ -672,7 +672,5 @@ def demand_forecast_job(spark: SparkSession, data_dir: str, horizon: int = FOREC
     """Units per product for the 30 days after the last fact date."""
     ctx = JobContext(spark, data_dir)
     last = marts.last_fact_date(ctx.fact)
-    # The forecaster reads only the last four weeks of each zero-filled series.
-    since = last - dt.timedelta(days=7 * demand.PROFILE_WEEKS - 1)
-    units = marts.product_daily_units(ctx.fact, since=since, last=last)
+    units = marts.product_daily_units(ctx.fact, last=last)
     return demand.weekday_profile_forecast(units, last, horizon)
