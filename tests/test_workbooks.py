@@ -4,7 +4,7 @@ import os
 import zipfile
 
 from tillroll.operators import cleaning
-from tillroll.sources.workbooks import decode_sheet, read_workbooks
+from tillroll.sources.workbooks import decode_sheet, ingest_workbooks_job, read_workbooks
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -53,17 +53,23 @@ def test_decode_sheet(scratch_dir):
     assert rows[2] == ["C1003", "B7", None, "1", "2010-01-05 12:00:00", "0.001", None, "UK"]
 
 
-def test_read_workbooks_matches_manifest(spark, scratch_dir):
-    folder = os.path.join(scratch_dir, "exports", "2010-01-10")
-    os.makedirs(folder)
-    workbook_bytes(os.path.join(folder, "lines_7.xlsx"))
-    manifest = spark.createDataFrame(
-        [(7, "exports/2010-01-10/lines_7.xlsx", "Lines"), (8, "exports/2010-01-17/lines_8.xlsx", "Lines")],
-        "export_id long, file_name string, sheet_name string",
-    )
-    raw = read_workbooks(spark, scratch_dir, manifest)
-    rows = raw.orderBy("invoice").collect()
-    assert [r["export_id"] for r in rows] == [7, 7]
-    assert [r["invoice"] for r in rows] == ["1001", "C1003"]
+def test_read_workbooks_sets_unreadable_ones_aside(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "lines_7.xlsx")
+    workbook_bytes(path)
+    with open(path, "rb") as f:
+        content = f.read()
+    # made-up broken files: cut off, missing its sheet, empty, null
+    books = [(7, "Lines", content), (8, "Lines", content[: len(content) // 2]), (9, "Other", content), (10, "Lines", b""), (11, "Lines", None)]
+    read = read_workbooks(spark.createDataFrame(books, "export_id long, sheet_name string, content binary")).cache()
+    assert sorted(r.export_id for r in read.where("problem is not null").collect()) == [8, 9, 10, 11]
+    raw = read.where("problem is null").drop("problem")
+    assert [(r.export_id, r.invoice) for r in raw.orderBy("invoice").collect()] == [(7, "1001"), (7, "C1003")]
     clean = cleaning.clean_transactions(raw).collect()
     assert len(clean) == 1 and clean[0]["customer_id"] == 13085 and clean[0]["description"] == "RED MUG"
+
+
+def test_given_workbooks(spark, data_root):
+    lines = ingest_workbooks_job(spark, f"{data_root}/sf0.001").cache()
+    assert lines.count() > 100 and lines.where("invoice is null or quantity like '%.%'").count() < 0.05 * lines.count()
+    dates = lines.where("invoicedate is not null")
+    assert dates.where(r"invoicedate rlike '^\\d{4}-\\d\\d-\\d\\d \\d\\d:\\d\\d:\\d\\d$'").count() == dates.count()

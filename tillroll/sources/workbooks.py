@@ -1,8 +1,8 @@
 """Reading exported workbooks (.xlsx) into raw invoice lines.
 
-Workbooks are read with Spark's ``binaryFile`` source and decoded on the
-executors by ``mapInPandas``: a workbook cannot be split, so each file is one
-unit of work and files are spread over the cluster.  A workbook is a zip of
+Workbooks arrive as rows with their bytes and are decoded on the executors by
+``mapInPandas``: a workbook cannot be split, so each is one unit of work and
+they are spread over the cluster.  A workbook is a zip of
 XML parts; the decoder reads the workbook's sheet list, the shared strings,
 the cell styles (to tell dates from numbers) and one sheet's cells, using only
 the standard library.
@@ -20,14 +20,18 @@ import datetime as dt
 import io
 import re
 import zipfile
+import zlib
+from decimal import Decimal
 import xml.etree.ElementTree as ET
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tillroll.session import ship_package
+from tillroll.session import reliable_checkpoint, ship_package
 from tillroll.sources.tables import HEADER_ALIASES, RAW_COLUMNS, RAW_LINES_SCHEMA, RAW_TEXT_COLUMNS
+from tillroll.sources.warehouse import Warehouse
 
 _NS = {
     "m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
@@ -54,9 +58,7 @@ def _text(node) -> str:
 
 def _number_text(raw: str) -> str:
     value = float(raw)
-    if value.is_integer() and abs(value) < 1e15:
-        return str(int(value))
-    return repr(value)
+    return format(Decimal(repr(value)), "f").removesuffix(".0")
 
 
 def _date_styles(zf: zipfile.ZipFile) -> set[int]:
@@ -83,6 +85,8 @@ def _sheet_path(zf: zipfile.ZipFile, sheet_name: str | None) -> str:
     if not sheets:
         raise ValueError("workbook has no sheet")
     chosen = next((s for s in sheets if s.get("name") == sheet_name), None) if sheet_name else None
+    if chosen is None and sheet_name:
+        raise ValueError(f"workbook has no sheet {sheet_name}")
     chosen = chosen if chosen is not None else sheets[0]
     rel_id = chosen.get(f"{{{_NS['r']}}}id")
     rels = ET.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
@@ -146,30 +150,30 @@ def _lines_of(rows: list[list[str | None]], export_id: int) -> pd.DataFrame:
     return out
 
 
-def read_workbooks(spark: SparkSession, folder: str, exports: DataFrame) -> DataFrame:
-    """Raw lines of every workbook under ``folder`` that the export manifest names.
+def read_workbooks(workbooks: DataFrame) -> DataFrame:
+    """Raw lines of every workbook (``export_id``, ``sheet_name``, ``content``), with the column ``problem``.
 
-    A workbook matches the export whose ``file_name`` its path ends with; the
-    manifest's ``sheet_name`` picks the sheet (the first sheet when absent).
+    ``problem`` is null on lines.  A workbook that can't be opened, lacks its
+    sheet or a column gives one row without cells that says why.
     """
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.xlsx")
-        .option("recursiveFileLookup", "true")
-        .load(folder)
-    )
-    manifest = exports.select("export_id", "file_name", "sheet_name")
-    # Match on paths alone (the binary source then reads no content), then
-    # fetch each matched file's bytes with an equi-join on its path.
-    suffix = F.concat(F.lit("/"), F.regexp_replace("file_name", "^/+", ""))
-    paths = files.select("path").join(manifest, F.col("path").endswith(suffix))
-    matched = paths.join(files.select("path", "content"), "path").select("export_id", "sheet_name", "content")
 
     def decode(batches):
         for pdf in batches:
             for export_id, sheet, content in zip(pdf["export_id"], pdf["sheet_name"], pdf["content"]):
-                yield _lines_of(decode_sheet(bytes(content), sheet), int(export_id))
-
-    # One file per task: workbooks are not splittable and may be large.
-    ship_package(spark)
-    return matched.repartition(F.col("export_id")).mapInPandas(decode, RAW_LINES_SCHEMA)
+                try:
+                    yield _lines_of(decode_sheet(bytes(content or b""), sheet), int(export_id)).assign(problem=None)
+                except (zipfile.BadZipFile, zlib.error, ET.ParseError, EOFError, KeyError, ValueError, StopIteration) as error:
+                    cells = dict.fromkeys(RAW_TEXT_COLUMNS)
+                    yield pd.DataFrame([{"export_id": int(export_id), **cells, "problem": f"{type(error).__name__}: {error}"}])
+
+    ship_package(workbooks.sparkSession)
+    schema = T.StructType([*RAW_LINES_SCHEMA, T.StructField("problem", T.StringType())])
+    return workbooks.select("export_id", "sheet_name", "content").repartition("export_id").mapInPandas(decode, schema)
+
+
+def ingest_workbooks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode the workbooks sent by shops into raw lines; list those that can't be read in a quarantine table."""
+    decoded = reliable_checkpoint(read_workbooks(spark.read.parquet(f"{data_dir}/shop_workbooks.parquet")))
+    unread = decoded.where(F.col("problem").isNotNull()).select("export_id", "problem")
+    Warehouse.for_inputs(spark, data_dir).overwrite(unread, "quarantined_workbooks")
+    return decoded.where(F.col("problem").isNull()).drop("problem")
