@@ -12,7 +12,9 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +28,7 @@ _MARKED_WORD = re.compile(r" *[^ \n\r\t]+| +|[\n\r\t]")
 #: Log-likelihood of a byte of a character that the vocabulary lacks.
 _BYTE_SCORE = -20.0
 #: Words whose ids a task remembers.
-_REMEMBERED = 300_000
+_REMEMBERED = 600_000
 _BATCH_ROWS = 500
 
 
@@ -38,7 +40,8 @@ class Vocabulary:
     byte_ids: list[int]
 
     def __post_init__(self) -> None:
-        self.longest = max(map(len, self.pieces))
+        #: Every ending of a piece, with the piece's id and score where it is one itself.
+        self.endings = dict.fromkeys(piece[at:] for piece in self.pieces for at in range(len(piece))) | self.pieces
         self.texts = {piece_id: piece.encode() for piece, (piece_id, _) in self.pieces.items()}
         self.texts |= {piece_id: bytes([value]) for value, piece_id in enumerate(self.byte_ids)}
         self.remembered: dict[str, tuple[int, ...]] = {}
@@ -65,6 +68,7 @@ class Vocabulary:
     def encode_words(self, words: Iterable[str]) -> Iterator[tuple[str, tuple[int, ...]]]:
         """Most likely pieces of each word; in sorted order, scores of shared prefixes are computed once."""
         before, best, last = "", [0.0], [(0, ())]
+        ending, unknown = self.endings.get, ()
         for word in words:
             shared = 0
             for one, other in zip(before, word):
@@ -73,11 +77,11 @@ class Vocabulary:
                 shared += 1
             del best[shared + 1 :], last[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                top, step = -math.inf, None
-                for start in range(max(0, end - self.longest), end):
-                    piece = self.pieces.get(word[start:end])
+                top, step, start = -math.inf, None, end - 1
+                while start >= 0 and (piece := ending(word[start:end], unknown)) != unknown:
                     if piece and best[start] + piece[1] > top:
                         top, step = best[start] + piece[1], (start, (piece[0],))
+                    start -= 1
                 if word[end - 1] not in self.pieces:
                     values = word[end - 1].encode()
                     if best[end - 1] + _BYTE_SCORE * len(values) > top:
@@ -96,7 +100,7 @@ class Vocabulary:
         if len(self.remembered) > _REMEMBERED:
             self.remembered.clear()
         self.remembered.update(self.encode_words(sorted({word for words in split for word in words} - self.remembered.keys())))
-        return [[i for word in words for i in self.remembered[word]] for words in split]
+        return [list(chain.from_iterable(map(self.remembered.__getitem__, words))) for words in split]
 
     def decode(self, ids: Iterable[int]) -> str:
         return b"".join(map(self.texts.__getitem__, ids)).decode()[1:]
@@ -123,9 +127,11 @@ def encode_documents(docs: DataFrame, model_file: str | None = None) -> DataFram
                 texts = [text or "" for text in part.column("text").to_pylist()]
                 ids = sent.value.encode(texts)
                 restored = [sent.value.decode(i) == text for i, text in zip(ids, texts)]
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns, pa.array(ids, pa.list_(pa.int32())), pa.array(restored)], [*own, "ids", "restored"]
+                ends = np.cumsum([0, *map(len, ids)])
+                lists = pa.ListArray.from_arrays(
+                    pa.array(ends, pa.int32()), pa.array(np.fromiter(chain.from_iterable(ids), np.int32, ends[-1]))
                 )
+                yield pa.RecordBatch.from_arrays([*part.columns, lists, pa.array(restored)], [*own, "ids", "restored"])
 
     schema = docs.select(*own).schema.add("ids", T.ArrayType(T.IntegerType())).add("restored", T.BooleanType())
     return docs.select(*own).mapInArrow(encoded, schema)
