@@ -568,7 +568,7 @@ def _store_model_scores(ctx: JobContext) -> DataFrame:
     daily = _daily_series(ctx).persist()
     arima = autoregressive.arima_holdout(daily, [])
     arima_rmse = arima.agg(F.sqrt(F.avg((F.col("y") - F.col("yhat")) ** 2)).alias("rmse"))
-    gbt = boosted.boosted_forecast(daily, [], exog=["orders"])
+    gbt = boosted.boosted_forecast(daily, [], exog=["orders"], leaf_rows=(1, 60))
     gbt_rmse = gbt.agg(F.sqrt(F.avg((F.col("y") - F.col("yhat")) ** 2)).alias("rmse"))
     scores = arima_rmse.select(F.lit("ARIMA").alias("model"), "rmse").unionByName(
         gbt_rmse.select(F.lit("GBT").alias("model"), "rmse")
