@@ -15,6 +15,9 @@ CASES = [
     ("cleaning_audit_job", "lines_per_reason.sql"),
     ("duplicate_lines_report_job", "repeated_raw_lines.sql"),
     ("late_lines_report_job", "late_lines_per_export.sql"),
+    ("match_cancellations_job", "cancelled_sales.sql"),
+    ("monthly_market_report_job", "monthly_markets.sql"),
+    ("cohort_retention_job", "cohort_months.sql"),
     ("ingest_exports_job", "staged_export_lines.sql"),
     ("load_fact_sales_job", "loaded_fact.sql"),
     ("incremental_fact_load_job", "loaded_fact_of_known_exports.sql"),
@@ -55,6 +58,9 @@ ODD_CASES = {
     "cleaning_audit_job",
     "duplicate_lines_report_job",
     "late_lines_report_job",
+    "match_cancellations_job",
+    "monthly_market_report_job",
+    "cohort_retention_job",
     "merge_resent_invoices_job",
     "build_dim_customer_job",
     "build_dim_product_job",

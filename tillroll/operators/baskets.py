@@ -10,7 +10,8 @@ partial counts are summed by a shuffle on the candidate.  No row is emitted
 per pair of items in a basket, so a basket of hundreds of items costs one
 matrix row, and tree-based miners' deep recursion on such baskets is avoided.
 
-The frequent sets of one level are broadcast to the next.  Their number does
+The frequent sets of one level are sent to the next in slices of bounded size,
+so a task's matrices do not grow with the number of sets.  That number does
 not grow with the number of baskets: each frequent item lies in at least
 ``min_support`` of all baskets, so there are at most (mean basket size) /
 ``min_support`` of them, and each frequent set is part of the result.
@@ -32,8 +33,9 @@ RULE_COLUMNS = ["antecedent", "consequent", "confidence", "lift", "support"]
 ITEMSET_SCHEMA = "items array<string>, freq bigint, support double"
 RULE_SCHEMA = "antecedent array<string>, consequent array<string>, confidence double, lift double, support double"
 
-# Baskets per matrix product inside a task.
+# Baskets per matrix product inside a task, and frequent sets extended in one pass over the baskets.
 _CHUNK = 1024
+_SETS_PER_PASS = 2048
 
 
 def invoice_baskets(fact: DataFrame, item: str = "description") -> DataFrame:
@@ -141,19 +143,22 @@ def _frequent_itemsets(baskets: DataFrame, min_support: float) -> DataFrame:
     ship_package(spark)
     level = [s for s, _ in found]
     while len(level) > 0 and len(level[0]) < len(vocab):
-        prev = np.asarray(level, dtype=np.int64)
-        counts = coded.mapInPandas(
-            _extension_counter(prev, len(vocab)), "set_id int, item_idx int, freq long"
-        )
-        frequent = (
-            counts.groupBy("set_id", "item_idx")
-            .agg(F.sum("freq").alias("freq"))
-            .where(F.col("freq") >= min_count)
-            .orderBy("set_id", "item_idx")
-            .collect()
-        )
-        level = [[*level[r["set_id"]], r["item_idx"]] for r in frequent]
-        found += [(s, r["freq"]) for s, r in zip(level, frequent)]
+        longer = []
+        for start in range(0, len(level), _SETS_PER_PASS):
+            prev = level[start : start + _SETS_PER_PASS]
+            counts = coded.mapInPandas(
+                _extension_counter(np.asarray(prev, dtype=np.int64), len(vocab)), "set_id int, item_idx int, freq long"
+            )
+            frequent = (
+                counts.groupBy("set_id", "item_idx")
+                .agg(F.sum("freq").alias("freq"))
+                .where(F.col("freq") >= min_count)
+                .orderBy("set_id", "item_idx")
+                .collect()
+            )
+            longer += [([*prev[r["set_id"]], r["item_idx"]], r["freq"]) for r in frequent]
+        level = [s for s, _ in longer]
+        found += longer
     coded.unpersist()
     rows = [([vocab[i] for i in s], int(f), f / n) for s, f in found]
     schema = T.StructType(

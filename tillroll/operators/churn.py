@@ -15,6 +15,7 @@ import math
 from pyspark.ml import Model
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
+    GBTClassificationModel,
     GBTClassifier,
     LogisticRegression,
     RandomForestClassifier,
@@ -27,7 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tillroll.operators.marts import customer_rfm
-from tillroll.session import reliable_checkpoint
+from tillroll.session import reliable_checkpoint, unique_suffix
+from tillroll.sources.warehouse import Warehouse
 
 FEATURES = ["recency", "frequency", "monetary"]
 MODEL_NAMES = ["logistic", "forest", "adaboost", "boosted"]
@@ -89,8 +91,11 @@ def _vectors(df: DataFrame, cols: list[str] = FEATURES) -> DataFrame:
 class ChurnModel:
     """A fitted churn classifier: how to turn customer rows into a churn probability."""
 
-    def __init__(self, name: str, scorer, importances: list[float], scaling: dict | None = None):
+    def __init__(
+        self, name: str, scorer, importances: list[float], scaling: dict | None = None, fitted: Model | None = None
+    ):
         self.name = name
+        self.fitted = fitted
         self._scorer = scorer
         self.importances = importances
         self.scaling = scaling
@@ -142,7 +147,33 @@ def fit_forest(train: DataFrame, trees: int = 100) -> ChurnModel:
 
 def fit_boosted(train: DataFrame, trees: int = 100, step: float = 0.1) -> ChurnModel:
     model = GBTClassifier(maxIter=trees, stepSize=step, seed=SEED).fit(_vectors(train))
-    return ChurnModel("boosted", _spark_model_scorer(model), _normalised(list(model.featureImportances.toArray())))
+    return _boosted(model)
+
+
+def _boosted(model: GBTClassificationModel) -> ChurnModel:
+    importances = _normalised(list(model.featureImportances.toArray()))
+    return ChurnModel("boosted", _spark_model_scorer(model), importances, fitted=model)
+
+
+STORED_MODEL_TABLE = "churn_model"
+
+
+def publish_model(wh: Warehouse, model: ChurnModel, cutoff: dt.date, auc: float) -> None:
+    """Store a fitted boosted-tree model with its cutoff and test score.
+
+    Each model gets a folder of its own; the small table that names the current
+    one is replaced last, so readers find either the old model or the new.
+    """
+    path = wh.path(f"churn_models/{unique_suffix()}")
+    model.fitted.write().save(path)
+    row = [(path, cutoff, float(auc))]
+    wh.overwrite(wh.spark.createDataFrame(row, "path string, cutoff date, auc double"), STORED_MODEL_TABLE)
+
+
+def published_model(wh: Warehouse) -> tuple[ChurnModel, dt.date, float]:
+    """The stored model, its cutoff and its test score."""
+    row = wh.read(STORED_MODEL_TABLE).first()
+    return _boosted(GBTClassificationModel.load(row["path"])), row["cutoff"], row["auc"]
 
 
 def fit_adaboost(train: DataFrame, rounds: int = 50, checkpoint_every: int = 10) -> ChurnModel:

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-import os
 import threading
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.cleaning import clean_transactions
 from tillroll.operators.warehouse import FACT_COLUMNS, STORED_FACT_SCHEMA, fact_rows
+from tillroll.session import hadoop_path
 from tillroll.sources.tables import InputTables
 from tillroll.sources.warehouse import Warehouse
 
@@ -65,19 +66,30 @@ _MEMO_LOCK = threading.Lock()
 
 
 def input_fingerprint(ctx: JobContext) -> tuple:
-    """Identity of the input tables: file names, and sizes and modification times where readable."""
+    """Size and modification time of each input table, wherever its file system is."""
     marks = []
     for name in ("invoice_lines", "line_exports", "product_master"):
-        path = f"{ctx.data_dir}/{name}.parquet"
-        local = path[len("file:"):] if path.startswith("file:") else path
-        if "://" not in local and os.path.exists(local):
-            st = os.stat(local)
-            marks.append((name, st.st_size, st.st_mtime_ns))
-        else:
-            marks.append((name, tuple(sorted(ctx.spark.read.parquet(path).inputFiles()))))
+        system, path = hadoop_path(ctx.spark, f"{ctx.data_dir}/{name}.parquet")
+        marks.append((name, system.getContentSummary(path).getLength(), system.getFileStatus(path).getModificationTime()))
     return tuple(marks)
 
 
+def mark_stored(ctx: JobContext, table: str) -> None:
+    """Record the inputs that a stored table was just built from."""
+    ctx.wh.overwrite(ctx.spark.createDataFrame([(repr(input_fingerprint(ctx)),)], "inputs string"), f"{table}_inputs")
+
+
+def served_table(ctx: JobContext, table: str, build: Callable[[JobContext], object]) -> DataFrame:
+    """A stored table as it is; built first only if it is missing or was built from other inputs.
+
+    ``build`` stores the table and marks it with :func:`mark_stored`.
+    """
+    marked = f"{table}_inputs"
+    if not (ctx.wh.exists(marked) and ctx.wh.read(marked).first()["inputs"] == repr(input_fingerprint(ctx))):
+        build(ctx)
+    return ctx.wh.read(table)
+
+
 def session_memo(ctx: JobContext, key: str, build):
     """Reuse an expensive fitted object (a model, a backtest) within one application.
 

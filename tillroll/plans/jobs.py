@@ -15,10 +15,22 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import baskets, churn, cleaning, marts, segmentation, silhouette, warehouse
+from tillroll.operators import (
+    baskets,
+    cancellations,
+    churn,
+    cleaning,
+    market_report,
+    marts,
+    recommendations,
+    retention,
+    segmentation,
+    silhouette,
+    warehouse,
+)
 from tillroll.operators import series as series_ops
 from tillroll.operators.forecasting import additive, autoregressive, backtest, baselines, boosted, demand, recurrent
-from tillroll.plans.context import JobContext, session_memo
+from tillroll.plans.context import JobContext, mark_stored, served_table, session_memo
 from tillroll.sources.exports import stage_exports, write_json_records
 
 # Default reference date of recency in the jobs; callers pass their own.
@@ -57,6 +69,12 @@ def late_lines_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.late_lines_report(ctx.raw, ctx.exports)
 
 
+def match_cancellations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancelled lines with the sale that each reverses."""
+    ctx = JobContext(spark, data_dir)
+    return cancellations.match_cancellations(ctx.raw, ctx.clean)
+
+
 def ingest_exports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage raw lines of every export not yet staged, with file name and export time."""
     ctx = JobContext(spark, data_dir)
@@ -123,6 +141,16 @@ def row_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.row_audit(ctx.raw, ctx.clean, ctx.fact)
 
 
+def monthly_market_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the star schema, register its tables by name and report monthly sales per country from them in SQL."""
+    ctx = JobContext(spark, data_dir)
+    fact = warehouse.load_fact_sales(ctx.wh, ctx.clean)
+    ctx.wh.overwrite(warehouse.build_dim_customer(fact), "dim_customer")
+    ctx.wh.overwrite(warehouse.build_dim_product(fact), "dim_product")
+    ctx.wh.overwrite(warehouse.build_dim_date(fact), "dim_date")
+    return market_report.monthly_market_report(ctx.wh)
+
+
 def build_customer_rfm_job(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Overwrite the customer recency, frequency and monetary mart."""
     ctx = JobContext(spark, data_dir)
@@ -257,7 +285,9 @@ def frequent_itemsets_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _store_rules(ctx: JobContext) -> DataFrame:
     rules = baskets.association_rules(baskets.invoice_baskets(ctx.fact, BASKET_ITEM), MIN_SUPPORT, MIN_CONFIDENCE)
-    return ctx.wh.overwrite(rules, "mart_association_rules")
+    stored = ctx.wh.overwrite(rules, "mart_association_rules")
+    mark_stored(ctx, "mart_association_rules")
+    return stored
 
 
 def mine_association_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -276,7 +306,7 @@ def category_association_rules_job(spark: SparkSession, data_dir: str) -> DataFr
 def rules_for_item_job(spark: SparkSession, data_dir: str, item: str | None = None, limit: int = 20) -> DataFrame:
     """Stored rules whose antecedent holds ``item`` (default: the item on the most invoices), highest lift first."""
     ctx = JobContext(spark, data_dir)
-    rules = _store_rules(ctx)
+    rules = served_table(ctx, "mart_association_rules", _store_rules)
     if item is None:
         item = baskets.most_supported_item(baskets.invoice_baskets(ctx.fact, BASKET_ITEM))
     return baskets.rules_for_item(rules, item, limit)
@@ -285,8 +315,14 @@ def rules_for_item_job(spark: SparkSession, data_dir: str, item: str | None = No
 def serve_recommendations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 stored rules with the highest lift, as served to clients."""
     ctx = JobContext(spark, data_dir)
-    _store_rules(ctx)
-    return baskets.top_rules(ctx.wh.read("mart_association_rules"), 20)
+    return baskets.top_rules(served_table(ctx, "mart_association_rules", _store_rules), 20)
+
+
+def recommend_to_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to ten products per customer that rules between stock codes link to what they have bought."""
+    ctx = JobContext(spark, data_dir)
+    rules = baskets.association_rules(baskets.invoice_baskets(ctx.fact, "stock_code"), MIN_SUPPORT, MIN_CONFIDENCE)
+    return recommendations.recommend_to_customers(ctx.fact, ctx.wh.overwrite(rules, "stock_code_rules"))
 
 
 # Customer segmentation.
@@ -398,15 +434,34 @@ def serve_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place customers into the stored segments with the stored scaling and centroids."""
     ctx = JobContext(spark, data_dir)
+    return _placed(ctx, _rfm(ctx))
+
+
+def _placed(ctx: JobContext, rfm: DataFrame) -> DataFrame:
+    """Segment and label of each row of ``rfm`` (``customer_id`` and the three features) by the stored model."""
     _segments_table(ctx)
     model = ctx.wh.read("segment_model").orderBy("segment").collect()
     stats = {c: (model[0][f"{c}_mean"], model[0][f"{c}_sd"]) for c in segmentation.FEATURES}
-    scaled = segmentation.apply_scaling(segmentation.log_features(_rfm(ctx)), stats)
+    scaled = segmentation.apply_scaling(segmentation.log_features(rfm), stats)
     placed = segmentation.nearest_segment(scaled, [list(r["centroid"]) for r in model])
-    labels = spark.createDataFrame([(r["segment"], r["segment_label"]) for r in model], "segment int, segment_label string")
+    labels = ctx.spark.createDataFrame([(r["segment"], r["segment_label"]) for r in model], "segment int, segment_label string")
     return placed.join(F.broadcast(labels), "segment", "left").select("customer_id", "segment", "segment_label")
 
 
+def cohort_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active customers and revenue of each first-purchase month in every later month."""
+    return retention.cohort_retention(JobContext(spark, data_dir).fact)
+
+
+def segment_migration_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers moving between value segments from quarter to quarter, placed by the stored model."""
+    ctx = JobContext(spark, data_dir)
+    rfm = retention.quarterly_rfm(ctx.fact, marts.last_fact_date(ctx.fact))
+    # The placement carries one id per row: here, a customer in a quarter.
+    placed = _placed(ctx, rfm.withColumn("customer_id", F.struct("customer_id", "quarter_end")))
+    return retention.segment_moves(placed.select("customer_id.*", "segment_label"))
+
+
 def kmeans_sweep(scaled: DataFrame, ks=SWEEP_KS, starts: int = KMEANS_STARTS) -> DataFrame:
     """Inertia and exact silhouette of the best of ``starts`` k-means fits for each k.
 
@@ -533,13 +588,30 @@ def churn_model_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn.compare_models(_churn_metrics(JobContext(spark, data_dir)))
 
 
+def _publish_churn_model(ctx: JobContext) -> None:
+    train, test = _churn_sets(ctx)
+    model = _churn_model(ctx, "boosted", train)
+    churn.publish_model(ctx.wh, model, CHURN_CUTOFF, churn.area_under_roc(churn.test_predictions(model, test)))
+    mark_stored(ctx, churn.STORED_MODEL_TABLE)
+
+
+def publish_churn_model_job(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Fit and store the boosted-tree churn model with its test score, then score all customers from the stored copy."""
+    ctx = JobContext(spark, data_dir)
+    _publish_churn_model(ctx)
+    model, cutoff, auc = churn.published_model(ctx.wh)
+    scored = model.probability(churn.model_features(marts.customer_rfm(ctx.fact, as_of)))
+    return scored.select(
+        "customer_id", F.col("probability").cast("double"), F.lit(cutoff).alias("cutoff"), F.lit(auc).alias("auc")
+    )
+
+
 def predict_churn_job(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Churn probability and flag for every customer of the RFM mart, from the boosted-tree model."""
+    """Churn probability and flag for every customer of the RFM mart, from the stored boosted-tree model."""
     ctx = JobContext(spark, data_dir)
-    train, _ = _churn_sets(ctx)
-    model = _churn_model(ctx, "boosted", train)
-    current = churn.model_features(marts.customer_rfm(ctx.fact, as_of))
-    scored = model.probability(current)
+    served_table(ctx, churn.STORED_MODEL_TABLE, _publish_churn_model)
+    model, _, _ = churn.published_model(ctx.wh)
+    scored = model.probability(churn.model_features(marts.customer_rfm(ctx.fact, as_of)))
     return scored.select(
         "customer_id", F.col("probability").cast("double"), (F.col("probability") >= 0.5).alias("churn_flag")
     )
@@ -598,6 +670,7 @@ def _store_additive(ctx: JobContext, horizon: int = FORECAST_HORIZON) -> DataFra
     fitted = additive.additive_forecast(_daily_series(ctx), [], horizon)
     stored = ctx.wh.overwrite(fitted, "forecast_with_bounds")
     ctx.wh.overwrite(stored.select("ds", "yhat"), "mart_forecast")
+    mark_stored(ctx, "forecast_with_bounds")
     for row in stored.orderBy(F.col("ds").desc()).limit(5).orderBy("ds").collect():
         print(f"{row['ds']:%Y-%m-%d} yhat={row['yhat']:.2f} [{row['yhat_lower']:.2f}, {row['yhat_upper']:.2f}]")
     return stored
@@ -612,20 +685,20 @@ def additive_revenue_forecast_job(spark: SparkSession, data_dir: str) -> DataFra
 
 def forecast_intervals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fitted and future values of the additive model with 80% bounds."""
-    stored = _store_additive(JobContext(spark, data_dir))
+    stored = served_table(JobContext(spark, data_dir), "forecast_with_bounds", _store_additive)
     return stored.select("ds", "yhat", "yhat_lower", "yhat_upper")
 
 
 def forecast_tail_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five latest forecast rows with bounds, oldest first."""
-    stored = _store_additive(JobContext(spark, data_dir))
+    stored = served_table(JobContext(spark, data_dir), "forecast_with_bounds", _store_additive)
     return stored.orderBy(F.col("ds").desc()).limit(5).orderBy("ds").select("ds", "yhat", "yhat_lower", "yhat_upper")
 
 
 def serve_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30 latest dates of the stored forecast, newest first."""
     ctx = JobContext(spark, data_dir)
-    _store_additive(ctx)
+    served_table(ctx, "forecast_with_bounds", _store_additive)
     return ctx.wh.read("mart_forecast").orderBy(F.col("ds").desc()).limit(30)
 
 

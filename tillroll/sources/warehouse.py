@@ -70,10 +70,13 @@ class Warehouse:
             .parquet(self.path(name))
         )
 
-    def register_views(self, names: list[str]) -> None:
-        """Register stored tables as temporary views under their own names, for SQL over the warehouse."""
+    def register_views(self, names: list[str], columns: dict[str, list[str]] | None = None) -> None:
+        """Register stored tables as temporary views under their own names, for SQL over the warehouse.
+
+        ``columns`` names the columns to show of a table; others show all.
+        """
         for name in names:
-            self.read(name).createOrReplaceTempView(name)
+            self.read(name).select(*(columns or {}).get(name, ["*"])).createOrReplaceTempView(name)
 
     def materialize(self, query: str | DataFrame, name: str) -> DataFrame:
         """Rebuild a table from a SQL statement (over registered views) or a DataFrame; returns the stored rows."""
