@@ -65,16 +65,21 @@ def likeness(one: Column, other: Column) -> Column:
 
     The cosine of the two sums, each counter taken as its surplus of ones over zeros; values below 0 count as 0.
     """
-    def counters(value: Column) -> Column:
-        surplus = lambda number, c: (
-            2 * F.call_function("shiftrightunsigned", number, F.lit(COUNTER_BITS * c)).bitwiseAND(F.lit((1 << COUNTER_BITS) - 1))
-            - value[0]
-        ).cast("double")
-        return F.flatten(F.transform(F.slice(value, 2, HASHES * COUNTER_BITS), lambda number: F.array(*(surplus(number, c) for c in range(COUNTERS)))))
+    def surpluses(value: Column) -> Column:
+        counter = lambda number, c: F.call_function("shiftrightunsigned", number, F.lit(COUNTER_BITS * c)).bitwiseAND(F.lit((1 << COUNTER_BITS) - 1))
+        sums = F.slice(value, 2, HASHES * COUNTER_BITS)
+        return F.flatten(F.transform(sums, lambda number: F.array(*((2 * counter(number, c) - value[0]).cast("double") for c in range(COUNTERS)))))
 
     def product(a: Column, b: Column) -> Column:
-        return F.aggregate(F.zip_with(counters(a), counters(b), lambda x, y: x * y), F.lit(0.0), lambda so_far, x: so_far + x)
-
-    lengths = F.sqrt(product(one, one)) * F.sqrt(product(other, other))
-    cosine = F.when(lengths > 0, product(one, other) / lengths).otherwise(0.0)
-    return F.when(one == other, 1.0).otherwise(F.greatest(F.lit(0.0), F.least(F.lit(1.0), cosine)))
+        return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda so_far, x: so_far + x)
+
+    def cosine(products: Column) -> Column:
+        lengths = F.sqrt(products["one"]) * F.sqrt(products["other"])
+        return F.when(lengths > 0, F.greatest(F.lit(0.0), F.least(F.lit(1.0), products["both"] / lengths))).otherwise(0.0)
+
+    # An array of one element binds what several terms use, so that it is computed once.
+    pair = F.array(F.struct(surpluses(one).alias("a"), surpluses(other).alias("b")))
+    products = F.transform(pair, lambda p: F.struct(
+        product(p["a"], p["a"]).alias("one"), product(p["b"], p["b"]).alias("other"), product(p["a"], p["b"]).alias("both"),
+    ))
+    return F.when(one == other, 1.0).otherwise(F.transform(products, cosine)[0])
