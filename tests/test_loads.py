@@ -1,6 +1,8 @@
 """Incremental loads, merges, staging and JSON output are repeatable and lose nothing."""
 
 import json
+from datetime import datetime
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -39,6 +41,56 @@ def test_merge_one_by_one_equals_at_once_and_is_idempotent(spark, data_root, scr
     assert _sorted(at_once) == _sorted(twice)
 
 
+def _files(folder):
+    return {str(f): f.stat().st_mtime_ns for f in Path(folder).rglob("*.parquet")}
+
+
+def test_merge_rewrites_only_months_of_its_invoices(spark, scratch_dir):
+    columns = "export_id long, invoice_no string, invoice_date timestamp_ntz, quantity double"
+    line = lambda export, invoice, month: (export, invoice, datetime(2024, month, 5, 10), 1.0)
+    exports = spark.createDataFrame([(n, datetime(2024, 6, n)) for n in (1, 2, 3)], "export_id long, exported_at timestamp_ntz")
+
+    def merge(*lines):
+        clean = spark.createDataFrame(lines, columns).select(
+            "*", *(F.lit("x").alias(c) for c in ("stock_code", "description", "country")),
+            F.lit(1.0).alias("unit_price"), F.lit(1).alias("customer_id"), F.lit(1.0).alias("total_amount"),
+        )
+        merged = warehouse.merge_resent_invoices(Warehouse(spark, scratch_dir), clean, exports, "m")
+        return sorted((r.invoice_no, r.invoice_date.month) for r in merged.collect())
+
+    first = [line(1, "A", 1), line(1, "B", 2), line(1, "nan", 3), line(1, "C", 4)]
+    assert merge(*first) == [("A", 1), ("B", 2), ("C", 4), ("nan", 3)]
+    before = _files(scratch_dir)
+    # B moves from February, which is left empty, to April; January and March stay as they are.
+    assert merge(line(2, "B", 4), line(2, "nan", 4)) == [("A", 1), ("B", 4), ("C", 4), ("nan", 3), ("nan", 4)]
+    after = _files(scratch_dir)
+    same = {Path(f).parent.name for f in before if after.get(f) == before[f]}
+    assert same == {"month=2024-01", "month=2024-03"}
+    # An older export that arrives late changes nothing that a later one has replaced.
+    assert merge(*first) == [("A", 1), ("B", 4), ("C", 4), ("nan", 3), ("nan", 4)]
+
+
+def test_folders_grow_with_loads_not_exports(spark, data_root, scratch_dir):
+    inputs = InputTables(spark, f"{data_root}/sf0.001")
+    raw, exports = inputs.invoice_lines(), inputs.line_exports()
+    wh = Warehouse(spark, scratch_dir)
+    for most in (1, None, None):
+        warehouse.incremental_fact_load(wh, raw, exports, "fact", max_exports=most)
+        stage_exports(wh, raw, exports, "raw", max_exports=most)
+    for table in ("fact", "raw"):
+        assert {f.name for f in Path(scratch_dir, table).iterdir() if f.is_dir()} == {"load_id=0", "load_id=1"}
+
+
+def test_load_stopped_before_its_log_is_replaced(spark, data_root, scratch_dir):
+    inputs = InputTables(spark, f"{data_root}/sf0.001")
+    raw, exports = inputs.invoice_lines(), inputs.line_exports()
+    wh = Warehouse(spark, scratch_dir)
+    unlogged = warehouse.fact_rows(cleaning.clean_transactions(raw), keep_export_id=True)
+    unlogged.write.parquet(f"{wh.path('fact')}/load_id=0")
+    loaded = warehouse.incremental_fact_load(wh, raw, exports, "fact")
+    assert loaded.count() == unlogged.join(exports, "export_id", "left_semi").count()
+
+
 def test_staging_skips_staged_exports(spark, data_root, scratch_dir):
     inputs = InputTables(spark, f"{data_root}/sf0.001")
     raw, exports = inputs.invoice_lines(), inputs.line_exports()

@@ -1,9 +1,8 @@
 """The star schema: fact table, dimensions and their audits.
 
-The fact table is stored partitioned by ``export_id``.  A full load replaces the
-table; an incremental load replaces only the partitions of exports it loads and
-records them in a load log, so a repeated or resumed run rewrites the same files
-and never doubles an export.
+The fact table has one folder for each load.  A full load replaces the table; an
+incremental load adds a folder with the exports it brings and records them in a
+load log, so a repeated or resumed run never doubles an export.
 """
 
 from __future__ import annotations
@@ -43,7 +42,17 @@ FACT_SCHEMA = T.StructType(
         T.StructField("total_amount", T.DoubleType()),
     ]
 )
-STORED_FACT_SCHEMA = T.StructType([*FACT_SCHEMA.fields, T.StructField("export_id", T.LongType())])
+STORED_FACT_SCHEMA = T.StructType(
+    [*FACT_SCHEMA.fields, T.StructField("export_id", T.LongType()), T.StructField("load_id", T.LongType())]
+)
+MERGED_FACT_SCHEMA = T.StructType(
+    [
+        *FACT_SCHEMA.fields,
+        T.StructField("export_id", T.LongType()),
+        T.StructField("exported_at", T.TimestampNTZType()),
+        T.StructField("month", T.StringType()),
+    ]
+)
 
 DIM_CUSTOMER_SCHEMA = T.StructType(
     [T.StructField("customer_id", T.LongType()), T.StructField("country", T.StringType())]
@@ -62,7 +71,11 @@ DIM_DATE_SCHEMA = T.StructType(
     ]
 )
 LOAD_LOG_SCHEMA = T.StructType(
-    [T.StructField("export_id", T.LongType()), T.StructField("exported_at", T.TimestampNTZType())]
+    [
+        T.StructField("export_id", T.LongType()),
+        T.StructField("exported_at", T.TimestampNTZType()),
+        T.StructField("load_id", T.LongType()),
+    ]
 )
 
 # Descriptions that count as missing when choosing a product's description.
@@ -92,7 +105,7 @@ def fact_rows(clean: DataFrame, keep_export_id: bool = False) -> DataFrame:
 
 def create_warehouse(wh: Warehouse, fact_table: str = "fact_sales") -> None:
     """Create the fact table and the three dimensions if they do not exist."""
-    wh.create_if_missing(fact_table, STORED_FACT_SCHEMA, partition_by=["export_id"])
+    wh.create_if_missing(fact_table, STORED_FACT_SCHEMA, partition_by=["load_id"])
     wh.create_if_missing("dim_customer", DIM_CUSTOMER_SCHEMA)
     wh.create_if_missing("dim_product", DIM_PRODUCT_SCHEMA)
     wh.create_if_missing("dim_date", DIM_DATE_SCHEMA)
@@ -105,8 +118,9 @@ def load_fact_sales(wh: Warehouse, clean: DataFrame, table: str = "fact_sales")
     load continues from this state.
     """
     create_warehouse(wh, table)
-    stored = wh.overwrite(fact_rows(clean, keep_export_id=True), table, partition_by=["export_id"])
-    loaded = stored.select("export_id").distinct().withColumn("exported_at", F.lit(None).cast("timestamp_ntz"))
+    rows = fact_rows(clean, keep_export_id=True).withColumn("load_id", F.lit(0).cast("bigint"))
+    stored = wh.overwrite(rows, table, partition_by=["load_id"])
+    loaded = stored.select("export_id", F.lit(None).cast("timestamp_ntz").alias("exported_at"), "load_id").distinct()
     wh.overwrite(loaded, f"{table}_load_log")
     out = stored.select(*FACT_COLUMNS)
     print(f"loaded rows into {table}: {out.count()}")
@@ -128,74 +142,70 @@ def incremental_fact_load(
 ) -> DataFrame:
     """Clean and load only exports not loaded before, then record them as loaded.
 
-    The exports of one run are written in a single job with dynamic partition
-    overwrite: each export's partition is replaced whole, so a run stopped before
-    the log is written leaves nothing a rerun would double.  ``max_exports`` bounds
-    how many exports one run takes, oldest first; the rest wait for the next run.
+    The exports of one run are written in a single job to a folder of their own,
+    which a rerun replaces whole if the run stopped before the log was written.
+    ``max_exports`` bounds how many exports one run takes, oldest first; the rest
+    wait for the next run.
     """
     create_warehouse(wh, table)
     pending = pending_exports(wh, exports, table).select("export_id", "exported_at")
     if max_exports is not None:
         pending = pending.limit(max_exports)
-    batch = [(r["export_id"], r["exported_at"]) for r in pending.collect()]
-    if batch:
-        todo = wh.spark.createDataFrame(batch, LOAD_LOG_SCHEMA)
+    todo = reliable_checkpoint(pending)
+    if not todo.isEmpty():
         lines = raw.join(todo.select("export_id"), "export_id", "left_semi")
-        wh.overwrite_partitions(fact_rows(clean_transactions(lines), keep_export_id=True), table, ["export_id"])
-        wh.append(todo, f"{table}_load_log")
+        wh.write_load(fact_rows(clean_transactions(lines), keep_export_id=True), table, f"{table}_load_log", todo)
     return wh.read(table, STORED_FACT_SCHEMA).select(*FACT_COLUMNS)
 
 
-def merge_resent_invoices(
-    wh: Warehouse,
-    clean: DataFrame,
-    exports: DataFrame,
-    table: str = "fact_sales_merged",
-    buckets: int = 64,
-) -> DataFrame:
+def merge_resent_invoices(wh: Warehouse, clean: DataFrame, exports: DataFrame, table: str = "fact_sales_merged") -> DataFrame:
     """Upsert clean lines into the fact by invoice number.
 
     For every invoice number except ``nan`` only the lines of the export with the
-    latest ``exported_at`` survive; lines of ``nan`` invoices are all kept.  The
-    table is partitioned by a hash bucket of the invoice number, and a merge
-    rewrites only the buckets its incoming invoices fall into.  Rows already
-    stored from an incoming export are replaced, so merging an export twice
-    changes nothing, and merging exports one by one equals merging them at once.
+    latest ``exported_at`` survive; lines of ``nan`` invoices are all kept.  Rows already
+    stored from an incoming export are replaced, so merging an export twice changes
+    nothing, and merging exports one by one equals merging them at once.
+
+    The table is partitioned by invoice month.  A merge rewrites the months of its
+    incoming lines and those that hold earlier copies of them, found by key; the
+    files of other months stay.
     """
-    incoming = (
+    month = F.coalesce(F.date_format("invoice_date", "yyyy-MM"), F.lit("undated"))
+    columns = MERGED_FACT_SCHEMA.fieldNames()
+    combined = (
         fact_rows(clean, keep_export_id=True)
         .join(exports.select("export_id", "exported_at"), "export_id")
-        .withColumn("invoice_bucket", F.pmod(F.xxhash64("invoice_no"), F.lit(buckets)).cast("int"))
-    )
-    schema = T.StructType(
-        [
-            *STORED_FACT_SCHEMA.fields,
-            T.StructField("exported_at", T.TimestampNTZType()),
-            T.StructField("invoice_bucket", T.IntegerType()),
-        ]
+        .withColumn("month", month).select(*columns)
     )
     had_table = wh.exists(table)
-    existing = wh.read_or_empty(table, schema)
-    touched_buckets = incoming.select("invoice_bucket").distinct()
-    touched_exports = incoming.select("export_id").distinct()
-    kept = existing.join(touched_buckets, "invoice_bucket", "left_semi").join(
-        touched_exports, "export_id", "left_anti"
-    )
-    combined = kept.unionByName(incoming.select(*schema.fieldNames()))
+    if had_table:
+        incoming = combined = reliable_checkpoint(combined)
+        stored = wh.read(table, MERGED_FACT_SCHEMA).where("invoice_no is not null")
+        invoices = incoming.where("invoice_no <> 'nan'").select("invoice_no").distinct()
+        merged_again = incoming.select("export_id").distinct()
+        touched = reliable_checkpoint(
+            incoming.select("month")
+            .union(stored.join(invoices, "invoice_no", "left_semi").select("month"))
+            .union(stored.join(merged_again, "export_id", "left_semi").select("month"))
+            .distinct()
+        )
+        kept = stored.join(F.broadcast(touched), "month", "left_semi").join(merged_again, "export_id", "left_anti")
+        combined = incoming.unionByName(kept)
     # Lines without an invoice number are all kept and skip the per-invoice
     # step.  For the rest, the latest export per invoice is a partially
     # aggregated max, so an invoice with very many lines is reduced map-side
     # before the shuffle; joining it back is split by adaptive skew handling.
     unnumbered = combined.where(F.col("invoice_no") == "nan")
     numbered = combined.where(F.col("invoice_no") != "nan")
-    latest = numbered.groupBy("invoice_bucket", "invoice_no").agg(F.max("exported_at").alias("exported_at"))
-    winners = numbered.join(latest, ["invoice_bucket", "invoice_no", "exported_at"]).unionByName(unnumbered)
-    winners = winners.select(*schema.fieldNames())
+    latest = numbered.groupBy("invoice_no").agg(F.max("exported_at").alias("exported_at"))
+    rows = numbered.join(latest, ["invoice_no", "exported_at"]).unionByName(unnumbered).select(*columns)
     if had_table:
+        # A month whose lines have all moved elsewhere is rewritten too: one row of nulls stands for it.
+        empty = touched.select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in MERGED_FACT_SCHEMA[:-1]), "month")
         # The merge rewrites partitions it also reads: cut the lineage first.
-        winners = reliable_checkpoint(winners)
-    wh.overwrite_partitions(winners, table, ["invoice_bucket"])
-    return wh.read(table, schema).select(*FACT_COLUMNS)
+        rows = reliable_checkpoint(rows.unionByName(empty))
+    wh.overwrite_partitions(rows.hint("rebalance", "month"), table, ["month"])
+    return wh.read(table, MERGED_FACT_SCHEMA).where("invoice_no is not null").select(*FACT_COLUMNS)
 
 
 def build_dim_customer(fact: DataFrame) -> DataFrame:

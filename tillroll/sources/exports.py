@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.session import reliable_checkpoint
 from tillroll.sources.tables import RAW_COLUMNS, RAW_LINES_SCHEMA
 from tillroll.sources.warehouse import Warehouse
 
@@ -16,7 +17,7 @@ STAGED_SCHEMA = T.StructType(
         T.StructField("exported_at", T.TimestampType()),
     ]
 )
-STAGE_LOG_SCHEMA = T.StructType([T.StructField("export_id", T.LongType())])
+STAGE_LOG_SCHEMA = T.StructType([T.StructField("export_id", T.LongType()), T.StructField("load_id", T.LongType())])
 
 
 def stage_exports(
@@ -29,9 +30,8 @@ def stage_exports(
     """Append the raw lines of exports not yet staged, with their file name and export time.
 
     Lines are copied as text, unchanged.  Exports already in the staging log are
-    skipped; the exports of one run are written with dynamic partition overwrite
-    on ``export_id`` before the log is appended, so a run stopped in between is
-    repeated without doubling rows.  Lines whose export is not in the manifest go
+    skipped; the exports of one run are written to a folder of their own before the
+    log is appended, so a run stopped in between is repeated without doubling rows.  Lines whose export is not in the manifest go
     to ``<table>_unknown_export``.  Returns the staged rows.
     """
     log_name = f"{table}_stage_log"
@@ -39,14 +39,12 @@ def stage_exports(
     todo = exports.join(log, "export_id", "left_anti").orderBy("exported_at", "export_id")
     if max_exports is not None:
         todo = todo.limit(max_exports)
-    batch = [r["export_id"] for r in todo.select("export_id").collect()]
-    if batch:
-        chosen = exports.where(F.col("export_id").isin(batch)).select(
-            "export_id", "file_name", F.col("exported_at").cast("timestamp").alias("exported_at")
-        )
-        staged = raw.join(chosen, "export_id").select(*STAGED_SCHEMA.fieldNames())
-        wh.overwrite_partitions(staged, table, ["export_id"])
-        wh.append(wh.spark.createDataFrame([(b,) for b in batch], STAGE_LOG_SCHEMA), log_name)
+    todo = reliable_checkpoint(
+        todo.select("export_id", "file_name", F.col("exported_at").cast("timestamp").alias("exported_at"))
+    )
+    if not todo.isEmpty():
+        staged = raw.join(todo, "export_id").select(*STAGED_SCHEMA.fieldNames())
+        wh.write_load(staged, table, log_name, todo.select("export_id"))
     unknown = raw.join(exports.select("export_id"), "export_id", "left_anti").select(*RAW_COLUMNS)
     wh.overwrite(unknown, f"{table}_unknown_export")
     if not wh.exists(table):

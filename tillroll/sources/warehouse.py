@@ -2,13 +2,15 @@
 
 A :class:`Warehouse` is a root folder; each table is a sub-folder.  Tables are
 replaced with ``mode("overwrite")`` (a rebuild of a mart), appended to, or, when
-partitioned, have single partitions replaced with dynamic partition overwrite so
-that a repeated load of the same export rewrites exactly its own files.
+partitioned, have single partitions replaced with dynamic partition overwrite.
+Tables that grow by loads keep one folder for each load, however many exports it
+brings; a repeated load rewrites exactly its own files.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.session import data_tag, hadoop_path, warehouse_root
@@ -70,6 +72,16 @@ class Warehouse:
             .parquet(self.path(name))
         )
 
+    def write_load(self, df: DataFrame, name: str, log_name: str, done: DataFrame) -> None:
+        """Add ``df`` to the table ``name`` as its next load, then log the rows of ``done`` with the load's number.
+
+        A run stopped before the log is written leaves a folder that the next run replaces whole.
+        """
+        last = self.read(log_name).agg(F.max("load_id")).first()[0] if self.exists(log_name) else None
+        load_id = 0 if last is None else last + 1
+        df.write.mode("overwrite").parquet(f"{self.path(name)}/load_id={load_id}")
+        self.append(done.withColumn("load_id", F.lit(load_id).cast("bigint")), log_name)
+
     def register_views(self, names: list[str], columns: dict[str, list[str]] | None = None) -> None:
         """Register stored tables as temporary views under their own names, for SQL over the warehouse.
 
