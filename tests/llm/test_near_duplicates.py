@@ -50,9 +50,9 @@ def invented_texts(seed=3):
     return list(enumerate(texts, 5))
 
 
-def found(spark, rows):
+def found(spark, rows, **limits):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    return {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(docs).collect()}
+    return {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(docs, **limits).collect()}
 
 
 def test_equals_all_pairs(spark):
@@ -74,6 +74,22 @@ def test_large_group_stays_connected(spark):
     assert {c for _, c, _ in result.values()} == {0}
 
 
+def test_family_larger_than_a_task_keeps_every_link(spark):
+    # made-up copies of one text, each edited elsewhere: linked with the original but not with each other
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(5))
+    base = [word() for _ in range(200)]
+    rows = [(500, " ".join(base))]
+    for i in range(400):
+        copy = list(base)
+        for place in rng.sample(range(5, 195, 10), 4):
+            copy[place] = word()
+        rows.append((i, " ".join(copy)))
+    expected = brute_force(rows)
+    assert {c for _, c, _ in expected.values()} == {0}
+    assert found(spark, rows, family_shingles=4000) == expected
+
+
 def test_odd_rows(spark):
     assert found(spark, []) == {}
     text = "the same few words in a row of a dozen or so words"

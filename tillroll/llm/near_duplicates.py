@@ -9,16 +9,19 @@
    orders give families.  A family is a superset of linked documents.
 4. Each family's whole texts meet once, and their full sets decide which documents are linked.  Only
    ties to a component's first document leave a task, never all pairs.
+5. A family too large for one task is first compared in parts.  Documents that these leave in different
+   components then meet in pairs of blocks, so that every two of them are compared or already connected.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
@@ -37,7 +40,7 @@ FIRST_DEPTH = 2
 CANDIDATE_VALUES = 38
 #: Documents compared at once in a region; where more share a prefix, a longer one is used.
 REGION_ROWS = 2000
-#: Shingles compared at once in a family: bounds a task's memory; larger families are cut along their orders.
+#: Shingles compared at once in a family: bounds a task's memory; larger families are compared in blocks.
 FAMILY_SHINGLES = 2_000_000
 
 _RANDOM = np.random.default_rng(7)
@@ -198,33 +201,40 @@ def candidate_ties(sketches: DataFrame, parts: int) -> DataFrame:
     )
 
 
-def _confirmed_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _links(sets: list[np.ndarray]) -> Callable[[int, np.ndarray], np.ndarray]:
+    """A function that marks which of ``rest`` are linked with row ``at``; each ``rest`` must lie within the one before."""
+    _, shingles = np.unique(np.concatenate(sets), return_inverse=True)
+    sizes = np.array([len(s) for s in sets])
+    starts = np.cumsum(sizes) - sizes
+    own = np.zeros(len(shingles) and shingles.max() + 1, bool)
+    kept = {"rest": np.arange(len(sets)), "shingles": shingles, "starts": starts}
+
+    def linked(at: int, rest: np.ndarray) -> np.ndarray:
+        if 2 * len(rest) < len(kept["rest"]):
+            kept["rest"] = rest
+            kept["shingles"] = np.concatenate([shingles[starts[r] : starts[r] + sizes[r]] for r in rest])
+            kept["starts"] = np.cumsum(sizes[rest]) - sizes[rest]
+        mine = shingles[starts[at] : starts[at] + sizes[at]]
+        own[mine] = True
+        shared = np.add.reduceat(own[kept["shingles"]], kept["starts"], dtype=np.int64)
+        own[mine] = False
+        shared = shared[np.searchsorted(kept["rest"], rest)]
+        return 100 * shared >= LINK_PERCENT * (sizes[at] + sizes[rest] - shared)
+
+    return linked
+
+
+def _tie_batch(found: list[tuple[int, int]]) -> pa.RecordBatch:
+    a, b = zip(*found) if found else ((), ())
+    return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+
+def _confirmed_batches(batches: Iterator[pa.RecordBatch], family_shingles: int) -> Iterator[pa.RecordBatch]:
     """Ties between documents linked on their full sets, in a partition sorted by order and family."""
 
     def ties(ids: list[int], sets: list[np.ndarray]) -> pa.RecordBatch:
-        found = []
-        if len(ids) > 1:
-            _, shingles = np.unique(np.concatenate(sets), return_inverse=True)
-            sizes = np.array([len(s) for s in sets])
-            starts = np.cumsum(sizes) - sizes
-            own = np.zeros(len(shingles) and shingles.max() + 1, bool)
-            kept = {"rest": np.arange(len(ids)), "shingles": shingles, "starts": starts}
-
-            def linked(at: int, rest: np.ndarray) -> np.ndarray:
-                if 2 * len(rest) < len(kept["rest"]):
-                    kept["rest"] = rest
-                    kept["shingles"] = np.concatenate([shingles[starts[r] : starts[r] + sizes[r]] for r in rest])
-                    kept["starts"] = np.cumsum(sizes[rest]) - sizes[rest]
-                mine = shingles[starts[at] : starts[at] + sizes[at]]
-                own[mine] = True
-                shared = np.add.reduceat(own[kept["shingles"]], kept["starts"], dtype=np.int64)
-                own[mine] = False
-                shared = shared[np.searchsorted(kept["rest"], rest)]
-                return 100 * shared >= LINK_PERCENT * (sizes[at] + sizes[rest] - shared)
-
-            found = [(ids[row], ids[root]) for row, root in tie_components(len(ids), linked)]
-        a, b = zip(*found) if found else ((), ())
-        return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+        pairs = tie_components(len(ids), _links(sets)) if len(ids) > 1 else ()
+        return _tie_batch([(ids[row], ids[root]) for row, root in pairs])
 
     family, ids, sets, held = None, [], [], 0
     for batch in batches:
@@ -232,7 +242,7 @@ def _confirmed_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         for key, doc_id, shingles in zip(keys, batch.column("doc_id").to_pylist(), shingle_sets(batch.column("text"))):
             if not len(shingles):
                 continue
-            if key != family or held + len(shingles) > FAMILY_SHINGLES:
+            if key != family or held + len(shingles) > family_shingles:
                 yield ties(ids, sets)
                 # a family cut for its size goes on from its last document
                 keep = -1 if key == family else len(ids)
@@ -244,18 +254,17 @@ def _confirmed_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     yield ties(ids, sets)
 
 
-def confirmed_ties(docs: DataFrame, members: DataFrame, parts: int) -> DataFrame:
+def confirmed_ties(docs: DataFrame, members: DataFrame, large: DataFrame, parts: int, family_shingles: int) -> DataFrame:
     """Ties (``a``, ``b``) between linked documents; ``members`` has (``doc_id``, ``family``, ``n_shingles``, ``signature``).
 
-    A family that fits one task is compared as a whole.  A larger one is cut into overlapping parts along
-    several orders of its signatures.
+    A family that fits one task is compared as a whole.  One of ``large`` (``family``) is cut into overlapping
+    parts along several orders of its signatures, which connects most of it; ``crossing_ties`` finds the rest.
     """
-    totals = members.groupBy("family").agg((F.sum("n_shingles") > FAMILY_SHINGLES).alias("large"))
     orders = F.when(F.col("large"), F.sequence(F.lit(0), F.lit(ORDERS - 1))).otherwise(F.array(F.lit(0)))
     step = 2 * (VALUES // ORDERS)
     place = F.when(F.col("large"), F.expr(f"substring(signature, `order` * {step} + 1, 16)"))
     placed = (
-        members.join(totals, "family")
+        members.join(large.withColumn("large", F.lit(True)), "family", "left")
         .select("doc_id", "family", "large", "signature", F.explode(orders).alias("order"))
         .select("doc_id", "family", "order", place.alias("place"))
     )
@@ -263,11 +272,83 @@ def confirmed_ties(docs: DataFrame, members: DataFrame, parts: int) -> DataFrame
         docs.select("doc_id", "text").join(placed, "doc_id")
         .repartitionByRange(parts, "order", "family", "place")
         .sortWithinPartitions("order", "family", "place", "doc_id")
-        .mapInArrow(_confirmed_batches, "a long, b long")
+        .mapInArrow(partial(_confirmed_batches, family_shingles=family_shingles), "a long, b long")
+    )
+
+
+def _crossing_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Ties between components with linked documents, in a partition sorted by pair of blocks."""
+
+    def ties(components: list[int], sets: list[np.ndarray]) -> pa.RecordBatch:
+        if len(set(components)) < 2:
+            return _tie_batch([])
+        known, linked = np.array(components), _links(sets)
+
+        def connected(at: int, rest: np.ndarray) -> np.ndarray:
+            found = known[rest] == known[at]
+            if not found.all():
+                found[~found] = linked(at, rest[~found])
+            return found
+
+        pairs = {(components[row], components[root]) for row, root in tie_components(len(known), connected)}
+        return _tie_batch([(a, b) for a, b in pairs if a != b])
+
+    pair, components, sets = None, [], []
+    for batch in batches:
+        keys = zip(*(batch.column(name).to_pylist() for name in ("family", "low", "high")))
+        rows = zip(keys, batch.column("component").to_pylist(), shingle_sets(batch.column("text")))
+        for key, component, shingles in rows:
+            if key != pair:
+                yield ties(components, sets)
+                pair, components, sets = key, [], []
+            if len(shingles):
+                components.append(component)
+                sets.append(shingles)
+    yield ties(components, sets)
+
+
+def crossing_ties(docs: DataFrame, members: DataFrame, components: DataFrame, parts: int, family_shingles: int) -> DataFrame:
+    """Ties (``a``, ``b``) between those ``components`` (``node``, ``component``) of a family that have linked documents.
+
+    The documents of a family are dealt to blocks, two of which fit one task.  A component that fills blocks has
+    its own, which needn't meet each other; smaller ones share blocks.  All other pairs of blocks are compared.
+    """
+    block = max(1, family_shingles * 2 // 5)
+    rows = (
+        members.groupBy("doc_id", "family").agg(F.sum("n_shingles").alias("size"))
+        .join(components.toDF("doc_id", "component"), "doc_id", "left")
+        .withColumn("component", F.coalesce("component", "doc_id"))
+    )
+    sizes = rows.groupBy("family", "component").agg(F.sum("size").alias("size"))
+    owners = sizes.select("family", "component", "size", F.when(F.col("size") > block, F.col("component")).alias("own"))
+    family = Window.partitionBy("family")
+    groups = (
+        owners.groupBy("family", "own").agg(F.ceil(F.sum("size") / block).alias("blocks"))
+        .withColumn("all_blocks", F.sum("blocks").over(family))
+        .withColumn("first", F.sum("blocks").over(family.orderBy("own")) - F.col("blocks"))
+        .withColumnRenamed("own", "owner").withColumnRenamed("family", "of")
+    )
+    others = F.filter(
+        F.sequence(F.lit(0).cast("long"), F.col("all_blocks") - 1),
+        lambda other: F.when(F.col("own").isNull(), other != F.col("block"))
+        .otherwise((other < F.col("first")) | (other >= F.col("first") + F.col("blocks"))),
+    )
+    placed = (
+        rows.join(owners.drop("size"), ["family", "component"])
+        .join(groups, (F.col("family") == F.col("of")) & F.col("own").eqNullSafe(F.col("owner")))
+        .withColumn("block", F.col("first") + F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
+        .select("doc_id", "family", "component", "block", F.explode(others).alias("other"))
+        .select("doc_id", "family", "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    )
+    return (
+        docs.select("doc_id", "text").join(placed, "doc_id")
+        .repartition(parts, "family", "low", "high")
+        .sortWithinPartitions("family", "low", "high", "component", "doc_id")
+        .mapInArrow(_crossing_batches, "a long, b long")
     )
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, family_shingles: int = FAMILY_SHINGLES) -> DataFrame:
     """Component of near-duplicate documents for each row of ``docs`` (``doc_id`` long, ``text`` string).
 
     Words are runs of characters other than ASCII white space, ``A-Z`` lower-cased.  Documents are linked
@@ -277,7 +358,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     Null or blank texts have an empty set and are linked with nothing.  Rows that share an id count as one
     document with several texts.  A row without an id is linked with nothing and kept.  Other columns are
-    ignored.
+    ignored.  ``family_shingles`` bounds what one task compares at once, not the result.
     """
     with_workers(docs)
     parts = max(docs.sparkSession.sparkContext.defaultParallelism, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
@@ -293,8 +374,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .dropDuplicates(["doc_id", "set_hash"]).drop("set_hash")
     )
     families = connected_components(candidate_ties(distinct, parts)).toDF("doc_id", "family")
-    confirmed = confirmed_ties(docs, distinct.join(families, "doc_id"), parts)
-    components = connected_components(copies.union(confirmed)).toDF("doc_id", "component")
+    members = distinct.join(families, "doc_id")
+    large = stored(members.groupBy("family").agg(F.sum("n_shingles").alias("size")).where(F.col("size") > family_shingles).select("family"))
+    components = connected_components(copies.union(confirmed_ties(docs, members, large, parts, family_shingles)))
+    if not large.isEmpty():
+        crossing = crossing_ties(docs, members.join(large, "family"), components, parts, family_shingles)
+        components = connected_components(crossing.union(components))
+    components = components.toDF("doc_id", "component")
     return (
         sketches.select("doc_id", "n_shingles").join(components, "doc_id", "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
