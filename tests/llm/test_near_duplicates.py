@@ -1,7 +1,10 @@
 import random
 
+import numpy as np
+import pyarrow as pa
+
 from tillroll.llm.components import connected_components
-from tillroll.llm.near_duplicates import near_duplicates
+from tillroll.llm.near_duplicates import CANDIDATE_VALUES, _sketch_batches, near_duplicates
 
 
 def shingles(text):
@@ -90,6 +93,19 @@ def test_family_larger_than_a_task_keeps_every_link(spark):
     assert found(spark, rows, family_shingles=4000) == expected
 
 
+def test_only_near_copies_among_very_long_texts_are_candidates():
+    # made-up texts of 300,000 words; the last is an edited copy of the first
+    rng = np.random.default_rng(6)
+    texts = [rng.integers(0, 1 << 40, 300_000).astype(str) for _ in range(12)]
+    texts.append(np.where(rng.random(300_000) < 0.02, "edited", texts[0]))
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(13)), "text": [" ".join(t) for t in texts]})
+    (result,) = _sketch_batches(iter([batch]))
+    values = np.array([np.frombuffer(s, ">u2") for s in result.column("signature").to_pylist()])
+    equal = {(i, j): (values[i] == values[j]).sum() for i in range(13) for j in range(i)}
+    assert equal.pop((12, 0)) >= CANDIDATE_VALUES
+    assert max(equal.values()) < 5
+
+
 def test_odd_rows(spark):
     assert found(spark, []) == {}
     text = "the same few words in a row of a dozen or so words"

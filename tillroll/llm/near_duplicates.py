@@ -70,7 +70,10 @@ def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
 
 
 def _signatures(sets: list[np.ndarray]) -> np.ndarray:
-    """64 MinHash values of 16 bits for each set that isn't empty, as big-endian bytes, which sort like the values."""
+    """64 MinHash values of 16 bits for each set that isn't empty, as big-endian bytes, which sort like the values.
+
+    Minima of large sets are all near 0, so each is mixed before its top bits are taken.
+    """
     full = [s for s in sets if len(s)]
     out = np.zeros((len(full), VALUES), ">u2")
     # a few thousand shingles at a time stay in the processor's cache over all functions
@@ -80,7 +83,7 @@ def _signatures(sets: list[np.ndarray]) -> np.ndarray:
         last = max(first + 1, int(np.searchsorted(sizes, sizes[first] + 16384, "right")) - 1)
         hashes, starts = np.concatenate(full[first:last]), sizes[first:last] - sizes[first]
         for k, factor in enumerate(_FUNCTION):
-            out[first:last, k] = np.minimum.reduceat(hashes * factor, starts) >> np.uint64(48)
+            out[first:last, k] = mix(np.minimum.reduceat(hashes * factor, starts)) >> np.uint64(48)
         first = last
     return out.view(np.uint8)
 
