@@ -31,8 +31,8 @@ def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    return docs.join(near_duplicates(docs).where("not kept").select("doc_id").distinct(), "doc_id", "left_anti")
+    """One document of each group that shares four fifths of its runs of five words."""
+    return docs.join(near_duplicates(docs, shingle_words=5).where("not kept").select("doc_id").distinct(), "doc_id", "left_anti")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 import random
 
 import corpus_pipeline
+from tillroll.llm.near_duplicates import near_duplicates
 from tillroll.llm.tables import read_table
 
 
@@ -31,3 +32,12 @@ def test_repeated_rows_and_rows_without_id(spark):
     assert corpus_pipeline.without_near_copies(spark, kept, "").count() == 6
     for _, stage in corpus_pipeline.STAGES[1:]:
         assert stage(spark, docs.limit(0), "").count() == 0
+
+
+def test_near_copies_share_runs_of_five_words(spark):
+    # made-up texts: 69 of 85 runs of four words in common, but only 66 of 86 runs of five
+    words = [f"word{i}" for i in range(80)]
+    edited = [f"other{i}" if i in (25, 50) else word for i, word in enumerate(words)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited))], "doc_id long, text string")
+    assert near_duplicates(docs).where("kept").count() == 1
+    assert corpus_pipeline.without_near_copies(spark, docs, "").count() == 2

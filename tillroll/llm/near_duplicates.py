@@ -1,6 +1,6 @@
 """Near-duplicate documents: an LSH forest finds candidates, full shingle sets confirm them.
 
-1. Every document gets the set of its distinct four-word shingles and a MinHash signature of 64 values.
+1. Every document gets the set of its distinct shingles (runs of four words, unless told otherwise) and a MinHash signature of 64 values.
    Documents with equal sets collapse into one.
 2. The signatures are sorted in several orders, each starting at another value.  Documents next to each
    other that share a prefix form a region.  The prefix starts at two values and grows, region by region,
@@ -43,27 +43,28 @@ REGION_ROWS = 2000
 #: Shingles compared at once in a family: bounds a task's memory; larger families are compared in blocks.
 FAMILY_SHINGLES = 2_000_000
 
-_RANDOM = np.random.default_rng(7)
-_POSITION = _RANDOM.integers(0, 1 << 63, SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_FUNCTION = _RANDOM.integers(0, 1 << 63, VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+#: Odd factors: the first ones for the places in a shingle, the last 64 for the MinHash functions.
+_FACTORS = np.random.default_rng(7).integers(0, 1 << 63, SHINGLE_WORDS + VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_FUNCTION = _FACTORS[-VALUES:]
 
 
-def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
+def shingle_sets(column: pa.Array, shingle_words: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
     """Sorted distinct shingle hashes of each text.
 
-    A text of fewer than four words has one shingle, all its words; one without words has none.
+    A text of fewer than ``shingle_words`` words has one shingle, all its words; one without words has none.
     """
+    position = _FACTORS[:shingle_words]
     for _, data, offsets in text_blocks(column):
         words, at = word_hashes(data, offsets)
-        runs = np.zeros(max(0, len(words) - SHINGLE_WORDS + 1), np.uint64)
-        for place, factor in enumerate(_POSITION):
+        runs = np.zeros(max(0, len(words) - shingle_words + 1), np.uint64)
+        for place, factor in enumerate(position):
             runs += words[place : place + len(runs)] * factor
         runs = mix(runs)
         for first, last in zip(at[:-1], at[1:]):
-            if last - first >= SHINGLE_WORDS:
-                yield np.unique(runs[first : last - SHINGLE_WORDS + 1])
+            if last - first >= shingle_words:
+                yield np.unique(runs[first : last - shingle_words + 1])
             elif last > first:
-                short = (words[first:last] * _POSITION[: last - first]).sum(dtype=np.uint64)
+                short = (words[first:last] * position[: last - first]).sum(dtype=np.uint64)
                 yield mix(np.array([short + np.uint64(last - first)], np.uint64))
             else:
                 yield np.zeros(0, np.uint64)
@@ -88,11 +89,11 @@ def _signatures(sets: list[np.ndarray]) -> np.ndarray:
     return out.view(np.uint8)
 
 
-def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketch_batches(batches: Iterator[pa.RecordBatch], shingle_words: int = SHINGLE_WORDS) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, len(batch), 1000):
             part = batch.slice(start, 1000)
-            sets = list(shingle_sets(part.column("text")))
+            sets = list(shingle_sets(part.column("text"), shingle_words))
             rows = iter(_signatures(sets))
             yield pa.RecordBatch.from_arrays(
                 [
@@ -105,10 +106,10 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             )
 
 
-def sketch(docs: DataFrame) -> DataFrame:
+def sketch(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Set size, a hash of the whole set and the MinHash signature of each row (``doc_id``, ``text``)."""
     return with_workers(docs).select("doc_id", "text").mapInArrow(
-        _sketch_batches, "doc_id long, n_shingles long, set_hash binary, signature binary"
+        partial(_sketch_batches, shingle_words=shingle_words), "doc_id long, n_shingles long, set_hash binary, signature binary"
     )
 
 
@@ -232,7 +233,9 @@ def _tie_batch(found: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
 
-def _confirmed_batches(batches: Iterator[pa.RecordBatch], family_shingles: int) -> Iterator[pa.RecordBatch]:
+def _confirmed_batches(
+    batches: Iterator[pa.RecordBatch], family_shingles: int, shingle_words: int
+) -> Iterator[pa.RecordBatch]:
     """Ties between documents linked on their full sets, in a partition sorted by order and family."""
 
     def ties(ids: list[int], sets: list[np.ndarray]) -> pa.RecordBatch:
@@ -242,7 +245,8 @@ def _confirmed_batches(batches: Iterator[pa.RecordBatch], family_shingles: int)
     family, ids, sets, held = None, [], [], 0
     for batch in batches:
         keys = zip(batch.column("order").to_pylist(), batch.column("family").to_pylist())
-        for key, doc_id, shingles in zip(keys, batch.column("doc_id").to_pylist(), shingle_sets(batch.column("text"))):
+        rows = zip(keys, batch.column("doc_id").to_pylist(), shingle_sets(batch.column("text"), shingle_words))
+        for key, doc_id, shingles in rows:
             if not len(shingles):
                 continue
             if key != family or held + len(shingles) > family_shingles:
@@ -257,7 +261,9 @@ def _confirmed_batches(batches: Iterator[pa.RecordBatch], family_shingles: int)
     yield ties(ids, sets)
 
 
-def confirmed_ties(docs: DataFrame, members: DataFrame, large: DataFrame, parts: int, family_shingles: int) -> DataFrame:
+def confirmed_ties(
+    docs: DataFrame, members: DataFrame, large: DataFrame, parts: int, family_shingles: int, shingle_words: int
+) -> DataFrame:
     """Ties (``a``, ``b``) between linked documents; ``members`` has (``doc_id``, ``family``, ``n_shingles``, ``signature``).
 
     A family that fits one task is compared as a whole.  One of ``large`` (``family``) is cut into overlapping
@@ -275,11 +281,13 @@ def confirmed_ties(docs: DataFrame, members: DataFrame, large: DataFrame, parts:
         docs.select("doc_id", "text").join(placed, "doc_id")
         .repartitionByRange(parts, "order", "family", "place")
         .sortWithinPartitions("order", "family", "place", "doc_id")
-        .mapInArrow(partial(_confirmed_batches, family_shingles=family_shingles), "a long, b long")
+        .mapInArrow(
+            partial(_confirmed_batches, family_shingles=family_shingles, shingle_words=shingle_words), "a long, b long"
+        )
     )
 
 
-def _crossing_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _crossing_batches(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
     """Ties between components with linked documents, in a partition sorted by pair of blocks."""
 
     def ties(components: list[int], sets: list[np.ndarray]) -> pa.RecordBatch:
@@ -299,7 +307,7 @@ def _crossing_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     pair, components, sets = None, [], []
     for batch in batches:
         keys = zip(*(batch.column(name).to_pylist() for name in ("family", "low", "high")))
-        rows = zip(keys, batch.column("component").to_pylist(), shingle_sets(batch.column("text")))
+        rows = zip(keys, batch.column("component").to_pylist(), shingle_sets(batch.column("text"), shingle_words))
         for key, component, shingles in rows:
             if key != pair:
                 yield ties(components, sets)
@@ -310,7 +318,9 @@ def _crossing_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     yield ties(components, sets)
 
 
-def crossing_ties(docs: DataFrame, members: DataFrame, components: DataFrame, parts: int, family_shingles: int) -> DataFrame:
+def crossing_ties(
+    docs: DataFrame, members: DataFrame, components: DataFrame, parts: int, family_shingles: int, shingle_words: int
+) -> DataFrame:
     """Ties (``a``, ``b``) between those ``components`` (``node``, ``component``) of a family that have linked documents.
 
     The documents of a family are dealt to blocks, two of which fit one task.  A component that fills blocks has
@@ -347,15 +357,17 @@ def crossing_ties(docs: DataFrame, members: DataFrame, components: DataFrame, pa
         docs.select("doc_id", "text").join(placed, "doc_id")
         .repartition(parts, "family", "low", "high")
         .sortWithinPartitions("family", "low", "high", "component", "doc_id")
-        .mapInArrow(_crossing_batches, "a long, b long")
+        .mapInArrow(partial(_crossing_batches, shingle_words=shingle_words), "a long, b long")
     )
 
 
-def near_duplicates(docs: DataFrame, family_shingles: int = FAMILY_SHINGLES) -> DataFrame:
+def near_duplicates(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, family_shingles: int = FAMILY_SHINGLES
+) -> DataFrame:
     """Component of near-duplicate documents for each row of ``docs`` (``doc_id`` long, ``text`` string).
 
     Words are runs of characters other than ASCII white space, ``A-Z`` lower-cased.  Documents are linked
-    when 100 * |intersection| >= 80 * |union| of their sets of distinct four-word shingles.  Returns
+    when 100 * |intersection| >= 80 * |union| of their sets of distinct runs of ``shingle_words`` words.  Returns
     ``doc_id``, ``n_shingles``, ``component_id`` (smallest id reachable over links) and ``kept`` (whether the
     document is that one), a row per row of ``docs``.
 
@@ -365,7 +377,7 @@ def near_duplicates(docs: DataFrame, family_shingles: int = FAMILY_SHINGLES) ->
     """
     with_workers(docs)
     parts = max(docs.sparkSession.sparkContext.defaultParallelism, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    sketches = stored(sketch(docs))
+    sketches = stored(sketch(docs, shingle_words))
     named = sketches.where("doc_id is not null and set_hash is not null")
     firsts = named.groupBy("set_hash").agg(F.min("doc_id").alias("first"), F.count("*").alias("rows"))
     copies = (
@@ -379,9 +391,10 @@ def near_duplicates(docs: DataFrame, family_shingles: int = FAMILY_SHINGLES) ->
     families = connected_components(candidate_ties(distinct, parts)).toDF("doc_id", "family")
     members = distinct.join(families, "doc_id")
     large = stored(members.groupBy("family").agg(F.sum("n_shingles").alias("size")).where(F.col("size") > family_shingles).select("family"))
-    components = connected_components(copies.union(confirmed_ties(docs, members, large, parts, family_shingles)))
+    confirmed = confirmed_ties(docs, members, large, parts, family_shingles, shingle_words)
+    components = connected_components(copies.union(confirmed))
     if not large.isEmpty():
-        crossing = crossing_ties(docs, members.join(large, "family"), components, parts, family_shingles)
+        crossing = crossing_ties(docs, members.join(large, "family"), components, parts, family_shingles, shingle_words)
         components = connected_components(crossing.union(components))
     components = components.toDF("doc_id", "component")
     return (
