@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.session import reliable_checkpoint, ship_package
+from tillroll.session import checkpoint_dir, reliable_checkpoint, ship_package, unique_suffix
 
 #: The white space that separates words: the six ASCII characters.
 SPACES = " \t\n\x0b\x0c\r"
@@ -21,6 +21,13 @@ def stored(df: DataFrame) -> DataFrame:
     return reliable_checkpoint(df)
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` as a Parquet table in the shared checkpoint folder: computed once, while a checkpoint computes its last stage twice."""
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/table-{unique_suffix()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def with_workers(df: DataFrame) -> DataFrame:
     """``df``, after making sure that Python workers can import this package."""
     ship_package(df.sparkSession)
