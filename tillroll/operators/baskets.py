@@ -3,39 +3,34 @@
 Baskets are the distinct items of each invoice (``collect_set`` with map-side
 combining, so even a very large invoice is assembled from partial sets).
 
-Frequent item sets are mined level by level (Apriori).  At level k every task
-turns its baskets into a 0/1 basket-by-item matrix over the frequent items and
-counts all extensions of the frequent (k-1)-sets with one matrix product; the
-partial counts are summed by a shuffle on the candidate.  No row is emitted
-per pair of items in a basket, so a basket of hundreds of items costs one
-matrix row, and tree-based miners' deep recursion on such baskets is avoided.
-
-The frequent sets of one level are sent to the next in slices of bounded size,
-so a task's matrices do not grow with the number of sets.  That number does
-not grow with the number of baskets: each frequent item lies in at least
-``min_support`` of all baskets, so there are at most (mean basket size) /
-``min_support`` of them, and each frequent set is part of the result.
+Frequent item sets are mined level by level (Apriori).  Pairs are counted in
+the baskets that hold them.  Larger sets are counted on vertical bitmaps:
+each frequent item has one bit for every basket, in pieces of up to 32,768
+baskets, and a set's baskets are the bitwise AND of its items' pieces.
+Everything runs in the JVM.
+
+Only the frequent items pass through the driver.  Their number does not grow
+with the number of baskets: each lies in at least ``min_support`` of all
+baskets, so there are at most (mean basket size) / ``min_support`` of them.  That also
+bounds the pairs that a single very large basket can hold.
 """
 
 from __future__ import annotations
 
 import math
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
-from tillroll.session import ship_package
+from tillroll.session import reliable_checkpoint
 
 RULE_COLUMNS = ["antecedent", "consequent", "confidence", "lift", "support"]
 ITEMSET_SCHEMA = "items array<string>, freq bigint, support double"
 RULE_SCHEMA = "antecedent array<string>, consequent array<string>, confidence double, lift double, support double"
 
-# Baskets per matrix product inside a task, and frequent sets extended in one pass over the baskets.
-_CHUNK = 1024
-_SETS_PER_PASS = 2048
+# Baskets per piece of a bitmap on average.  A piece has 32,768 bits; baskets are dealt by a hash, so none runs over.
+BASKETS_PER_PIECE = 30_000
 
 
 def invoice_baskets(fact: DataFrame, item: str = "description") -> DataFrame:
@@ -67,39 +62,6 @@ def min_count_for(min_support: float, n: int) -> int:
     return c
 
 
-def _extension_counter(prev_sets: np.ndarray, n_items: int):
-    """A mapInPandas function counting, per task, baskets holding each (k-1)-set plus one more item.
-
-    ``prev_sets`` is a (sets, k-1) array of item indices in ascending order;
-    only extensions by an item above the set's largest index are counted, so
-    every k-set is counted once.
-    """
-    n_sets = prev_sets.shape[0]
-    last = prev_sets[:, -1]
-
-    def count(batches):
-        totals = np.zeros((n_sets, n_items), dtype=np.int64)
-        for pdf in batches:
-            idx_lists = [np.asarray(x, dtype=np.int64) if x is not None else np.zeros(0, np.int64) for x in pdf["idx"]]
-            for start in range(0, len(idx_lists), _CHUNK):
-                chunk = idx_lists[start : start + _CHUNK]
-                lengths = np.fromiter((len(x) for x in chunk), dtype=np.int64, count=len(chunk))
-                basket = np.zeros((len(chunk), n_items), dtype=np.float32)
-                if lengths.sum():
-                    basket[np.repeat(np.arange(len(chunk)), lengths), np.concatenate(chunk)] = 1.0
-                holds = basket[:, prev_sets].min(axis=2)
-                # Counts within one chunk stay below 2**24, so float32 products are exact.
-                totals += np.rint(holds.T @ basket).astype(np.int64)
-        set_ids, items = np.nonzero(totals)
-        keep = items > last[set_ids]
-        set_ids, items = set_ids[keep], items[keep]
-        yield pd.DataFrame(
-            {"set_id": set_ids.astype(np.int32), "item_idx": items.astype(np.int32), "freq": totals[set_ids, items]}
-        )
-
-    return count
-
-
 def frequent_itemsets(baskets: DataFrame, min_support: float = 0.01) -> DataFrame:
     """Item sets (sorted) in at least ``min_support`` of the baskets, with basket count and support.
 
@@ -130,46 +92,60 @@ def _frequent_itemsets(baskets: DataFrame, min_support: float) -> DataFrame:
     if not singles:
         return spark.createDataFrame([], ITEMSET_SCHEMA)
     vocab = [r["item"] for r in singles]
-    found = [([i], r["freq"]) for i, r in enumerate(singles)]
-    index = spark.createDataFrame(list(enumerate(vocab)), "item_idx int, item string")
+    index = spark.createDataFrame(list(enumerate(vocab)), "code int, item string")
     coded = (
-        baskets.select("invoice_no", F.explode("items").alias("item"))
-        .join(F.broadcast(index), "item")
-        .groupBy("invoice_no")
-        .agg(F.collect_list("item_idx").alias("idx"))
-        .select("idx")
+        baskets.select("invoice_no", F.explode("items").alias("item")).join(F.broadcast(index), "item")
+        .groupBy("invoice_no").agg(F.sort_array(F.collect_list("code")).alias("codes")).persist()
     )
-    coded = coded.persist()
-    ship_package(spark)
-    level = [s for s, _ in found]
-    while len(level) > 0 and len(level[0]) < len(vocab):
-        longer = []
-        for start in range(0, len(level), _SETS_PER_PASS):
-            prev = level[start : start + _SETS_PER_PASS]
-            counts = coded.mapInPandas(
-                _extension_counter(np.asarray(prev, dtype=np.int64), len(vocab)), "set_id int, item_idx int, freq long"
-            )
-            frequent = (
-                counts.groupBy("set_id", "item_idx")
-                .agg(F.sum("freq").alias("freq"))
-                .where(F.col("freq") >= min_count)
-                .orderBy("set_id", "item_idx")
-                .collect()
-            )
-            longer += [([*prev[r["set_id"]], r["item_idx"]], r["freq"]) for r in frequent]
-        level = [s for s, _ in longer]
-        found += longer
+    single = spark.createDataFrame([([i], r["freq"]) for i, r in enumerate(singles)], "codes array<int>, freq long")
+    levels = [single, reliable_checkpoint(frequent_pairs(coded, min_count))]
+    bitmaps = item_bitmaps(coded, n).persist()
+    while not levels[-1].isEmpty():
+        levels.append(reliable_checkpoint(supported(candidates(levels[-1]), bitmaps, min_count)))
+    bitmaps.unpersist()
     coded.unpersist()
-    rows = [([vocab[i] for i in s], int(f), f / n) for s, f in found]
-    schema = T.StructType(
-        [
-            T.StructField("items", T.ArrayType(T.StringType())),
-            T.StructField("freq", T.LongType()),
-            T.StructField("support", T.DoubleType()),
-        ]
+    found = levels[0]
+    for longer in levels[1:]:
+        found = found.unionByName(longer)
+    names = F.array(*map(F.lit, vocab))
+    return found.select(
+        F.array_sort(F.transform("codes", lambda code: F.get(names, code))).alias("items"), "freq", (F.col("freq") / F.lit(float(n))).alias("support")
+    )
+
+
+def frequent_pairs(coded: DataFrame, min_count: int) -> DataFrame:
+    """Pairs of codes that ``min_count`` baskets or more hold, as ``codes`` with their number as ``freq``."""
+    firsts = coded.select(F.posexplode("codes").alias("place", "first"), "codes")
+    pairs = firsts.select("first", F.explode(F.slice("codes", F.col("place") + 2, F.size("codes"))).alias("second"))
+    counts = pairs.groupBy("first", "second").agg(F.count("*").alias("freq")).where(F.col("freq") >= min_count)
+    return counts.select(F.array("first", "second").alias("codes"), "freq")
+
+
+def item_bitmaps(coded: DataFrame, n: int) -> DataFrame:
+    """``bits`` of the baskets (``invoice_no``, ``codes``) that hold each ``code``, by ``piece`` of all ``n`` baskets."""
+    piece = F.pmod(F.xxhash64("invoice_no"), F.lit(n // BASKETS_PER_PIECE + 1))
+    place = F.row_number().over(Window.partitionBy("piece").orderBy("invoice_no")) - 1
+    placed = coded.withColumn("piece", piece).withColumn("place", place)
+    return placed.select("piece", "place", F.explode("codes").alias("code")).groupBy("piece", "code").agg(
+        F.bitmap_construct_agg("place").alias("bits")
+    )
+
+
+def candidates(level: DataFrame) -> DataFrame:
+    """Sets of one more code than the frequent sets of ``level``: two of them that differ in their last code only, united."""
+    split = level.select(F.slice("codes", 1, F.size("codes") - 1).alias("start"), F.element_at("codes", -1).alias("last"))
+    joined = split.join(split.select("start", F.col("last").alias("next")), "start").where(F.col("last") < F.col("next"))
+    return joined.select(F.concat("start", F.array("last", "next")).alias("codes"))
+
+
+def supported(sets: DataFrame, bitmaps: DataFrame, min_count: int) -> DataFrame:
+    """The ``codes`` of ``sets`` that lie together in ``min_count`` baskets or more, with their number as ``freq``."""
+    members = sets.select("codes", F.explode("codes").alias("code"))
+    pieces = bitmaps.join(members, "code").groupBy("piece", "codes").agg(
+        F.bitmap_count(F.bitmap_and_agg("bits")).alias("baskets"), F.count("*").alias("items")
     )
-    out = spark.createDataFrame(rows, schema)
-    return out.select(F.array_sort("items").alias("items"), "freq", "support")
+    whole = pieces.where(F.col("items") == F.size("codes"))
+    return whole.groupBy("codes").agg(F.sum("baskets").alias("freq")).where(F.col("freq") >= min_count)
 
 
 def rules_from_itemsets(itemsets: DataFrame, n_baskets: int, min_confidence: float = 0.3) -> DataFrame:
