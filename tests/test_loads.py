@@ -4,6 +4,7 @@ import json
 from datetime import datetime
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from tillroll.operators import cleaning, warehouse
@@ -91,6 +92,29 @@ def test_load_stopped_before_its_log_is_replaced(spark, data_root, scratch_dir):
     assert loaded.count() == unlogged.join(exports, "export_id", "left_semi").count()
 
 
+def test_full_load_stopped_before_its_log_is_repaired(spark, data_root, scratch_dir, monkeypatch):
+    inputs = InputTables(spark, f"{data_root}/sf0.001")
+    raw, exports = inputs.invoice_lines(), inputs.line_exports()
+    wh, clean = Warehouse(spark, scratch_dir), cleaning.clean_transactions(inputs.invoice_lines())
+    warehouse.incremental_fact_load(wh, raw, exports, "fact", max_exports=1)
+    warehouse.incremental_fact_load(wh, raw, exports, "fact")
+    write = Warehouse.overwrite
+    for last_written in ("fact_load_log", "fact"):
+
+        def stopping(self, df, name, partition_by=None):
+            stored = write(self, df, name, partition_by)
+            if name == last_written:
+                raise InterruptedError
+            return stored
+
+        monkeypatch.setattr(Warehouse, "overwrite", stopping)
+        with pytest.raises(InterruptedError):
+            warehouse.load_fact_sales(wh, clean, "fact")
+        monkeypatch.setattr(Warehouse, "overwrite", write)
+        again = warehouse.incremental_fact_load(wh, raw, exports, "fact")
+        assert _sorted(again) == _sorted(warehouse.fact_rows(clean))
+
+
 def test_staging_skips_staged_exports(spark, data_root, scratch_dir):
     inputs = InputTables(spark, f"{data_root}/sf0.001")
     raw, exports = inputs.invoice_lines(), inputs.line_exports()

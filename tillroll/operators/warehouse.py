@@ -114,14 +114,15 @@ def create_warehouse(wh: Warehouse, fact_table: str = "fact_sales") -> None:
 def load_fact_sales(wh: Warehouse, clean: DataFrame, table: str = "fact_sales") -> DataFrame:
     """Replace every row of the fact table with the fact rows of ``clean``; returns the stored fact.
 
-    The load log is replaced with the exports present, so a later incremental
-    load continues from this state.
+    The load log is emptied first and written last, with the exports present.  A later incremental load continues from
+    this state; after a load that was stopped in between, it finds an empty log and loads everything anew.
     """
     create_warehouse(wh, table)
+    wh.overwrite(wh.spark.createDataFrame([], LOAD_LOG_SCHEMA), f"{table}_load_log")
     rows = fact_rows(clean, keep_export_id=True).withColumn("load_id", F.lit(0).cast("bigint"))
     stored = wh.overwrite(rows, table, partition_by=["load_id"])
     loaded = stored.select("export_id", F.lit(None).cast("timestamp_ntz").alias("exported_at"), "load_id").distinct()
-    wh.overwrite(loaded, f"{table}_load_log")
+    wh.overwrite(loaded.coalesce(1), f"{table}_load_log")
     out = stored.select(*FACT_COLUMNS)
     print(f"loaded rows into {table}: {out.count()}")
     return out

@@ -515,21 +515,21 @@ def churn_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn.churn_labels(JobContext(spark, data_dir).fact, CHURN_CUTOFF, CHURN_HORIZON_DAYS)
 
 
-def _churn_sets(ctx: JobContext) -> tuple[DataFrame, DataFrame]:
+def churn_sets(ctx: JobContext) -> tuple[DataFrame, DataFrame]:
     labelled = churn.with_split(churn.churn_labels(ctx.fact, CHURN_CUTOFF, CHURN_HORIZON_DAYS))
     features = churn.model_features(labelled).persist()
     return features.where(F.col("is_train")), features.where(~F.col("is_train"))
 
 
-def _churn_model(ctx: JobContext, name: str, train: DataFrame) -> churn.ChurnModel:
+def churn_model(ctx: JobContext, name: str, train: DataFrame) -> churn.ChurnModel:
     """A fitted churn model, fitted once per application and input."""
     return session_memo(ctx, f"churn:{name}", lambda: churn.fit_model(name, train))
 
 
 def _churn_predictions(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     ctx = JobContext(spark, data_dir)
-    train, test = _churn_sets(ctx)
-    return churn.test_predictions(_churn_model(ctx, name, train), test)
+    train, test = churn_sets(ctx)
+    return churn.test_predictions(churn_model(ctx, name, train), test)
 
 
 def churn_logistic_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -553,8 +553,8 @@ def churn_boosted_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _all_churn_models(ctx: JobContext):
-    train, test = _churn_sets(ctx)
-    models = [_churn_model(ctx, name, train) for name in churn.MODEL_NAMES]
+    train, test = churn_sets(ctx)
+    models = [churn_model(ctx, name, train) for name in churn.MODEL_NAMES]
     return models, test
 
 
@@ -589,8 +589,8 @@ def churn_model_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _publish_churn_model(ctx: JobContext) -> None:
-    train, test = _churn_sets(ctx)
-    model = _churn_model(ctx, "boosted", train)
+    train, test = churn_sets(ctx)
+    model = churn_model(ctx, "boosted", train)
     churn.publish_model(ctx.wh, model, CHURN_CUTOFF, churn.area_under_roc(churn.test_predictions(model, test)))
     mark_stored(ctx, churn.STORED_MODEL_TABLE)
 

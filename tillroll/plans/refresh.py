@@ -25,13 +25,19 @@ from tillroll.plans.context import FACT_SOURCE_CONF, JobContext
 from tillroll.session import unique_suffix
 from tillroll.sources.warehouse import Warehouse
 
+def _reload_known_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the fact with the clean lines of all exports in the manifest, the ones that an incremental load takes."""
+    ctx = JobContext(spark, data_dir)
+    return warehouse.load_fact_sales(ctx.wh, ctx.clean.join(ctx.exports.select("export_id"), "export_id", "left_semi"))
+
+
 # Pipeline steps in execution order: ingest, cleaning, load, dimensions,
 # marts, models and the tables the serving queries read.
 STEPS: list[tuple[str, Callable[[SparkSession, str], DataFrame]]] = [
     ("ingest_exports", jobs.ingest_exports_job),
     ("clean_transactions", jobs.clean_transactions_job),
     ("quarantine_invalid_lines", jobs.quarantine_invalid_lines_job),
-    ("load_fact_sales", jobs.load_fact_sales_job),
+    ("load_fact_sales", _reload_known_exports),
     ("build_dim_customer", jobs.build_dim_customer_job),
     ("build_dim_product", jobs.build_dim_product_job),
     ("build_dim_date", jobs.build_dim_date_job),
@@ -45,7 +51,6 @@ STEPS: list[tuple[str, Callable[[SparkSession, str], DataFrame]]] = [
 ]
 
 
-
 def _load_new_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and load only exports not yet in the fact table."""
     ctx = JobContext(spark, data_dir)

@@ -75,12 +75,16 @@ class Warehouse:
     def write_load(self, df: DataFrame, name: str, log_name: str, done: DataFrame) -> None:
         """Add ``df`` to the table ``name`` as its next load, then log the rows of ``done`` with the load's number.
 
-        A run stopped before the log is written leaves a folder that the next run replaces whole.
+        A run stopped before the log is written leaves a folder that the next run replaces whole.  While the log is
+        empty nothing counts as loaded, so the load replaces the whole table.  Log rows are written as one file: all or none.
         """
         last = self.read(log_name).agg(F.max("load_id")).first()[0] if self.exists(log_name) else None
-        load_id = 0 if last is None else last + 1
-        df.write.mode("overwrite").parquet(f"{self.path(name)}/load_id={load_id}")
-        self.append(done.withColumn("load_id", F.lit(load_id).cast("bigint")), log_name)
+        load_id = F.lit(0 if last is None else last + 1).cast("bigint")
+        if last is None:
+            self.overwrite(df.withColumn("load_id", load_id), name, partition_by=["load_id"])
+        else:
+            df.write.mode("overwrite").parquet(f"{self.path(name)}/load_id={last + 1}")
+        self.append(done.withColumn("load_id", load_id).coalesce(1), log_name)
 
     def register_views(self, names: list[str], columns: dict[str, list[str]] | None = None) -> None:
         """Register stored tables as temporary views under their own names, for SQL over the warehouse.
