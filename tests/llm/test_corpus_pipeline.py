@@ -34,6 +34,17 @@ def test_repeated_rows_and_rows_without_id(spark):
         assert stage(spark, docs.limit(0), "").count() == 0
 
 
+def test_columns_with_clashing_names_and_other_texts_of_an_id_stay(spark):
+    extra = ["content", "row", "copy", "copies", "text_sha256", "place"]
+    rows = [(i, t, "s", *extra) for i, t in [(1, "a b c"), (2, "a b c"), (2, "other"), (None, "a b c"), (3, "third text")]]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "source", *extra])
+    kept = corpus_pipeline.without_copies(spark, docs, "")
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, "a b c"), (1, "a b c"), (2, "other"), (3, "third text")]
+    for _, stage in corpus_pipeline.STAGES[1:4]:
+        result = stage(spark, docs, "")
+        assert result.columns == docs.columns and {tuple(r)[3:] for r in result.collect()} == {tuple(extra)}
+
+
 def test_near_copies_share_runs_of_five_words(spark):
     # made-up texts: 69 of 85 runs of four words in common, but only 66 of 86 runs of five
     words = [f"word{i}" for i in range(80)]

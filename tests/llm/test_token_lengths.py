@@ -1,4 +1,6 @@
-from tillroll.llm.token_lengths import length_histogram, token_counts
+import tiktoken
+
+from tillroll.llm.token_lengths import SPLIT_PATTERN, count_tokens, length_histogram, token_counts
 
 
 def test_histogram_answers_every_limit(spark):
@@ -18,3 +20,13 @@ def test_counts_of_odd_texts(spark):
     counts = sorted(r.n_tokens for r in token_counts(docs).collect())
     assert counts[:4] == [0, 0, 2, 2] and counts[4] > 3 and counts[5] >= 100_000
     assert length_histogram(token_counts(docs.limit(0))).collect() == []
+
+
+def test_long_white_space_counts_as_the_pattern_does():
+    ranks = {bytes([b]): b for b in range(256)} | {b"  ": 256, b"\n\n": 257, b"    ": 258, b" a": 259, b" \n": 260}
+    encoding = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    for space in (" " * 1501, "\n" * 1500, " \n\t\u2003\x85" * 300, " " * 999):
+        for text in (space, f"a{space}", f"{space}a", f"a!{space}'s {space}1\x1c{space}", f"{space}\n a"):
+            assert count_tokens(encoding, text) == len(encoding.encode_ordinary(text))
+    assert count_tokens(encoding, "a" + " " * 1_000_001 + "a") == 250_002
+    assert count_tokens(encoding, "\n" * 1_000_000) == 500_000

@@ -41,10 +41,8 @@ def exact_duplicates(docs: DataFrame, hashed: Callable[[Column], Column] = conte
         F.length(F.coalesce("text", F.lit(""))).alias("length"),
         F.unhex(F.sha2(text, 256)).alias("sha256"),
     ))
-    repeated = digests.groupBy("hash").count().where("count > 1").select("hash")
     mixed = (
         docs.select(hashed(text).alias("hash"), text.alias("content"))
-        .join(repeated, "hash", "left_semi")
         .groupBy("hash").agg(F.min("content").alias("low"), F.max("content").alias("high"))
         .where("low != high").select("hash")
     )

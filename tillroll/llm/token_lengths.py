@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -16,6 +17,24 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 #: How the vocabulary's texts are split before byte pairs are merged.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Runs of white space, as the pattern's ``\\s`` knows it, that are too long for it: trying their ends one by one, it runs out of stack.
+LONG_SPACES = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
+
+
+def count_tokens(encoding, text: str) -> int:
+    """Number of tokens of ``text``.
+
+    Of a long run of white space, the pattern makes one piece, without the last character if other text follows.
+    Such pieces are encoded as they are, and the texts around them by the pattern, so the count is the same.
+    """
+    total = start = 0
+    for run in LONG_SPACES.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        total += len(encoding.encode_ordinary(text[start : run.start()]))
+        total += len(encoding._encode_single_piece(text[run.start() : end]))
+        start = end
+    return total + len(encoding.encode_ordinary(text[start:]))
+
 
 def token_counts(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
     """Number of byte-pair tokens (``n_tokens``) of each row's whole ``text``; 0 for a null.
@@ -33,7 +52,7 @@ def token_counts(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
 
         encoding = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=sent.value, special_tokens={})
         for batch in batches:
-            counts = [len(encoding.encode_ordinary(text.as_py() or "")) for text in batch.column("text")]
+            counts = [count_tokens(encoding, text.as_py() or "") for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays([pa.array(counts, pa.int64())], ["n_tokens"])
 
     return docs.select("text").mapInArrow(counted, "n_tokens long")

@@ -71,14 +71,32 @@ def url_tokens(host: Column, path: Column) -> Column:
     )))
 
 
-def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+def token_classes(labelled: DataFrame) -> DataFrame:
+    """Tokens that always occur together in the labelled URLs, as (``token``, ``leader``, ``urls``).
+
+    Any of them says as much as all, so the first one leads the others and alone takes part in mining: a path that many
+    URLs share brings one token, not a rule for every choice of its segments.  ``urls`` counts the URLs with the token.
+    """
+    sets = labelled.groupBy("tokens").count()
+    found = sets.select(F.xxhash64("tokens").alias("one"), F.xxhash64("tokens", F.lit(1)).alias("two"), "count", F.explode("tokens").alias("token"))
+    places = found.groupBy("token").agg(F.bit_xor("one").alias("one"), F.bit_xor("two").alias("two"), F.sum("count").alias("urls"))
+    leaders = places.groupBy("one", "two", "urls").agg(F.min("token").alias("leader"))
+    return places.join(leaders, ["one", "two", "urls"]).select("token", "leader", "urls")
+
+
+def mine_rules(
+    labelled: DataFrame, classes: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
+) -> DataFrame:
     """Token combinations that predict a label: (``tokens``, ``verdict``, ``confidence``, ``support``).
 
-    ``labelled`` has ``tokens`` and ``verdict``.  The label is one more token of its row for FP-growth, and
-    rules whose consequent is a label are kept.
+    ``labelled`` has ``tokens`` and ``verdict``, ``classes`` comes from ``token_classes``, and rules name leaders only.
+    The label is one more token of its row for FP-growth, and rules whose consequent is a label are kept.
     """
+    leading = labelled.select("tokens").distinct().select("tokens", F.explode("tokens").alias("token")).join(
+        classes.where("token = leader").select("token"), "token"
+    ).groupBy("tokens").agg(F.collect_set("token").alias("leaders"))
     label = F.concat(F.lit("label "), "verdict")
-    baskets = labelled.select(F.concat("tokens", F.array(label)).alias("items"))
+    baskets = labelled.join(leading, "tokens").select(F.concat("leaders", F.array(label)).alias("items"))
     rows = max(1, labelled.count())
     support = min(1.0, max(min_support, MIN_URLS / rows))
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
@@ -90,26 +108,32 @@ def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confid
     )
 
 
-def matched_rules(tokens: DataFrame, rules: DataFrame) -> DataFrame:
+def matched_rules(tokens: DataFrame, rules: DataFrame, classes: DataFrame) -> DataFrame:
     """Best mined rule of each distinct token set: (``tokens``, ``learned``, ``learned_verdict``, ``confidence``).
 
-    An inverted index lists each rule under one of its tokens; a set looks up its own tokens and keeps the
-    rules that it holds in full.  The most confident wins, then the best supported, then the shortest,
-    then the first by its tokens.  Sets without a rule give no row.
+    A set holds a rule if it has a token of each class that the rule names; the smallest such tokens stand for it.
+    An inverted index lists each rule under its rarest token, so common tokens lead to few rules.  The most confident
+    rule wins, then the best supported, then the shortest, then the first by its tokens.  Sets without a rule give no row.
     """
-    index = rules.select(F.element_at("tokens", -1).alias("token"), F.struct(
-        (-F.col("confidence")).alias("doubt"), (-F.col("support")).alias("rarity"), F.size("tokens").alias("length"),
-        F.col("tokens").alias("needs"), "verdict",
-    ).alias("found"))
-    return (
-        tokens.select("tokens").distinct().select("tokens", F.explode("tokens").alias("token"))
-        .join(index, "token")
-        .where(F.size(F.array_except("found.needs", "tokens")) == 0)
-        .groupBy("tokens").agg(F.min("found").alias("found"))
-        .select(
-            "tokens", F.array_join("found.needs", " + ").alias("learned"),
-            F.col("found.verdict").alias("learned_verdict"), (-F.col("found.doubt")).alias("confidence"),
-        )
+    rarest = rules.select("tokens", F.explode("tokens").alias("token")).join(classes, "token").groupBy("tokens").agg(
+        F.min(F.struct("urls", "token"))["token"].alias("leader")
+    )
+    index = rules.join(rarest, "tokens").withColumnRenamed("tokens", "needs")
+    own = (
+        tokens.select("tokens").distinct().select("tokens", F.explode("tokens").alias("token")).join(classes, "token")
+        .groupBy("tokens", "leader").agg(F.min("token").alias("token"))
+        .groupBy("tokens").agg(F.map_from_entries(F.collect_list(F.struct("leader", "token"))).alias("own"))
+    )
+    held = own.select("tokens", "own", F.explode(F.map_keys("own")).alias("leader")).join(index, "leader").where(
+        F.size(F.array_except("needs", F.map_keys("own"))) == 0
+    )
+    found = F.struct(
+        (-F.col("confidence")).alias("doubt"), (-F.col("support")).alias("rarity"), F.size("needs").alias("length"),
+        F.array_sort(F.transform("needs", lambda leader: F.element_at("own", leader))).alias("needs"), "verdict",
+    )
+    return held.groupBy("tokens").agg(F.min(found).alias("found")).select(
+        "tokens", F.array_join("found.needs", " + ").alias("learned"),
+        F.col("found.verdict").alias("learned_verdict"), (-F.col("found.doubt")).alias("confidence"),
     )
 
 
@@ -134,11 +158,13 @@ def filter_urls(
         url_tokens(F.col("host"), F.col("path")).alias("tokens"),
     ))
     labelled = judged.where("curated is not null").select("tokens", "curated.verdict")
-    open_urls = judged.where("curated is null")
-    learned = matched_rules(open_urls, mine_rules(labelled, min_support, min_confidence))
+    classes = stored(token_classes(labelled))
+    is_open = F.col("curated").isNull() & (F.size("tokens") > 0)
+    open_urls = judged.where(is_open)
+    learned = matched_rules(open_urls, mine_rules(labelled, classes, min_support, min_confidence), classes)
     own = ["page_id", "host", "path", "curated", "learned", "learned_verdict", "confidence"]
     return open_urls.join(learned, "tokens", "left").select(*own).unionByName(
-        judged.where("curated is not null").select("page_id", "host", "path", "curated"), allowMissingColumns=True
+        judged.where(~is_open).select("page_id", "host", "path", "curated"), allowMissingColumns=True
     ).select(
         "page_id", "host", "path", "curated.rule",
         F.coalesce("curated.verdict", "learned_verdict", F.lit(ALLOW)).alias("verdict"), "learned", "confidence",
