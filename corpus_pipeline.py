@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.exact_duplicates import exact_duplicates
+from tillroll.llm.exact_duplicates import exact_duplicates, normalized
 from tillroll.llm.mixing import mixed_documents, whole_copies
 from tillroll.llm.near_duplicates import near_duplicates
 from tillroll.llm.pieces import encode_documents
@@ -22,12 +22,16 @@ def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group that has the same text but for white space; rows without an id stay."""
-    dropped = exact_duplicates(docs).where("not kept and doc_id is not null").select("doc_id").distinct()
-    rest = docs.join(dropped, "doc_id", "left_anti").withColumn("content", F.xxhash64("text"))
-    same = Window.partitionBy("doc_id", "content").orderBy("doc_id")
-    first = rest.where("doc_id is not null").withColumn("row", F.row_number().over(same)).where("row = 1")
-    return first.select(*docs.columns).unionByName(docs.where("doc_id is null"))
+    """One document of each group that has the same text but for white space; rows without an id stay.
+
+    A row counts by its id and text, so another text under the same id stays too.
+    """
+    key = ["doc_id", "text_sha256"]
+    dropped = exact_duplicates(docs).where("not kept and doc_id is not null").select(*key).distinct()
+    rows = docs.where("doc_id is not null").select(F.struct("*").alias("row"), "doc_id", F.sha2(normalized(F.col("text")), 256).alias("text_sha256"))
+    same = Window.partitionBy(*key).orderBy(F.length("row.text").desc())
+    first = rows.join(dropped, key, "left_anti").withColumn("place", F.row_number().over(same)).where("place = 1")
+    return first.select("row.*").unionByName(docs.where("doc_id is null"))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -44,8 +48,8 @@ def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     taken = mixed_documents(docs).withColumn("copies", whole_copies()).where("copies > 0")
     copies = taken.groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("copies").alias("copies"))
     return (
-        docs.join(copies, F.col("doc_id").eqNullSafe(F.col("taken_id")))
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+        docs.select(F.struct("*").alias("row")).join(copies, F.col("row.doc_id").eqNullSafe(F.col("taken_id")))
+        .select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
     )
 
 
