@@ -140,3 +140,14 @@ def test_seasonal_coefficients_are_made_stationary():
         history.append(sum(a * history[-lag] for a, lag in zip(shrunk, lags)))
     assert abs(history[-1]) < 1e-6
     assert (autoregressive.stationary(np.array([0.2, 0.1, 0.1]), lags) == [0.2, 0.1, 0.1]).all()
+
+
+def test_short_seasonal_series_are_fitted(spark):
+    rows = [("weeks", dt.date(2024, 1, 1) + dt.timedelta(i), 100.0 + 40 * (i % 7 == 0)) for i in range(15)]
+    rows += [("two", dt.date(2024, 1, 1), 5.0), ("two", dt.date(2024, 1, 2), 7.0), ("flat", dt.date(2024, 1, 1), 3.0)]
+    rows += [("flat", dt.date(2024, 1, 2 + i), 3.0) for i in range(5)]
+    df = spark.createDataFrame(rows, "country string, date date, revenue double")
+    found = {(r.country, r.step): (r.yhat, r.status) for r in autoregressive.sarima_forecast(df, ["country"], horizon=14).collect()}
+    assert found["two", 9] == (7.0, "naive") and found["flat", 14] == (3.0, "short")
+    weeks = [found["weeks", step][0] for step in range(1, 15)]
+    assert found["weeks", 1][1] == "short" and max(weeks) - min(weeks) > 10 and max(weeks) < 200

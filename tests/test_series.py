@@ -74,3 +74,9 @@ def test_seasonal_naive_and_naive(spark):
 def test_future_dates(spark):
     out = series.future_dates(planted(spark), ["country"], horizon=5).collect()
     assert sum(r["is_future"] for r in out) == 5 and len(out) == 25
+
+
+def test_one_row_series_is_scaled_by_itself(spark):
+    df = spark.createDataFrame([("a", "2024-01-01", 5.0)], "country string, date string, revenue double")
+    row = series.minmax_scale(series.chronological_split(df, ["country"]), ["country"]).first()
+    assert (row["scaled"], row["lo"], row["range"]) == (0.0, 5.0, 1.0)

@@ -640,12 +640,15 @@ def _store_model_scores(ctx: JobContext) -> DataFrame:
     daily = _daily_series(ctx).persist()
     arima = autoregressive.arima_holdout(daily, [])
     arima_rmse = arima.agg(F.sqrt(F.avg((F.col("y") - F.col("yhat")) ** 2)).alias("rmse"))
-    gbt = boosted.boosted_forecast(daily, [], exog=["orders"], leaf_rows=(1, 60))
+    # A few hundred noisy days: large leaves, and half of the rows for each tree, keep the trees from learning the noise.
+    gbt = boosted.boosted_forecast(daily, [], exog=["orders"], leaf_rows=(60, 200), sample=0.5)
     gbt_rmse = gbt.agg(F.sqrt(F.avg((F.col("y") - F.col("yhat")) ** 2)).alias("rmse"))
     scores = arima_rmse.select(F.lit("ARIMA").alias("model"), "rmse").unionByName(
         gbt_rmse.select(F.lit("GBT").alias("model"), "rmse")
     )
-    return ctx.wh.overwrite(scores, "mart_model_performance")
+    stored = ctx.wh.overwrite(scores, "mart_model_performance")
+    daily.unpersist()
+    return stored
 
 
 def _model_scores_table(ctx: JobContext) -> DataFrame:
