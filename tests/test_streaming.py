@@ -26,7 +26,7 @@ def test_streams_survive_restart(spark, data_root, scratch_dir):
         return [
             ingest.start_fact_ingest(ingest.raw_line_stream(spark, landing), f"{run}/fact", f"{run}/ck_fact"),
             ingest.start_daily_sales(ingest.raw_line_stream(spark, landing), f"{run}/c_daily", f"{run}/daily", f"{run}/ck_daily"),
-            ingest.start_customer_rfm(ingest.raw_line_stream(spark, landing), f"{run}/c_rfm", f"{run}/rfm", f"{run}/ck_rfm"),
+            ingest.start_customer_rfm(ingest.raw_line_stream(spark, landing), f"{run}/rfm", f"{run}/ck_rfm"),
         ]
 
     queries = start_all()

@@ -6,31 +6,37 @@ The fact stream writes through Spark's file sink, whose commit log makes each
 micro-batch appear exactly once, even when a batch is re-run after a restart
 from the checkpoint.
 
-The mart streams use ``foreachBatch``.  Each micro-batch is reduced to small
-per-key contributions (day and invoice, or customer and invoice) and written
-with dynamic partition overwrite into a contributions table partitioned by a
-coarse key and the batch id, so a re-run of the same batch id replaces its own
-rows instead of adding them again.  The mart rows of the coarse keys the batch
-touched (months or customer buckets) are then recomputed from the
-contributions and replaced, again by dynamic partition overwrite: late lines
-update their own day whenever they arrive, and an invoice whose lines arrive in
-several exports still counts once.
+The daily mart uses ``foreachBatch``.  Each micro-batch is reduced to one
+contribution per day and invoice and written with dynamic partition overwrite
+into a contributions table partitioned by month and batch id, so a re-run of the
+same batch id replaces its own rows instead of adding them again.  The days of
+the months the batch touched are then recomputed from the contributions and
+replaced: late lines update their own day whenever they arrive, and an invoice
+whose lines arrive in several exports still counts once.
+
+The customer mart keeps its sums in a state store, by customer, so a
+micro-batch reads and writes only its own customers.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
-from tillroll.functions.aggregates import money_units, sum_of_units
+from tillroll.functions.aggregates import MONEY_SCALE, money_units, sum_of_units
 from tillroll.operators.cleaning import clean_transactions
 from tillroll.operators.warehouse import FACT_COLUMNS, fact_rows
+from tillroll.session import ship_package
 from tillroll.sources.tables import RAW_LINES_SCHEMA
 
-CUSTOMER_BUCKETS = 32
+#: Keyed state with several parts per key is kept by this store.
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def raw_line_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -99,33 +105,31 @@ def daily_sales_batch_writer(contrib_dir: str, mart_dir: str):
     return write
 
 
-def customer_rfm_batch_writer(contrib_dir: str, mart_dir: str, buckets: int = CUSTOMER_BUCKETS):
-    """A ``foreachBatch`` function maintaining last purchase, invoice count and spend per customer."""
+CUSTOMER_ROW = "customer_id long, last_purchase_date date, frequency long, monetary double"
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        contrib = (
-            batch.groupBy("customer_id", "invoice_no")
-            .agg(
-                F.max("invoice_date").alias("last_date"),
-                F.sum(money_units("total_amount")).alias("amount"),
-            )
-            .withColumn("bucket", F.pmod(F.xxhash64("customer_id"), F.lit(buckets)).cast("int"))
-            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        ).persist()
-        touched = _touched(contrib, "bucket")
-        if touched:
-            _overwrite_partitions(contrib, contrib_dir, ["bucket", "batch_id"])
-            every = spark.read.parquet(contrib_dir).where(F.col("bucket").isin(touched))
-            mart = every.groupBy("bucket", "customer_id").agg(
-                F.max("last_date").alias("last_purchase_date"),
-                F.countDistinct("invoice_no").cast("bigint").alias("frequency"),
-                sum_of_units("amount").alias("monetary"),
-            )
-            _overwrite_partitions(mart, mart_dir, ["bucket"])
-        contrib.unpersist()
 
-    return write
+class CustomerPurchases(StatefulProcessor):
+    """Each customer's last purchase, spend and invoices seen so far; gives the new mart row of every customer of a batch."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.totals = handle.getValueState("totals", "last_purchase_date date, invoices long, units long")
+        self.invoices = handle.getMapState("invoices", "invoice_no string", "seen boolean")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: object) -> Iterator[pd.DataFrame]:
+        last, invoices, units = self.totals.get() or (None, 0, 0)
+        for lines in rows:
+            newest = lines["invoice_date"].max()
+            last = newest if last is None else max(last, newest)
+            units += int(lines["units"].sum())
+            for invoice in lines["invoice_no"].unique():
+                if not self.invoices.containsKey((invoice,)):
+                    self.invoices.updateValue((invoice,), (True,))
+                    invoices += 1
+        self.totals.update((last, invoices, units))
+        yield pd.DataFrame({"customer_id": [key[0]], "last_purchase_date": [last], "frequency": [invoices], "monetary": [units / MONEY_SCALE]})
+
+    def close(self) -> None:
+        """Nothing is held outside the state store."""
 
 
 def start_daily_sales(raw_stream: DataFrame, contrib_dir: str, mart_dir: str, checkpoint_dir: str) -> StreamingQuery:
@@ -138,14 +142,28 @@ def start_daily_sales(raw_stream: DataFrame, contrib_dir: str, mart_dir: str, ch
     )
 
 
-def start_customer_rfm(raw_stream: DataFrame, contrib_dir: str, mart_dir: str, checkpoint_dir: str) -> StreamingQuery:
-    """Keep each customer's last purchase, invoice count and spend current as lines stream in."""
-    return (
-        fact_stream(raw_stream)
-        .writeStream.foreachBatch(customer_rfm_batch_writer(contrib_dir, mart_dir))
-        .option("checkpointLocation", checkpoint_dir)
-        .start()
+def start_customer_rfm(raw_stream: DataFrame, mart_dir: str, checkpoint_dir: str) -> StreamingQuery:
+    """Keep each customer's last purchase, invoice count and spend current as lines stream in.
+
+    A micro-batch adds a folder with the new rows of its customers, which a re-run of the batch replaces.
+    """
+    spark = raw_stream.sparkSession
+    ship_package(spark)
+    lines = fact_stream(raw_stream).select("customer_id", "invoice_no", "invoice_date", money_units("total_amount").alias("units"))
+    current = lines.groupBy("customer_id").transformWithStateInPandas(
+        statefulProcessor=CustomerPurchases(), outputStructType=CUSTOMER_ROW, outputMode="Update", timeMode="None"
     )
+    before = spark.conf.get(STATE_STORE_CONF)
+    spark.conf.set(STATE_STORE_CONF, STATE_STORE)
+    try:
+        return (
+            current.writeStream.outputMode("update")
+            .foreachBatch(lambda batch, number: batch.write.mode("overwrite").parquet(f"{mart_dir}/batch_id={number}"))
+            .option("checkpointLocation", checkpoint_dir)
+            .start()
+        )
+    finally:
+        spark.conf.set(STATE_STORE_CONF, before)
 
 
 def read_daily_sales_mart(spark: SparkSession, mart_dir: str) -> DataFrame:
@@ -156,7 +174,8 @@ def read_daily_sales_mart(spark: SparkSession, mart_dir: str) -> DataFrame:
 def read_customer_rfm_mart(spark: SparkSession, mart_dir: str, as_of: dt.date | str) -> DataFrame:
     """The streamed customer mart with recency as of ``as_of``."""
     as_of_date = F.lit(str(as_of)).cast("date")
-    return spark.read.parquet(mart_dir).select(
+    latest = F.max_by(F.struct("last_purchase_date", "frequency", "monetary"), "batch_id").alias("row")
+    return spark.read.parquet(mart_dir).groupBy("customer_id").agg(latest).select("customer_id", "row.*").select(
         F.col("customer_id").cast("bigint"),
         "last_purchase_date",
         "frequency",
