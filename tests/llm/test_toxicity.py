@@ -34,6 +34,24 @@ def test_marked_words_are_found_in_held_out_rows(spark):
     assert [by_id[i].predicted for i in (10_000, 10_001, None, 10_002)] == [0, 0, 0, 1]
 
 
+def test_phrase_of_ordinary_words_is_found_in_held_out_rows(spark):
+    # made-up texts: both words are common everywhere, but only toxic texts hold them in this order
+    rng = random.Random(7)
+    words = [f"word{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(60)]
+    docs, labels = [], []
+    for i in range(900):
+        text = [rng.choice(words) for _ in range(60)] + ["silver", "stone", "spoon"][:: rng.choice((1, -1))]
+        rng.shuffle(text)
+        text = " ".join(text).replace("silver spoon", "spoon silver").split()
+        if i % 4 == 0:
+            text[30:32] = ["silver", "spoon"]
+        docs.append((i, " ".join(text)))
+        labels.append((i, int(i % 4 == 0)))
+    rows = toxicity_scores(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, toxic int")).collect()
+    held = [(r.predicted, r.doc_id % 4 == 0) for r in rows if r.held_out]
+    assert sum(p == t for p, t in held) >= 0.95 * len(held)
+
+
 def test_held_out_labels_are_not_read(spark):
     docs, labels = made_up(rows=120)
     df = spark.createDataFrame(docs, "doc_id long, text string, score double, label string")

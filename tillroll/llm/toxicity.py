@@ -1,8 +1,9 @@
 """Toxicity scores from two Kneser-Ney models, one of toxic and one of ordinary documents.
 
-A model judges an expression at two levels: the whole word, and its first letters.  At each level a class counts the
-documents that hold the item, takes a discount off every count, and hands what it took to a backoff distribution that
-both classes share.  So a rare word is judged by its beginning, and one that neither class knows says nearly nothing.
+A model judges an expression at three levels: two words in a row, the single word, and its first letters.  At each level
+a class counts the documents that hold the item, takes a discount off every count, and hands what it took to a backoff
+distribution that both classes share.  For pairs, that is how many different words the second word follows.  So a rare word is
+judged by its beginning, one that neither class knows says nearly nothing, and ordinary words can be toxic together.
 """
 
 from __future__ import annotations
@@ -16,16 +17,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.llm.hashing import LETTERS, hashed_runs, text_blocks
+from tillroll.llm.hashing import LETTERS, hashed_runs, mix, text_blocks
 from tillroll.llm.labels import MOST_LABELLED, labelled_texts
-from tillroll.llm.tables import read_table, stored, with_workers
+from tillroll.llm.tables import read_table, stored, with_workers, written
 
 #: Score from which a document counts as toxic.
 TOXIC_SCORE = 0.7
 STEM_BYTES = 4
 LEVELS = ("word", "stem")
 #: What a text's evidence consists of.
-EVIDENCE = ("mean", "surplus", "highest", "high")
+EVIDENCE = ("mean", "surplus", "highest", "high", "pair_surplus", "highest_pair")
+#: Pairs of words in fewer labelled documents are left out.
+LEAST_PAIR_DOCUMENTS = 2
 ORDINARY, TOXIC = 0, 1
 
 
@@ -42,15 +45,20 @@ class Level:
         self.totals = np.maximum(1, self.counts.sum(1))
         self.handed_on = np.maximum(1e-6, np.minimum(taken, self.counts).sum(1) / self.totals)
 
-    def log_ratio(self, hashes: np.ndarray, left_out: int | None = None) -> np.ndarray:
-        """Log of toxic over ordinary likelihood of each item; ``left_out``: the class of the text itself, if counted."""
+    def log_ratio(self, hashes: np.ndarray, left_out: int | None = None, shared: np.ndarray | None = None) -> np.ndarray:
+        """Log of toxic over ordinary likelihood of each item.
+
+        ``left_out``: the class of the text itself, if counted.  ``shared``: the items' backoff likelihoods, by default
+        from how many documents of either class hold them.
+        """
         counts = np.zeros((2, len(hashes)), np.int64)
         if len(self.items):
             at = np.minimum(np.searchsorted(self.items, hashes), len(self.items) - 1)
             counts = np.where(self.items[at] == hashes, self.counts[:, at], 0)
         if left_out is not None:
             counts[left_out] = np.maximum(0, counts[left_out] - 1)
-        shared = (counts.sum(0) + 0.5) / (self.totals.sum() + 0.5 * max(1, len(self.items)))
+        if shared is None:
+            shared = (counts.sum(0) + 0.5) / (self.totals.sum() + 0.5 * max(1, len(self.items)))
         own = np.maximum(0, counts - np.take_along_axis(self.discounts, np.minimum(counts, 3), 1))
         likelihood = own / self.totals[:, None] + self.handed_on[:, None] * shared
         return np.log(likelihood[TOXIC] / likelihood[ORDINARY])
@@ -63,9 +71,32 @@ def _discounts(counts: np.ndarray) -> np.ndarray:
     return np.array([0.0] + [np.clip(k - (k + 1) * base * having[k] / having[k - 1], 0.1, k - 0.01) for k in (1, 2, 3)])
 
 
+@dataclass
+class Followers:
+    """How many different words each word follows; ``words`` are sorted hashes."""
+
+    words: np.ndarray
+    counts: np.ndarray
+
+    def likelihood(self, hashes: np.ndarray) -> np.ndarray:
+        """Share of all different pairs that end in each word."""
+        found = np.zeros(len(hashes))
+        if len(self.words):
+            at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
+            found = np.where(self.words[at] == hashes, self.counts[at], 0)
+        return (found + 0.5) / (self.counts.sum() + 0.5 * max(1, len(self.words)))
+
+
+def _pairs(words: np.ndarray) -> np.ndarray:
+    """Hash of each two words in a row."""
+    return mix(words[:-1] * np.uint64(0x9FB21C651E98DF25) + words[1:])
+
+
 @dataclass
 class ToxicityModel:
     levels: list[Level]
+    pairs: Level
+    followers: Followers
     #: Intercept and weights of the evidence values.
     weights: np.ndarray
 
@@ -73,26 +104,32 @@ class ToxicityModel:
         """How much likelier the toxic model finds each text than the ordinary one, a row for each text.
 
         The log-likelihood ratio per word; its clearly positive part, over the root of the number of words; that of
-        the most toxic word; and the mean of the three highest.  All are 0 for texts without words.  ``labels`` are
-        the classes of texts that the model has counted: each is judged as if it hadn't been.
+        the most toxic word; the mean of the three highest; and for pairs of words, the positive part and the highest.  All
+        are 0 for texts without words.  ``labels`` are the classes of texts that the model has counted: each is judged as
+        if it hadn't been.
         """
         out = np.zeros((len(column), len(EVIDENCE)))
         for first, data, offsets in text_blocks(column):
             hashes, at = hashed_runs(data, offsets, LETTERS, (STEM_BYTES,))
-            ratios = self._ratios(hashes)
+            ratios, pairs = self._ratios(hashes)
             if labels is not None:
-                each = np.repeat(labels[first : first + len(at) - 1], np.diff(at))
-                ratios = np.where(each == TOXIC, self._ratios(hashes, TOXIC), self._ratios(hashes, ORDINARY))
+                each = np.repeat(labels[first : first + len(at) - 1], np.diff(at)) == TOXIC
+                toxic, ordinary = self._ratios(hashes, TOXIC), self._ratios(hashes, ORDINARY)
+                ratios, pairs = np.where(each, toxic[0], ordinary[0]), np.where(each[1:], toxic[1], ordinary[1])
             for row, (start, end) in enumerate(zip(at[:-1], at[1:]), first):
                 if end > start:
                     own = ratios[start:end]
                     high = np.unique(own)[-3:]
                     surplus = np.maximum(0, own - 1).sum() / np.sqrt(len(own))
-                    out[row] = own.mean(), surplus, high[-1], high.mean()
+                    both = pairs[start : end - 1] if end > start + 1 else np.zeros(1)
+                    pair_surplus = np.maximum(0, both - 1).sum() / np.sqrt(len(own))
+                    out[row] = own.mean(), surplus, high[-1], high.mean(), pair_surplus, both.max()
         return out
 
-    def _ratios(self, hashes: list[np.ndarray], left_out: int | None = None) -> np.ndarray:
-        return np.mean([level.log_ratio(own, left_out) for level, own in zip(self.levels, hashes)], axis=0)
+    def _ratios(self, hashes: list[np.ndarray], left_out: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Log ratios of all words, and of each with the next."""
+        words = np.mean([level.log_ratio(own, left_out) for level, own in zip(self.levels, hashes)], axis=0)
+        return words, self.pairs.log_ratio(_pairs(hashes[0]), left_out, self.followers.likelihood(hashes[0][1:]))
 
     def score(self, column: pa.Array) -> np.ndarray:
         return _probability(self.evidence(column), self.weights)
@@ -123,33 +160,39 @@ def _calibrated(evidence: np.ndarray, labels: np.ndarray) -> np.ndarray:
 
 
 def _item_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct words of each labelled text, and their distinct first letters, as hashes."""
+    """Distinct words, first letters and pairs of words of each labelled text, as hashes; ``ends_in``: a pair's second word."""
     for batch in batches:
         labels = batch.column("label").to_numpy(zero_copy_only=False)
         for first, data, offsets in text_blocks(batch.column("text")):
             hashes, at = hashed_runs(data, offsets, LETTERS, (STEM_BYTES,))
             for row, (start, end) in enumerate(zip(at[:-1], at[1:])):
-                for level, own in zip(LEVELS, hashes):
-                    items = np.unique(own[start:end]).view(np.int64)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([level] * len(items), pa.string()), pa.array(items), pa.array(np.full(len(items), labels[first + row], np.int32))],
-                        ["level", "item", "label"],
-                    )
+                items = [(level, np.unique(own[start:end]), None) for level, own in zip(LEVELS, hashes)]
+                pairs, at_word = np.unique(_pairs(hashes[0][start:end]), return_index=True)
+                items.append(("pair", pairs, hashes[0][start:end][1:][at_word]))
+                for level, own, ends in items:
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array([level] * len(own), pa.string()), pa.array(own.view(np.int64)),
+                        pa.nulls(len(own), pa.int64()) if ends is None else pa.array(ends.view(np.int64)),
+                        pa.array(np.full(len(own), labels[first + row], np.int32)),
+                    ], ["level", "item", "ends_in", "label"])
 
 
 def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     """Fit the two models and the score on ``labelled`` (``text``, ``label`` 1 for toxic), a bounded sample.
 
     Spark counts the documents of each class that hold each word; the driver gets one row for each distinct
-    word of the sample.  The score is fitted on evidence from which each text's own counts are taken out.
+    word of the sample, and for each pair of words in two or more of its documents.  The score is fitted on evidence from which each text's own counts are taken out.
     """
     labelled = stored(with_workers(labelled))
-    counts = (
-        labelled.mapInArrow(_item_batches, "level string, item long, label int")
-        .groupBy("level", "item").agg(*(
+    found = written(
+        labelled.mapInArrow(_item_batches, "level string, item long, ends_in long, label int")
+        .groupBy("level", "item", "ends_in").agg(*(
             F.count(F.when(F.col("label") == c, 1)).cast("int").alias(name) for c, name in ((ORDINARY, "ordinary"), (TOXIC, "toxic"))
-        )).toArrow()
+        ))
     )
+    often = (F.col("level") != "pair") | (F.col("ordinary") + F.col("toxic") >= LEAST_PAIR_DOCUMENTS)
+    counts = found.where(often).select("level", "item", "ordinary", "toxic").toArrow()
+    follow = found.where("level = 'pair'").groupBy("ends_in").agg(F.count("*").alias("words")).toArrow()
 
     def level(name: str) -> Level:
         own = counts.filter(pa.compute.equal(counts["level"], name))
@@ -157,7 +200,9 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
         order = np.argsort(items)
         return Level(items[order], np.stack([own[c].to_numpy()[order].astype(np.int64) for c in ("ordinary", "toxic")]))
 
-    model = ToxicityModel([level(name) for name in LEVELS], np.zeros(1))
+    words = follow["ends_in"].to_numpy().view(np.uint64)
+    followers = Followers(np.sort(words), follow["words"].to_numpy()[np.argsort(words)])
+    model = ToxicityModel([level(name) for name in LEVELS], level("pair"), followers, np.zeros(1))
     sent = labelled.sparkSession.sparkContext.broadcast(model)
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
