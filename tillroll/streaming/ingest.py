@@ -31,7 +31,6 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, St
 from tillroll.functions.aggregates import MONEY_SCALE, money_units, sum_of_units
 from tillroll.operators.cleaning import clean_transactions
 from tillroll.operators.warehouse import FACT_COLUMNS, fact_rows
-from tillroll.session import ship_package
 from tillroll.sources.tables import RAW_LINES_SCHEMA
 
 #: Keyed state with several parts per key is kept by this store.
@@ -108,28 +107,36 @@ def daily_sales_batch_writer(contrib_dir: str, mart_dir: str):
 CUSTOMER_ROW = "customer_id long, last_purchase_date date, frequency long, monetary double"
 
 
-class CustomerPurchases(StatefulProcessor):
-    """Each customer's last purchase, spend and invoices seen so far; gives the new mart row of every customer of a batch."""
+def customer_purchases() -> StatefulProcessor:
+    """The state kept for each customer.
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.totals = handle.getValueState("totals", "last_purchase_date date, invoices long, units long")
-        self.invoices = handle.getMapState("invoices", "invoice_no string", "seen boolean")
+    Its class is local, so it travels with the query: the process in which Spark prepares it can't import this package.
+    """
+
+    class CustomerPurchases(StatefulProcessor):
+        """Each customer's last purchase, spend and invoices seen so far; gives the new mart row of every customer of a batch."""
+
+        def init(self, handle: StatefulProcessorHandle) -> None:
+            self.totals = handle.getValueState("totals", "last_purchase_date date, invoices long, units long")
+            self.invoices = handle.getMapState("invoices", "invoice_no string", "seen boolean")
+
+        def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: object) -> Iterator[pd.DataFrame]:
+            last, invoices, units = self.totals.get() or (None, 0, 0)
+            for lines in rows:
+                newest = lines["invoice_date"].max()
+                last = newest if last is None else max(last, newest)
+                units += int(lines["units"].sum())
+                for invoice in lines["invoice_no"].unique():
+                    if not self.invoices.containsKey((invoice,)):
+                        self.invoices.updateValue((invoice,), (True,))
+                        invoices += 1
+            self.totals.update((last, invoices, units))
+            yield pd.DataFrame({"customer_id": [key[0]], "last_purchase_date": [last], "frequency": [invoices], "monetary": [units / MONEY_SCALE]})
 
-    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: object) -> Iterator[pd.DataFrame]:
-        last, invoices, units = self.totals.get() or (None, 0, 0)
-        for lines in rows:
-            newest = lines["invoice_date"].max()
-            last = newest if last is None else max(last, newest)
-            units += int(lines["units"].sum())
-            for invoice in lines["invoice_no"].unique():
-                if not self.invoices.containsKey((invoice,)):
-                    self.invoices.updateValue((invoice,), (True,))
-                    invoices += 1
-        self.totals.update((last, invoices, units))
-        yield pd.DataFrame({"customer_id": [key[0]], "last_purchase_date": [last], "frequency": [invoices], "monetary": [units / MONEY_SCALE]})
+        def close(self) -> None:
+            """Nothing is held outside the state store."""
 
-    def close(self) -> None:
-        """Nothing is held outside the state store."""
+    return CustomerPurchases()
 
 
 def start_daily_sales(raw_stream: DataFrame, contrib_dir: str, mart_dir: str, checkpoint_dir: str) -> StreamingQuery:
@@ -148,10 +155,9 @@ def start_customer_rfm(raw_stream: DataFrame, mart_dir: str, checkpoint_dir: str
     A micro-batch adds a folder with the new rows of its customers, which a re-run of the batch replaces.
     """
     spark = raw_stream.sparkSession
-    ship_package(spark)
     lines = fact_stream(raw_stream).select("customer_id", "invoice_no", "invoice_date", money_units("total_amount").alias("units"))
     current = lines.groupBy("customer_id").transformWithStateInPandas(
-        statefulProcessor=CustomerPurchases(), outputStructType=CUSTOMER_ROW, outputMode="Update", timeMode="None"
+        statefulProcessor=customer_purchases(), outputStructType=CUSTOMER_ROW, outputMode="Update", timeMode="None"
     )
     before = spark.conf.get(STATE_STORE_CONF)
     spark.conf.set(STATE_STORE_CONF, STATE_STORE)
