@@ -48,7 +48,33 @@ def test_taken_words(spark):
     assert sorted((r.doc_id or -1, r["size"]) for r in result) == sorted((i or -1, len((t or "").split())) for i, t, *_ in rows)
     assert all(0 <= r.taken <= 3 * r["size"] for r in result)
     for target in {r.target for r in result}:
-        assert sum(r.taken for r in result if r.target == target) == pytest.approx(target, abs=3 * 256)
+        assert sum(r.taken for r in result if r.target == target) == pytest.approx(target, abs=1)
     again = mixed_documents(docs.repartition(7)).collect()
     assert sorted(map(str, again)) == sorted(map(str, result))
     assert mixed_documents(docs.limit(0)).collect() == []
+
+
+def test_shards_hold_each_source_by_its_share(spark):
+    targets = spark.createDataFrame([(0, 256 * 9000, 256.0 * 9000), (1, 256 * 9000, 256.0 * 27_000)], "place int, source_size long, target double")
+    counts = {(r.shard, r.place): r["count"] for r in mixture_slots(targets).groupBy("shard", "place").count().collect()}
+    shards = {shard for shard, _ in counts}
+    assert shards == set(range(9))
+    for shard in shards:
+        # 1,000 and 3,000 slots a shard on average; the bounds are five standard deviations
+        assert abs(counts[shard, 0] - 1000) < 150 and abs(counts[shard, 1] - 3000) < 260
+    assert len({counts[shard, 0] for shard in shards}) > 1
+
+
+def test_whole_documents_go_to_the_shards_that_take_their_first_word(spark):
+    docs = spark.createDataFrame([(i, "word " * 600, "ab"[i % 2]) for i in range(6000)], "doc_id long, text string, source string")
+    result = mixed_documents(docs).collect()
+    shards = {}
+    for r in result:
+        assert len(r.shards) <= 3 and r.shards == sorted(r.shards)
+        for shard in r.shards:
+            shards.setdefault(shard, [0, 0])[r.doc_id % 2] += 1
+    assert set(shards) == set(range(4))
+    assert all(1.5 < b / a < 2.7 for a, b in shards.values())
+    for odd in (0, 1):
+        own = [r for r in result if r.doc_id % 2 == odd]
+        assert sum(600 * len(r.shards) for r in own) == pytest.approx(own[0].target, rel=0.05)

@@ -79,37 +79,44 @@ def laid_out(sizes: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def mixture_slots(targets: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 0) -> DataFrame:
-    """Slots of the mix: (``shard``, ``place``, ``slot``, ``block``), one for each block taken from a source.
+    """Slots of the mix: (``shard``, ``place``, ``slot``, ``block``, ``words``), one for each block taken from a source.
 
-    A source gets as many slots as bring its words to the target.  Each falls on a random shard, so the
-    sources' counts in a shard are a multinomial draw while every source's total stays exact.  Slots map to
-    the source's blocks through one permutation after another: no block is taken again before all are.
+    A source gets as many slots as its target fills; the last one takes only the first ``words`` words of its
+    block, so that the target is met to the word.  Each slot falls on a random shard: the sources' counts in a
+    shard are a multinomial draw while every source's total stays exact.  Slots map to the source's blocks
+    through one permutation after another, so no block is taken again before all are.  A last block that isn't
+    full comes last in each turn.
     """
-    blocks = F.ceil(F.col("source_size") / block_words)
-    wanted = targets.where("source_size > 0").withColumn("blocks", blocks).withColumn(
-        "slots", F.least(F.round(F.col("target") * F.col("blocks") / F.col("source_size")).cast("long"), MOST_PASSES * F.col("blocks"))
-    ).withColumn("shards", F.greatest(F.lit(1), F.ceil(F.sum("slots").over(Window.partitionBy()) / SHARD_BLOCKS)))
+    size = F.col("source_size")
+    wanted = targets.where("source_size > 0").select(
+        "place", F.ceil(size / block_words).alias("blocks"), F.floor(size / block_words).alias("full_blocks"),
+        F.floor(F.round("target") / size).alias("turns"), F.pmod(F.round("target").cast("long"), size).alias("rest"),
+    ).withColumn("slots", F.col("turns") * F.col("blocks") + F.ceil(F.col("rest") / block_words)).withColumn(
+        "shards", F.greatest(F.lit(1), F.ceil(F.sum("slots").over(Window.partitionBy()) / SHARD_BLOCKS))
+    )
     chunks = wanted.where("slots > 0").withColumn(
         "chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("slots") - 1) / SLOT_CHUNK)))
     ).repartition(int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions")), "place", "chunk")
     first = F.col("chunk") * SLOT_CHUNK
     slots = chunks.withColumn("slot", F.explode(F.sequence(first, F.least(first + SLOT_CHUNK, F.col("slots")) - 1)))
-    turn = F.floor(F.col("slot") / F.col("blocks"))
+    turn, at, full = F.floor(F.col("slot") / F.col("blocks")), F.col("slot") % F.col("blocks"), F.col("full_blocks")
     return slots.select(
         F.pmod(F.xxhash64(F.lit(seed), "place", "slot"), "shards").alias("shard"), "place", "slot",
-        permuted(F.col("slot") % F.col("blocks"), F.col("blocks"), F.xxhash64(F.lit(seed), "place", turn)).alias("block"),
+        F.when(at < full, permuted(at, F.greatest(full, F.lit(1)), F.xxhash64(F.lit(seed), "place", turn))).otherwise(at).alias("block"),
+        F.when(turn < F.col("turns"), block_words).otherwise(F.least(F.lit(block_words), F.col("rest") - at * block_words)).alias("words"),
     )
 
 
 def mixed_documents(
     docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, block_words: int = BLOCK_WORDS, seed: int = 0
 ) -> DataFrame:
-    """How many words a mix of all sources takes of each row of ``docs`` (``doc_id``, ``text``, ``source``).
+    """What a mix of all sources takes of each row of ``docs`` (``doc_id``, ``text``, ``source``).
 
     A document's size is its number of words, runs of characters other than ASCII white space.  Each source's
     documents are packed into blocks of ``block_words`` words, which the slots of the mix name by index.
-    Returns ``doc_id``, ``size``, ``source_size``, ``target`` (words wanted of its source) and ``taken`` (words
-    taken, repeats counted; at most three times ``size``), a row per row of ``docs``.
+    Returns, a row per row of ``docs``: ``doc_id``, ``size``, ``source_size``, ``target`` (words wanted of its
+    source), ``taken`` (words taken, repeats counted; at most three times ``size``) and ``shards``, the output
+    shards that get the whole document where a mix isn't to cut texts: those that take its first word.
 
     The result depends on the rows and ``seed`` alone.  Null and blank texts have size 0 and give nothing.  A
     null source is a source.  Repeated rows count each.  Other columns are ignored.
@@ -118,23 +125,28 @@ def mixed_documents(
     targets = stored(source_targets(sizes, weights))
     placed = laid_out(sizes, targets)
     # few rows become many slots, so their estimated size is far too small to decide on a broadcast
-    copies = mixture_slots(targets, block_words, seed).groupBy("place", "block").agg(F.count("*").alias("copies")).hint("merge")
-    first, last = F.floor(F.col("start") / block_words), F.floor((F.col("start") + F.col("size") - 1) / block_words)
-    block_start = F.col("block") * block_words
-    words = F.least(F.col("start") + F.col("size"), block_start + block_words) - F.greatest("start", block_start)
+    draws = mixture_slots(targets, block_words, seed).groupBy("place", "block").agg(
+        F.collect_list(F.struct("shard", "words")).alias("draws")
+    ).hint("merge")
+    start, end, block_start = F.col("start"), F.col("start") + F.col("size"), F.col("block") * block_words
+    first, last = F.floor(start / block_words), F.floor((end - 1) / block_words)
+    words = F.aggregate("draws", F.lit(0).cast("long"), lambda so_far, draw: so_far + F.greatest(
+        F.lit(0), F.least(end, block_start + draw["words"]) - F.greatest(start, block_start)
+    ))
+    begun = F.filter("draws", lambda draw: (start >= block_start) & (start < block_start + draw["words"]))
     own = ["doc_id", "size", "source_size", "target"]
+    nowhere = F.array().cast("array<bigint>")
     taken = (
         placed.where("size > 0").withColumn("block", F.explode(F.sequence(first, last)))
-        .join(copies, ["place", "block"], "left")
-        .groupBy(*own, "place", "start").agg(F.sum(words * F.coalesce("copies", F.lit(0))).alias("taken"))
+        .join(draws, ["place", "block"], "left")
+        .groupBy(*own, "place", "start").agg(
+            F.coalesce(F.sum(words), F.lit(0)).alias("taken"),
+            F.coalesce(F.max(F.array_sort(F.transform(begun, lambda draw: draw["shard"]))), nowhere).alias("shards"),
+        )
+    )
+    return taken.select(*own, "taken", "shards").unionByName(
+        placed.where("size = 0").select(*own, F.lit(0).cast("long").alias("taken"), nowhere.alias("shards"))
     )
-    return taken.select(*own, "taken").unionByName(placed.where("size = 0").select(*own, F.lit(0).cast("long").alias("taken")))
-
-
-def whole_copies(seed: int = 0) -> Column:
-    """Times a whole document appears in the mix, from its ``taken`` and ``size``: rounded at random, right on average."""
-    chance = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 20)) / (1 << 20)
-    return F.when(F.col("size") > 0, F.floor(F.col("taken") / F.col("size") + chance)).otherwise(0).cast("int")
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
