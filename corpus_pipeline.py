@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.exact_duplicates import exact_duplicates, normalized
-from tillroll.llm.mixing import mixed_documents, whole_copies
+from tillroll.llm.mixing import mixed_documents
 from tillroll.llm.near_duplicates import near_duplicates
 from tillroll.llm.pieces import encode_documents
 from tillroll.llm.tables import read_table
@@ -42,14 +42,14 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Whole documents, repeated or left out so that their sources' words come near the target weights.
 
-    Of the words that the mix takes of a document, whole multiples of its size become copies, and the rest one
-    more copy with the matching chance.
+    A document goes to each output shard that takes its first word.  The rows of a shard lie together.
     """
-    taken = mixed_documents(docs).withColumn("copies", whole_copies()).where("copies > 0")
-    copies = taken.groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("copies").alias("copies"))
+    shards = F.max(F.struct(F.size("shards").alias("copies"), "shards"))["shards"]
+    copies = mixed_documents(docs).groupBy(F.col("doc_id").alias("taken_id")).agg(shards.alias("shards"))
     return (
         docs.select(F.struct("*").alias("row")).join(copies, F.col("row.doc_id").eqNullSafe(F.col("taken_id")))
-        .select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+        .select("row", F.explode("shards").alias("shard"))
+        .repartition("shard").sortWithinPartitions("shard").select("row.*")
     )
 
 
