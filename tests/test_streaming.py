@@ -25,7 +25,7 @@ def test_streams_survive_restart(spark, data_root, scratch_dir):
     def start_all():
         return [
             ingest.start_fact_ingest(ingest.raw_line_stream(spark, landing), f"{run}/fact", f"{run}/ck_fact"),
-            ingest.start_daily_sales(ingest.raw_line_stream(spark, landing), f"{run}/c_daily", f"{run}/daily", f"{run}/ck_daily"),
+            ingest.start_daily_sales(ingest.raw_line_stream(spark, landing), f"{run}/daily", f"{run}/ck_daily"),
             ingest.start_customer_rfm(ingest.raw_line_stream(spark, landing), f"{run}/rfm", f"{run}/ck_rfm"),
         ]
 
@@ -54,9 +54,8 @@ def test_streams_survive_restart(spark, data_root, scratch_dir):
 
 def test_replayed_batch_is_not_counted_twice(spark, data_root, scratch_dir):
     raw = InputTables(spark, f"{data_root}/sf0.001").invoice_lines()
-    batch = ingest.fact_stream(raw)
-    writer = ingest.daily_sales_batch_writer(f"{scratch_dir}/c", f"{scratch_dir}/m")
-    writer(batch, 0)
-    writer(batch, 0)
-    got = ingest.read_daily_sales_mart(spark, f"{scratch_dir}/m").collect()
+    changes = ingest.daily_changes(ingest.fact_stream(raw))
+    ingest.write_daily_changes(changes, 0, scratch_dir)
+    ingest.write_daily_changes(changes, 0, scratch_dir)
+    got = ingest.read_daily_sales_mart(spark, scratch_dir).collect()
     assert _sorted(got) == _sorted(marts.daily_sales(warehouse.fact_rows(cleaning.clean_transactions(raw))).collect())

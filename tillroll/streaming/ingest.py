@@ -6,13 +6,11 @@ The fact stream writes through Spark's file sink, whose commit log makes each
 micro-batch appear exactly once, even when a batch is re-run after a restart
 from the checkpoint.
 
-The daily mart uses ``foreachBatch``.  Each micro-batch is reduced to one
-contribution per day and invoice and written with dynamic partition overwrite
-into a contributions table partitioned by month and batch id, so a re-run of the
-same batch id replaces its own rows instead of adding them again.  The days of
-the months the batch touched are then recomputed from the contributions and
-replaced: late lines update their own day whenever they arrive, and an invoice
-whose lines arrive in several exports still counts once.
+The daily mart stores changes.  Each micro-batch adds a folder with what it brought
+to each day: revenue, and invoices not seen before on that day, which a state store
+tells apart.  A re-run of the same batch id replaces its own folder, and no batch
+reads what earlier ones wrote.  Late lines update their own day whenever they
+arrive, and an invoice whose lines arrive in several exports counts once.
 
 The customer mart keeps its sums in a state store, by customer, so a
 micro-batch reads and writes only its own customers.
@@ -26,7 +24,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from tillroll.functions.aggregates import MONEY_SCALE, money_units, sum_of_units
 from tillroll.operators.cleaning import clean_transactions
@@ -64,44 +62,31 @@ def start_fact_ingest(raw_stream: DataFrame, fact_dir: str, checkpoint_dir: str)
     )
 
 
-def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
-
+def daily_changes(facts: DataFrame) -> DataFrame:
+    """What each row of ``facts`` adds to its day: (``date``, ``units`` of money, ``orders``).
 
-def _touched(batch: DataFrame, column: str) -> list:
-    """The distinct coarse keys of one micro-batch (months or buckets: a short list)."""
-    return [r[0] for r in batch.select(column).distinct().collect()]
+    The first row of an invoice on a day adds an order; on a stream, the state store remembers which came before.
+    """
+    day, nothing = F.col("invoice_date").alias("date"), F.lit(0).cast("long")
+    spent = facts.select(day, money_units("total_amount").alias("units"), nothing.alias("orders"))
+    invoices = facts.where("invoice_no is not null").select("invoice_date", "invoice_no").dropDuplicates(["invoice_date", "invoice_no"])
+    return spent.unionByName(invoices.select(day, nothing.alias("units"), F.lit(1).cast("long").alias("orders")))
 
 
-def daily_sales_batch_writer(contrib_dir: str, mart_dir: str):
-    """A ``foreachBatch`` function maintaining the daily sales mart (date, revenue, orders)."""
+def write_daily_changes(changes: DataFrame, batch_id: int, mart_dir: str) -> None:
+    """Store the changes of one micro-batch, a row per day; a re-run of the batch replaces them."""
+    days = changes.groupBy("date").agg(F.sum("units").alias("units"), F.sum("orders").alias("orders"))
+    days.write.mode("overwrite").parquet(f"{mart_dir}/batch_id={batch_id}")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        facts = batch.select("invoice_date", "invoice_no", "total_amount")
-        contrib = (
-            facts.groupBy("invoice_date", "invoice_no")
-            .agg(F.sum(money_units("total_amount")).alias("amount"))
-            .withColumn("month", F.date_format("invoice_date", "yyyy-MM"))
-            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        ).persist()
-        months = _touched(contrib, "month")
-        if months:
-            _overwrite_partitions(contrib, contrib_dir, ["month", "batch_id"])
-            every = spark.read.parquet(contrib_dir).where(F.col("month").isin(months))
-            mart = every.groupBy("month", F.col("invoice_date").alias("date")).agg(
-                sum_of_units("amount").alias("revenue"),
-                F.countDistinct("invoice_no").cast("bigint").alias("orders"),
-            )
-            _overwrite_partitions(mart, mart_dir, ["month"])
-        contrib.unpersist()
 
-    return write
+def _start_with_state(writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
+    """Start a query whose state is kept on disk, so that it may outgrow memory."""
+    before = spark.conf.get(STATE_STORE_CONF)
+    spark.conf.set(STATE_STORE_CONF, STATE_STORE)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(STATE_STORE_CONF, before)
 
 
 CUSTOMER_ROW = "customer_id long, last_purchase_date date, frequency long, monetary double"
@@ -139,13 +124,13 @@ def customer_purchases() -> StatefulProcessor:
     return CustomerPurchases()
 
 
-def start_daily_sales(raw_stream: DataFrame, contrib_dir: str, mart_dir: str, checkpoint_dir: str) -> StreamingQuery:
+def start_daily_sales(raw_stream: DataFrame, mart_dir: str, checkpoint_dir: str) -> StreamingQuery:
     """Keep the daily sales mart current as lines stream in."""
-    return (
-        fact_stream(raw_stream)
-        .writeStream.foreachBatch(daily_sales_batch_writer(contrib_dir, mart_dir))
-        .option("checkpointLocation", checkpoint_dir)
-        .start()
+    return _start_with_state(
+        daily_changes(fact_stream(raw_stream))
+        .writeStream.foreachBatch(lambda batch, number: write_daily_changes(batch, number, mart_dir))
+        .option("checkpointLocation", checkpoint_dir),
+        raw_stream.sparkSession,
     )
 
 
@@ -154,27 +139,23 @@ def start_customer_rfm(raw_stream: DataFrame, mart_dir: str, checkpoint_dir: str
 
     A micro-batch adds a folder with the new rows of its customers, which a re-run of the batch replaces.
     """
-    spark = raw_stream.sparkSession
     lines = fact_stream(raw_stream).select("customer_id", "invoice_no", "invoice_date", money_units("total_amount").alias("units"))
     current = lines.groupBy("customer_id").transformWithStateInPandas(
         statefulProcessor=customer_purchases(), outputStructType=CUSTOMER_ROW, outputMode="Update", timeMode="None"
     )
-    before = spark.conf.get(STATE_STORE_CONF)
-    spark.conf.set(STATE_STORE_CONF, STATE_STORE)
-    try:
-        return (
-            current.writeStream.outputMode("update")
-            .foreachBatch(lambda batch, number: batch.write.mode("overwrite").parquet(f"{mart_dir}/batch_id={number}"))
-            .option("checkpointLocation", checkpoint_dir)
-            .start()
-        )
-    finally:
-        spark.conf.set(STATE_STORE_CONF, before)
+    return _start_with_state(
+        current.writeStream.outputMode("update")
+        .foreachBatch(lambda batch, number: batch.write.mode("overwrite").parquet(f"{mart_dir}/batch_id={number}"))
+        .option("checkpointLocation", checkpoint_dir),
+        raw_stream.sparkSession,
+    )
 
 
 def read_daily_sales_mart(spark: SparkSession, mart_dir: str) -> DataFrame:
     """The streamed daily mart in date order."""
-    return spark.read.parquet(mart_dir).select("date", "revenue", "orders").orderBy("date")
+    return spark.read.parquet(mart_dir).groupBy("date").agg(
+        sum_of_units("units").alias("revenue"), F.sum("orders").alias("orders")
+    ).orderBy("date")
 
 
 def read_customer_rfm_mart(spark: SparkSession, mart_dir: str, as_of: dt.date | str) -> DataFrame:
