@@ -53,6 +53,8 @@ MERGED_FACT_SCHEMA = T.StructType(
         T.StructField("month", T.StringType()),
     ]
 )
+#: Where the lines of an invoice lie in the merged fact.
+MERGED_KEY_SCHEMA = T.StructType([T.StructField(name, MERGED_FACT_SCHEMA[name].dataType) for name in ("invoice_no", "export_id", "month")])
 
 DIM_CUSTOMER_SCHEMA = T.StructType(
     [T.StructField("customer_id", T.LongType()), T.StructField("country", T.StringType())]
@@ -168,8 +170,11 @@ def merge_resent_invoices(wh: Warehouse, clean: DataFrame, exports: DataFrame, t
     nothing, and merging exports one by one equals merging them at once.
 
     The table is partitioned by invoice month.  A merge rewrites the months of its
-    incoming lines and those that hold earlier copies of them, found by key; the
-    files of other months stay.
+    incoming lines and those that hold earlier copies of them; the files of other
+    months stay.  ``<table>_keys`` tells where copies are: it has a row for each
+    invoice, export and month, so the lines themselves aren't searched.  Keys are written
+    before the lines they stand for, so a merge stopped in between leaves keys too
+    many, never too few.
     """
     month = F.coalesce(F.date_format("invoice_date", "yyyy-MM"), F.lit("undated"))
     columns = MERGED_FACT_SCHEMA.fieldNames()
@@ -179,17 +184,24 @@ def merge_resent_invoices(wh: Warehouse, clean: DataFrame, exports: DataFrame, t
         .withColumn("month", month).select(*columns)
     )
     had_table = wh.exists(table)
+    incoming = combined = reliable_checkpoint(combined)
+    keys = incoming.select(*MERGED_KEY_SCHEMA.fieldNames())
     if had_table:
-        incoming = combined = reliable_checkpoint(combined)
         stored = wh.read(table, MERGED_FACT_SCHEMA).where("invoice_no is not null")
+        if not wh.exists(f"{table}_keys"):
+            wh.overwrite_partitions(stored.select(*keys.columns).distinct(), f"{table}_keys", ["month"])
+        known = wh.read(f"{table}_keys", MERGED_KEY_SCHEMA)
         invoices = incoming.where("invoice_no <> 'nan'").select("invoice_no").distinct()
         merged_again = incoming.select("export_id").distinct()
         touched = reliable_checkpoint(
             incoming.select("month")
-            .union(stored.join(invoices, "invoice_no", "left_semi").select("month"))
-            .union(stored.join(merged_again, "export_id", "left_semi").select("month"))
+            .union(known.join(invoices, "invoice_no", "left_semi").select("month"))
+            .union(known.join(merged_again, "export_id", "left_semi").select("month"))
             .distinct()
         )
+        keys = keys.union(known.join(F.broadcast(touched), "month", "left_semi").select(*keys.columns))
+    wh.overwrite_partitions(reliable_checkpoint(keys.distinct()).hint("rebalance", "month"), f"{table}_keys", ["month"])
+    if had_table:
         kept = stored.join(F.broadcast(touched), "month", "left_semi").join(merged_again, "export_id", "left_anti")
         combined = incoming.unionByName(kept)
     # Lines without an invoice number are all kept and skip the per-invoice
