@@ -72,18 +72,17 @@ def normalize_headers(df: DataFrame) -> DataFrame:
 def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw invoice lines with every cell as text, headers normalised.
 
-    The file schema is read first only to map headers; the scan itself applies
-    the all-text schema, so a numeric-looking column stays text.
+    Files whose cells are stored as anything but text are refused: a number or date
+    no longer shows how the export wrote it.
     """
-    header = normalize_headers(spark.read.parquet(path).limit(0))
-    missing = [c for c in RAW_COLUMNS if c not in header.columns]
+    raw = normalize_headers(spark.read.parquet(path))
+    missing = [c for c in RAW_COLUMNS if c not in raw.columns]
     if missing:
         raise ValueError(f"export lines at {path} lack columns {missing}")
-    raw = normalize_headers(spark.read.parquet(path))
-    return raw.select(
-        F.col("export_id").cast("bigint").alias("export_id"),
-        *[F.col(c).cast("string").alias(c) for c in RAW_TEXT_COLUMNS],
-    )
+    typed = [c for c in RAW_TEXT_COLUMNS if raw.schema[c].dataType != T.StringType()]
+    if typed:
+        raise ValueError(f"export lines at {path} hold columns that are not text: {typed}")
+    return raw.select(F.col("export_id").cast("bigint").alias("export_id"), *RAW_TEXT_COLUMNS)
 
 
 def read_line_exports(spark: SparkSession, path: str) -> DataFrame:
