@@ -52,6 +52,19 @@ def test_models_learn_planted_churn(spark):
         assert abs(sum(model.importances) - 1) < 1e-9
 
 
+def test_boosted_stumps_do_not_grow_with_customers(spark, monkeypatch):
+    fitted = []
+    fit = churn.DecisionTreeClassifier.fit
+    monkeypatch.setattr(churn.DecisionTreeClassifier, "fit", lambda self, data: fitted.append(data.count()) or fit(self, data))
+    labelled = churn.with_split(churn.churn_labels(planted_fact(spark), dt.date(2024, 6, 30), 90))
+    train = churn.packed(churn.model_features(labelled))
+    once = churn.fit_adaboost(train, rounds=3)
+    copies = churn.fit_adaboost(train.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(20)))), rounds=3)
+    assert fitted[:3] == fitted[3:] and train.rdd.getNumPartitions() == 1
+    scores = [sorted((r["customer_id"], round(r["probability"], 9)) for r in m.probability(train).collect()) for m in (once, copies)]
+    assert scores[0] == scores[1]
+
+
 def test_metrics_are_exact(spark):
     rows = [
         ("m", 1, 0.9), ("m", 1, 0.6), ("m", 0, 0.6), ("m", 0, 0.2), ("m", 1, 0.4), ("m", 0, 0.1),

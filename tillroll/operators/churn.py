@@ -23,7 +23,8 @@ from pyspark.ml.classification import (
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -35,6 +36,10 @@ FEATURES = ["recency", "frequency", "monetary"]
 MODEL_NAMES = ["logistic", "forest", "adaboost", "boosted"]
 TRAIN_PERCENT = 80
 SEED = 42
+#: Customers per partition of the training and test sets: tree models run several jobs over them for every tree.
+ROWS_PER_PARTITION = 50_000
+#: Values of a feature that boosted stumps tell apart, as many as MLlib's trees do.
+BINS = 32
 
 
 def churn_labels(fact: DataFrame, cutoff: dt.date | str, horizon_days: int = 90) -> DataFrame:
@@ -84,6 +89,16 @@ def model_features(labelled: DataFrame) -> DataFrame:
     )
 
 
+def packed(features: DataFrame) -> DataFrame:
+    """``features`` cached in few partitions, sized for one task each."""
+    computed = features.persist()
+    partitions = max(1, -(-computed.count() // ROWS_PER_PARTITION))
+    few = computed.repartition(partitions, "customer_id").sortWithinPartitions("customer_id").persist()
+    few.count()
+    computed.unpersist()
+    return few
+
+
 def _vectors(df: DataFrame, cols: list[str] = FEATURES) -> DataFrame:
     return VectorAssembler(inputCols=cols, outputCol="features").transform(df)
 
@@ -176,21 +191,52 @@ def published_model(wh: Warehouse) -> tuple[ChurnModel, dt.date, float]:
     return _boosted(GBTClassificationModel.load(row["path"])), row["cutoff"], row["auc"]
 
 
+def _bin_edges(train: DataFrame) -> dict[str, list[float]]:
+    """Upper edges of up to ``BINS`` about equally filled bins of each feature; the last bin is open."""
+    shares = F.array(*[F.lit(i / BINS) for i in range(1, BINS)])
+    row = train.agg(*[F.percentile_approx(c, shares).alias(c) for c in FEATURES]).first()
+    return {c: sorted(set(row[c] or [])) for c in FEATURES}
+
+
+def _bin(feature: str, edges: list[float]) -> Column:
+    """Number of the bin that a feature's value lies in."""
+    above = F.filter(F.array(*map(F.lit, edges)).cast("array<double>"), lambda edge: edge < F.col(feature))
+    return F.size(above)
+
+
 def fit_adaboost(train: DataFrame, rounds: int = 50, checkpoint_every: int = 10) -> ChurnModel:
     """Discrete AdaBoost over depth-1 trees.
 
     Each round fits a stump to the current weights, measures its weighted error
     in one aggregate, and raises the weights of the rows it misclassified.  The
     score is the alpha-weighted vote of the stumps (each voting -1 or +1), and
-    the probability is its logistic transform.  The reweighted table is cached
-    each round and written to the checkpoint folder every ``checkpoint_every``
-    rounds, so a lost executor recomputes at most that many rounds.
+    the probability is its logistic transform.
+
+    Features count by bin.  Customers with equal bins and label are classified
+    alike in every round, so they share one row that weighs as much as all of
+    them: the rounds run over at most ``2 * BINS ** 3`` rows however many customers
+    there are.  A stump looks at one feature, so all votes together are one
+    number per feature and bin.  The reweighted table is cached each round and
+    written to the checkpoint folder every ``checkpoint_every`` rounds.
     """
-    data = _vectors(train).select("features", "label", F.lit(1.0).alias("w")).persist()
+    edges = _bin_edges(train)
+    alike = train.select(*[_bin(c, edges[c]).cast("double").alias(c) for c in FEATURES], "label").groupBy(*FEATURES, "label")
+    data = _vectors(alike.agg(F.count("*").cast("double").alias("w")).coalesce(1)).select("features", "label", "w").persist()
     previous = None
-    stumps: list[tuple[Model, float]] = []
+    votes = {c: [0.0] * (len(edges[c]) + 1) for c in FEATURES}
+    weights = [0.0] * len(FEATURES)
+
+    def add(stump: Model, alpha: float) -> None:
+        importances = stump.featureImportances.toArray()
+        feature = int(importances.argmax())
+        for place in range(len(votes[FEATURES[feature]])):
+            at = Vectors.dense([float(place) if i == feature else 0.0 for i in range(len(FEATURES))])
+            votes[FEATURES[feature]][place] += alpha * (2 * stump.predict(at) - 1)
+        for i, v in enumerate(importances):
+            weights[i] += alpha * float(v)
+
     for r in range(rounds):
-        stump = DecisionTreeClassifier(maxDepth=1, weightCol="w", seed=SEED).fit(data)
+        stump = DecisionTreeClassifier(maxDepth=1, maxBins=BINS, weightCol="w", seed=SEED).fit(data)
         # The fit has materialised this round's weights; the older table can go.
         if previous is not None:
             previous.unpersist()
@@ -199,10 +245,12 @@ def fit_adaboost(train: DataFrame, rounds: int = 50, checkpoint_every: int = 10)
         row = pred.agg(F.sum("w").alias("total"), F.sum(F.col("w") * F.col("_miss")).alias("wrong")).first()
         err = (row["wrong"] or 0.0) / row["total"] if row["total"] else 0.5
         if err >= 0.5:
+            if r == 0:
+                add(stump, 1.0)
             break
         err = max(err, 1e-10)
         alpha = 0.5 * math.log((1 - err) / err)
-        stumps.append((stump, alpha))
+        add(stump, alpha)
         if err <= 1e-10:
             break
         factor = F.exp(F.lit(alpha) * (2 * F.col("_miss") - 1))
@@ -211,23 +259,11 @@ def fit_adaboost(train: DataFrame, rounds: int = 50, checkpoint_every: int = 10)
     if previous is not None:
         previous.unpersist()
     data.unpersist()
-    if not stumps:
-        stump = DecisionTreeClassifier(maxDepth=1, seed=SEED).fit(_vectors(train))
-        stumps = [(stump, 1.0)]
 
     def score(vectors: DataFrame) -> DataFrame:
-        out = vectors.withColumn("_f", F.lit(0.0))
-        for i, (stump, alpha) in enumerate(stumps):
-            out = stump.setPredictionCol(f"_p{i}").setProbabilityCol(f"_pp{i}").setRawPredictionCol(f"_r{i}").transform(out)
-            out = out.withColumn("_f", F.col("_f") + F.lit(alpha) * (2 * F.col(f"_p{i}") - 1)).drop(
-                f"_p{i}", f"_pp{i}", f"_r{i}"
-            )
-        return out.withColumn("probability", 1 / (1 + F.exp(-2 * F.col("_f")))).drop("_f")
+        vote = sum(F.get(F.array(*map(F.lit, votes[c])), _bin(c, edges[c])) for c in FEATURES)
+        return vectors.withColumn("probability", 1 / (1 + F.exp(-2 * vote)))
 
-    weights = [0.0] * len(FEATURES)
-    for stump, alpha in stumps:
-        for i, v in enumerate(stump.featureImportances.toArray()):
-            weights[i] += alpha * float(v)
     return ChurnModel("adaboost", score, _normalised(weights))
 
 
