@@ -1,6 +1,7 @@
 """Incremental loads, merges, staging and JSON output are repeatable and lose nothing."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
@@ -143,3 +144,14 @@ def test_materialize_a_mart_from_sql(spark, data_root, scratch_dir):
     first = wh.materialize(query, "mart_orders").count()
     # Rebuilding replaces the table rather than adding to it.
     assert wh.materialize(query, "mart_orders").count() == first > 0
+
+
+def test_tables_stored_at_the_same_time_disturb_nobody(spark, scratch_dir):
+    wh = Warehouse(spark, scratch_dir)
+    first = wh.replace(spark.range(3), "forecast")
+    with ThreadPoolExecutor(4) as pool:
+        versions = list(pool.map(lambda n: wh.replace(spark.range(n), "forecast"), range(4, 12)))
+        list(pool.map(lambda n: wh.add_entry(spark.range(n, n + 1), "log"), range(8)))
+    assert first.count() == 3 and [v.count() for v in versions] == list(range(4, 12))
+    assert wh.replace(spark.range(20), "forecast").count() == wh.read("forecast").count() == 20
+    assert sorted(r.id for r in wh.entries("log", spark.range(1).schema).collect()) == list(range(8))
