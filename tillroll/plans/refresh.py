@@ -84,7 +84,7 @@ LOG_TABLE = "refresh_log"
 
 def _open_run(wh: Warehouse, steps: list, variant: str) -> tuple[str, set[str]]:
     """The run to continue, or a new run id: the latest run, if it is of this variant and has steps left."""
-    log = wh.read_or_empty(LOG_TABLE, LOG_SCHEMA)
+    log = wh.entries(LOG_TABLE, LOG_SCHEMA)
     runs = log.groupBy("run_id").agg(F.max("finished_at").alias("t"))
     latest = runs.orderBy(F.col("t").desc()).first()
     if latest is not None and latest["run_id"].startswith(f"{variant}-"):
@@ -121,12 +121,12 @@ def refresh_all(
             start = time.time()
             rows = job(spark, data_dir).count()
             entry = [(run_id, step_no, name, int(rows), round(time.time() - start, 3), dt.datetime.now())]
-            wh.append(spark.createDataFrame(entry, LOG_SCHEMA), LOG_TABLE)
+            wh.add_entry(spark.createDataFrame(entry, LOG_SCHEMA), LOG_TABLE)
             ran += 1
             loaded = loaded or name in LOAD_STEPS
     finally:
         spark.conf.set(FACT_SOURCE_CONF, previous_source)
-    log = wh.read(LOG_TABLE, LOG_SCHEMA).where(F.col("run_id") == run_id)
+    log = wh.entries(LOG_TABLE, LOG_SCHEMA).where(F.col("run_id") == run_id)
     return log.orderBy("step_no").select("run_id", "step_no", "step", "rows", "seconds", "finished_at")
 
 
