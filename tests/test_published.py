@@ -1,6 +1,7 @@
 """Published tables are replaced together or not at all."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll.plans.customer_jobs import publish_warehouse_job
 from tillroll.sources.published import PublishedTables
@@ -35,6 +36,21 @@ def test_failed_load_leaves_earlier_rows(spark):
     assert read() == states and len(states[0]) == 4
 
 
+def test_no_task_gathers_a_bucket(spark):
+    published = PublishedTables(spark, {"sales": ("id BIGINT, amount DOUBLE", "id"), "sums": ("id BIGINT, amount DOUBLE", None)}, "spread_test")
+    plans = []
+
+    def sums(new):
+        rows = new("sales")
+        plans.append(rows.groupBy("id").count()._jdf.queryExecution().executedPlan().toString())
+        return rows
+
+    one_key = spark.range(0, 4000, 1, 4).selectExpr("7L AS id", "double(id) AS amount")
+    published.replace_all({"sales": lambda new: one_key, "sums": sums})
+    files = spark.table("spread_test.sales").select(F.input_file_name()).distinct().count()
+    assert files == 4 and "hashpartitioning(id" in plans[0] and spark.table("spread_test.sums").count() == 4000
+
+
 def test_join_by_name_needs_no_shuffle(spark, data_root):
     found = {r.table_name: r for r in publish_warehouse_job(spark, f"{data_root}/sf0.001", "star_test").collect()}
     assert set(found) == {"fact_sales", "dim_customer", "dim_product", "dim_date"} and found["dim_customer"]["columns"] == ["customer_id", "country"]

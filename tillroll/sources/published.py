@@ -59,13 +59,19 @@ class PublishedTables:
         self.attach()
         latest = self.spark.table(f"{self.database}.publications").agg(F.max("number"), F.max_by("slot", "number")).first()
         number, slot = (latest[0] or 0) + 1, 1 - (latest[1] or 0)
-        filled = lambda name: self.spark.table(f"{self.database}.{name}_slots").where(F.col("slot") == slot).drop("slot")
-        for name, (_, key) in self.tables.items():
+        stored = lambda name: self.spark.table(f"{self.database}.{name}_slots").where(F.col("slot") == slot).drop("slot")
+
+        def filled(name: str) -> DataFrame:
+            # By path, files are read in even splits; by name, a task may get a whole bucket, and one key can fill a tenth of all rows.
+            files, path = hadoop_path(self.spark, f"{self.root}/{name}/slot={slot}")
+            return self.spark.read.schema(stored(name).schema).parquet(path.toString()) if files.exists(path) else stored(name)
+
+        for name in self.tables:
+            # Each task sorts its own rows into buckets: no shuffle gathers a bucket in one task.
             rows = build[name](filled)
-            rows = rows.repartition(BUCKETS, key) if key else rows
             view = f"new_rows_{unique_suffix()}"
             rows.createOrReplaceTempView(view)
-            columns = ", ".join(filled(name).columns)
+            columns = ", ".join(stored(name).columns)
             self.spark.sql(f"INSERT OVERWRITE TABLE {self.database}.{name}_slots PARTITION (slot = {slot}) SELECT {columns} FROM {view}")
             self.spark.catalog.dropTempView(view)
         self.spark.sql(f"INSERT INTO {self.database}.publications VALUES ({number}, {slot})")
