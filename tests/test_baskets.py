@@ -66,3 +66,18 @@ def test_top_rules_order(spark):
     assert [tuple(r["antecedent"]) for r in top] == [("C",), ("D",)]
     only_a = baskets.rules_for_item(rules, "A").collect()
     assert [tuple(r["consequent"]) for r in only_a] == [("B",)]
+
+
+def test_sets_are_counted_where_the_baskets_lie(spark):
+    sets = ["ABC", "AB", "AC", "BD", "ABD", "BCD", "ABC", "CD"]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    try:
+        pieces = baskets.basket_pieces(basket_frame(spark, sets), list("ABCD")).persist()
+        pairs = spark.createDataFrame([([0, 1],), ([1, 3],), ([2, 3],), ([0, 3],)], "codes array<int>")
+        counted = baskets.supported(pairs, pieces, 2, 2)
+        assert {tuple(r["codes"]): r["freq"] for r in counted.collect()} == {(0, 1): 4, (1, 3): 3, (2, 3): 2}
+        assert pieces.count() >= 4
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    shuffled = [line for line in counted._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line]
+    assert len(shuffled) == 1 and "Cross" in shuffled[0] and "rightHint=(strategy=broadcast)" in shuffled[0]

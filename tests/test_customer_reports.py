@@ -46,6 +46,17 @@ def test_suggestions_equal_brute_force(spark, data_root):
     assert want and {tuple(r) for r in recommend_to_customers(fact, rules).collect()} == want
 
 
+def test_suggestions_do_not_pair_customers_with_rules(spark):
+    fact = spark.createDataFrame([("1", None, code, customer, 1.0) for customer in (1, 2, 3) for code in "ABC"[:customer]], FACT)
+    rules = spark.createDataFrame(
+        [(["A"], ["C"], 0.5), (["A", "B"], ["C"], 0.75), (["A"], ["B"], 0.5), (["A"], ["D"], 0.5), (["C", "D"], ["E"], 0.9)],
+        "antecedent array<string>, consequent array<string>, confidence double",
+    )
+    suggested = recommend_to_customers(fact, rules, 2)
+    assert sorted(map(tuple, suggested.collect())) == [(1, 1, "B", 0.5), (1, 2, "C", 0.5), (2, 1, "C", 0.75), (2, 2, "D", 0.5), (3, 1, "D", 0.5)]
+    assert "Generate" not in suggested.drop("rank")._jdf.queryExecution().optimizedPlan().toString().split("LeftSemi")[0]
+
+
 def test_quarterly_features_see_only_earlier_lines(spark):
     fact = spark.createDataFrame([
         ("1", dt.date(2023, 2, 1), "A", 1, 10.0), ("1", dt.date(2023, 5, 1), "B", 1, 1.0), ("2", dt.date(2023, 11, 30), "A", 1, 5.0),

@@ -3,34 +3,36 @@
 Baskets are the distinct items of each invoice (``collect_set`` with map-side
 combining, so even a very large invoice is assembled from partial sets).
 
-Frequent item sets are mined level by level (Apriori).  Pairs are counted in
-the baskets that hold them.  Larger sets are counted on vertical bitmaps:
-each frequent item has one bit for every basket, in pieces of up to 32,768
-baskets, and a set's baskets are the bitwise AND of its items' pieces.
-Everything runs in the JVM.
-
-Only the frequent items pass through the driver.  Their number does not grow
-with the number of baskets: each lies in at least ``min_support`` of all
-baskets, so there are at most (mean basket size) / ``min_support`` of them.  That also
-bounds the pairs that a single very large basket can hold.
+Frequent item sets are mined level by level (Apriori) on bitmaps.  Each
+piece of up to some ten thousand baskets keeps one bit per basket for every
+frequent item, and a set's baskets are the bitwise AND of its items' bits.  The
+pieces stay where they are: every level sends its candidate sets to them, and
+only the sets' counts are shuffled.
+
+The frequent items and candidate sets pass through the driver.  Their number
+does not grow with the number of baskets: each item lies in at least
+``min_support`` of all baskets, so there are at most (mean basket size) /
+``min_support`` of them.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from tillroll.session import reliable_checkpoint
+from tillroll.functions.bitmaps import item_bitmaps, lists_with_all
+from tillroll.session import reliable_checkpoint, ship_package
 
 RULE_COLUMNS = ["antecedent", "consequent", "confidence", "lift", "support"]
 ITEMSET_SCHEMA = "items array<string>, freq bigint, support double"
 RULE_SCHEMA = "antecedent array<string>, consequent array<string>, confidence double, lift double, support double"
 
-# Baskets per piece of a bitmap on average.  A piece has 32,768 bits; baskets are dealt by a hash, so none runs over.
-BASKETS_PER_PIECE = 30_000
+# Candidate sets that meet a piece of the bitmaps in one row.
+SETS_PER_BLOCK = 100_000
 
 
 def invoice_baskets(fact: DataFrame, item: str = "description") -> DataFrame:
@@ -92,18 +94,11 @@ def _frequent_itemsets(baskets: DataFrame, min_support: float) -> DataFrame:
     if not singles:
         return spark.createDataFrame([], ITEMSET_SCHEMA)
     vocab = [r["item"] for r in singles]
-    index = spark.createDataFrame(list(enumerate(vocab)), "code int, item string")
-    coded = (
-        baskets.select("invoice_no", F.explode("items").alias("item")).join(F.broadcast(index), "item")
-        .groupBy("invoice_no").agg(F.sort_array(F.collect_list("code")).alias("codes")).persist()
-    )
-    single = spark.createDataFrame([([i], r["freq"]) for i, r in enumerate(singles)], "codes array<int>, freq long")
-    levels = [single, reliable_checkpoint(frequent_pairs(coded, min_count))]
-    bitmaps = item_bitmaps(coded, n).persist()
+    levels = [spark.createDataFrame([([i], r["freq"]) for i, r in enumerate(singles)], "codes array<int>, freq long")]
+    pieces = basket_pieces(baskets, vocab).persist()
     while not levels[-1].isEmpty():
-        levels.append(reliable_checkpoint(supported(candidates(levels[-1]), bitmaps, min_count)))
-    bitmaps.unpersist()
-    coded.unpersist()
+        levels.append(reliable_checkpoint(supported(candidates(levels[-1]), pieces, len(levels) + 1, min_count)))
+    pieces.unpersist()
     found = levels[0]
     for longer in levels[1:]:
         found = found.unionByName(longer)
@@ -113,22 +108,18 @@ def _frequent_itemsets(baskets: DataFrame, min_support: float) -> DataFrame:
     )
 
 
-def frequent_pairs(coded: DataFrame, min_count: int) -> DataFrame:
-    """Pairs of codes that ``min_count`` baskets or more hold, as ``codes`` with their number as ``freq``."""
-    firsts = coded.select(F.posexplode("codes").alias("place", "first"), "codes")
-    pairs = firsts.select("first", F.explode(F.slice("codes", F.col("place") + 2, F.size("codes"))).alias("second"))
-    counts = pairs.groupBy("first", "second").agg(F.count("*").alias("freq")).where(F.col("freq") >= min_count)
-    return counts.select(F.array("first", "second").alias("codes"), "freq")
+def basket_pieces(baskets: DataFrame, vocab: list[str]) -> DataFrame:
+    """Pieces of the baskets: the number of 64-bit ``words`` per item, and the ``bits`` of all items of ``vocab``."""
 
+    def build(batches):
+        items = pa.array(vocab, pa.string())
+        for batch in batches:
+            if batch.num_rows:
+                bitmaps = item_bitmaps(batch["items"], items)
+                yield pa.RecordBatch.from_pydict({"words": pa.array([bitmaps.shape[1]], pa.int32()), "bits": [bitmaps.tobytes()]})
 
-def item_bitmaps(coded: DataFrame, n: int) -> DataFrame:
-    """``bits`` of the baskets (``invoice_no``, ``codes``) that hold each ``code``, by ``piece`` of all ``n`` baskets."""
-    piece = F.pmod(F.xxhash64("invoice_no"), F.lit(n // BASKETS_PER_PIECE + 1))
-    place = F.row_number().over(Window.partitionBy("piece").orderBy("invoice_no")) - 1
-    placed = coded.withColumn("piece", piece).withColumn("place", place)
-    return placed.select("piece", "place", F.explode("codes").alias("code")).groupBy("piece", "code").agg(
-        F.bitmap_construct_agg("place").alias("bits")
-    )
+    ship_package(baskets.sparkSession)
+    return baskets.select("items").mapInArrow(build, "words int, bits binary")
 
 
 def candidates(level: DataFrame) -> DataFrame:
@@ -138,14 +129,27 @@ def candidates(level: DataFrame) -> DataFrame:
     return joined.select(F.concat("start", F.array("last", "next")).alias("codes"))
 
 
-def supported(sets: DataFrame, bitmaps: DataFrame, min_count: int) -> DataFrame:
-    """The ``codes`` of ``sets`` that lie together in ``min_count`` baskets or more, with their number as ``freq``."""
-    members = sets.select("codes", F.explode("codes").alias("code"))
-    pieces = bitmaps.join(members, "code").groupBy("piece", "codes").agg(
-        F.bitmap_count(F.bitmap_and_agg("bits")).alias("baskets"), F.count("*").alias("items")
-    )
-    whole = pieces.where(F.col("items") == F.size("codes"))
-    return whole.groupBy("codes").agg(F.sum("baskets").alias("freq")).where(F.col("freq") >= min_count)
+def supported(sets: DataFrame, pieces: DataFrame, size: int, min_count: int) -> DataFrame:
+    """The ``codes`` of ``sets``, ``size`` each, that lie together in ``min_count`` baskets or more, with their number as ``freq``."""
+    block = F.pmod(F.xxhash64("codes"), F.lit(sets.count() // SETS_PER_BLOCK + 1)).alias("block")
+    blocks = sets.groupBy(block).agg(F.flatten(F.collect_list("codes")).alias("codes"))
+
+    def count(batches):
+        found = {}
+        for batch in batches:
+            for i, block in enumerate(batch["block"].to_pylist()):
+                codes = batch["codes"][i].values.to_numpy().reshape(-1, size)
+                bitmaps = np.frombuffer(batch["bits"][i].as_buffer(), np.uint64).reshape(-1, batch["words"][i].as_py())
+                freq = np.concatenate([np.bitwise_count(common).sum(axis=1, dtype=np.int64) for common in lists_with_all(bitmaps, codes)])
+                found[block] = (codes, found[block][1] + freq if block in found else freq)
+        for codes, freq in found.values():
+            held = freq > 0
+            flat = pa.array(codes[held].ravel())
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, size, dtype=np.int32)), flat)
+            yield pa.RecordBatch.from_arrays([lists, pa.array(freq[held])], ["codes", "freq"])
+
+    counts = pieces.crossJoin(F.broadcast(blocks)).mapInArrow(count, "codes array<int>, freq long")
+    return counts.groupBy("codes").agg(F.sum("freq").alias("freq")).where(F.col("freq") >= min_count)
 
 
 def rules_from_itemsets(itemsets: DataFrame, n_baskets: int, min_confidence: float = 0.3) -> DataFrame:
