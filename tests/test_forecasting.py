@@ -57,6 +57,22 @@ def test_boosted_lags_beat_training_mean(spark):
     assert rmse < np.sqrt(np.mean((out["y"] - train_mean) ** 2))
 
 
+def test_boosted_forecast_computes_its_series_once(spark, monkeypatch):
+    partitions, read = [], spark.sparkContext.accumulator(0)
+    fit = boosted.fit_gbt
+    monkeypatch.setattr(boosted, "fit_gbt", lambda train, *a, **b: partitions.append(train.rdd.getNumPartitions()) or fit(train, *a, **b))
+
+    def seen(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    df = frame(spark, weekly(60)).repartition(8)
+    forecast = boosted.boosted_forecast(df.mapInPandas(seen, df.schema), ["country"], trees=2)
+    assert forecast.count() == len(forecast.collect()) > 0
+    assert partitions == [1] and read.value == df.count()
+
+
 def test_lstm_beats_training_mean():
     y = weekly(500)
     rmse, n_test = recurrent.lstm_series_rmse(y)

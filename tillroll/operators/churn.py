@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tillroll import session
 from tillroll.operators.marts import customer_rfm
 from tillroll.session import reliable_checkpoint, unique_suffix
 from tillroll.sources.warehouse import Warehouse
@@ -36,8 +37,6 @@ FEATURES = ["recency", "frequency", "monetary"]
 MODEL_NAMES = ["logistic", "forest", "adaboost", "boosted"]
 TRAIN_PERCENT = 80
 SEED = 42
-#: Customers per partition of the training and test sets: tree models run several jobs over them for every tree.
-ROWS_PER_PARTITION = 50_000
 #: Values of a feature that boosted stumps tell apart, as many as MLlib's trees do.
 BINS = 32
 
@@ -90,13 +89,8 @@ def model_features(labelled: DataFrame) -> DataFrame:
 
 
 def packed(features: DataFrame) -> DataFrame:
-    """``features`` cached in few partitions, sized for one task each."""
-    computed = features.persist()
-    partitions = max(1, -(-computed.count() // ROWS_PER_PARTITION))
-    few = computed.repartition(partitions, "customer_id").sortWithinPartitions("customer_id").persist()
-    few.count()
-    computed.unpersist()
-    return few
+    """``features`` cached in few partitions."""
+    return session.packed(features, "customer_id")
 
 
 def _vectors(df: DataFrame, cols: list[str] = FEATURES) -> DataFrame:
