@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll.operators import churn
+from tillroll.sources.warehouse import Warehouse
 
 
 def planted_fact(spark, n=600, seed=11):
@@ -65,6 +66,24 @@ def test_boosted_stumps_do_not_grow_with_customers(spark, monkeypatch):
     assert scores[0] == scores[1]
 
 
+def test_boosted_trees_do_not_grow_with_customers(spark, monkeypatch, scratch_dir):
+    fitted = []
+    fit = churn.GBTClassifier.fit
+    monkeypatch.setattr(churn.GBTClassifier, "fit", lambda self, data: fitted.append(data.count()) or fit(self, data))
+    labelled = churn.with_split(churn.churn_labels(planted_fact(spark), dt.date(2024, 6, 30), 90))
+    features = churn.packed(churn.model_features(labelled))
+    train, test = features.where("is_train"), features.where("not is_train")
+    once = churn.fit_boosted(train, trees=3)
+    copies = churn.fit_boosted(train.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(20)))), trees=3)
+    assert fitted[0] == fitted[1]
+    assert churn.area_under_roc(churn.test_predictions(once, test)) > 0.7
+    wh = Warehouse(spark, scratch_dir)
+    churn.publish_model(wh, once, dt.date(2024, 6, 30), 0.5)
+    models = (once, copies, churn.published_model(wh)[0])
+    scores = [sorted((r["customer_id"], round(r["probability"], 9)) for r in m.probability(test).collect()) for m in models]
+    assert scores[0] == scores[1] == scores[2]
+
+
 def test_metrics_are_exact(spark):
     rows = [
         ("m", 1, 0.9), ("m", 1, 0.6), ("m", 0, 0.6), ("m", 0, 0.2), ("m", 1, 0.4), ("m", 0, 0.1),

@@ -101,13 +101,15 @@ class ChurnModel:
     """A fitted churn classifier: how to turn customer rows into a churn probability."""
 
     def __init__(
-        self, name: str, scorer, importances: list[float], scaling: dict | None = None, fitted: Model | None = None
+        self, name: str, scorer, importances: list[float], scaling: dict | None = None, fitted: Model | None = None,
+        edges: dict[str, list[float]] | None = None,
     ):
         self.name = name
         self.fitted = fitted
         self._scorer = scorer
         self.importances = importances
         self.scaling = scaling
+        self.edges = edges
 
     def _prepare(self, features: DataFrame) -> DataFrame:
         if self.scaling:
@@ -115,7 +117,7 @@ class ChurnModel:
                 *[c for c in features.columns if c not in FEATURES],
                 *[((F.col(c) - F.lit(m)) / F.lit(s if s > 0 else 1.0)).alias(c) for c, (m, s) in self.scaling.items()],
             )
-        return _vectors(features)
+        return _vectors(_binned(features, self.edges) if self.edges else features)
 
     def probability(self, features: DataFrame) -> DataFrame:
         """Input rows with a ``probability`` column of churn in [0, 1]."""
@@ -135,6 +137,34 @@ def _normalised(values: list[float]) -> list[float]:
     return [v / total for v in values] if total > 0 else [1.0 / len(values)] * len(values)
 
 
+def _bin_edges(train: DataFrame) -> dict[str, list[float]]:
+    """Upper edges of up to ``BINS`` about equally filled bins of each feature; the last bin is open."""
+    shares = F.array(*[F.lit(i / BINS) for i in range(1, BINS)])
+    row = train.agg(*[F.percentile_approx(c, shares).alias(c) for c in FEATURES]).first()
+    return {c: sorted(set(row[c] or [])) for c in FEATURES}
+
+
+def _binned(features: DataFrame, edges: dict[str, list[float]]) -> DataFrame:
+    """The rows with each feature replaced by the number of its bin."""
+    return features.withColumns({c: _bin(c, edges[c]).cast("double") for c in FEATURES})
+
+
+def _alike(train: DataFrame, edges: dict[str, list[float]]) -> DataFrame:
+    """Vectors of the binned features with the label and ``w``, the number of customers alike in all of them.
+
+    A tree treats customers with equal bins and label alike, so they share one weighted row: at most ``2 * BINS ** 3``
+    rows remain, however many customers there are.
+    """
+    alike = _binned(train, edges).groupBy(*FEATURES, "label").agg(F.count("*").cast("double").alias("w"))
+    return _vectors(alike.coalesce(1).sortWithinPartitions(*FEATURES, "label")).select("features", "label", "w")
+
+
+def _bin(feature: str, edges: list[float]) -> Column:
+    """Number of the bin that a feature's value lies in."""
+    above = F.filter(F.array(*map(F.lit, edges)).cast("array<double>"), lambda edge: edge < F.col(feature))
+    return F.size(above)
+
+
 def fit_logistic(train: DataFrame) -> ChurnModel:
     """Logistic regression on features standardised with training means and population deviations."""
     aggs = []
@@ -155,47 +185,41 @@ def fit_forest(train: DataFrame, trees: int = 100) -> ChurnModel:
 
 
 def fit_boosted(train: DataFrame, trees: int = 100, step: float = 0.1) -> ChurnModel:
-    model = GBTClassifier(maxIter=trees, stepSize=step, seed=SEED).fit(_vectors(train))
-    return _boosted(model)
+    """Gradient-boosted trees on binned features; customers alike in all bins share one weighted row."""
+    edges = _bin_edges(train)
+    data = _alike(train, edges).persist()
+    model = GBTClassifier(maxIter=trees, stepSize=step, seed=SEED, weightCol="w", maxBins=BINS).fit(data)
+    data.unpersist()
+    return _boosted(model, edges)
 
 
-def _boosted(model: GBTClassificationModel) -> ChurnModel:
+def _boosted(model: GBTClassificationModel, edges: dict[str, list[float]] | None) -> ChurnModel:
     importances = _normalised(list(model.featureImportances.toArray()))
-    return ChurnModel("boosted", _spark_model_scorer(model), importances, fitted=model)
+    return ChurnModel("boosted", _spark_model_scorer(model), importances, fitted=model, edges=edges)
 
 
 STORED_MODEL_TABLE = "churn_model"
 
 
 def publish_model(wh: Warehouse, model: ChurnModel, cutoff: dt.date, auc: float) -> None:
-    """Store a fitted boosted-tree model with its cutoff and test score.
+    """Store a fitted boosted-tree model with its cutoff, test score and the bins of its features.
 
     Each model gets a folder of its own; the small table that names the current
     one is replaced last, so readers find either the old model or the new.
     """
     path = wh.path(f"churn_models/{unique_suffix()}")
     model.fitted.write().save(path)
-    row = [(path, cutoff, float(auc))]
-    wh.overwrite(wh.spark.createDataFrame(row, "path string, cutoff date, auc double"), STORED_MODEL_TABLE)
+    row = [(path, cutoff, float(auc), model.edges)]
+    schema = "path string, cutoff date, auc double, edges map<string, array<double>>"
+    wh.overwrite(wh.spark.createDataFrame(row, schema), STORED_MODEL_TABLE)
 
 
 def published_model(wh: Warehouse) -> tuple[ChurnModel, dt.date, float]:
     """The stored model, its cutoff and its test score."""
     row = wh.read(STORED_MODEL_TABLE).first()
-    return _boosted(GBTClassificationModel.load(row["path"])), row["cutoff"], row["auc"]
-
-
-def _bin_edges(train: DataFrame) -> dict[str, list[float]]:
-    """Upper edges of up to ``BINS`` about equally filled bins of each feature; the last bin is open."""
-    shares = F.array(*[F.lit(i / BINS) for i in range(1, BINS)])
-    row = train.agg(*[F.percentile_approx(c, shares).alias(c) for c in FEATURES]).first()
-    return {c: sorted(set(row[c] or [])) for c in FEATURES}
-
-
-def _bin(feature: str, edges: list[float]) -> Column:
-    """Number of the bin that a feature's value lies in."""
-    above = F.filter(F.array(*map(F.lit, edges)).cast("array<double>"), lambda edge: edge < F.col(feature))
-    return F.size(above)
+    # Models stored before features were binned have no edges.
+    edges = row["edges"] if "edges" in row else None
+    return _boosted(GBTClassificationModel.load(row["path"]), edges), row["cutoff"], row["auc"]
 
 
 def fit_adaboost(train: DataFrame, rounds: int = 50, checkpoint_every: int = 10) -> ChurnModel:
@@ -206,16 +230,13 @@ def fit_adaboost(train: DataFrame, rounds: int = 50, checkpoint_every: int = 10)
     score is the alpha-weighted vote of the stumps (each voting -1 or +1), and
     the probability is its logistic transform.
 
-    Features count by bin.  Customers with equal bins and label are classified
-    alike in every round, so they share one row that weighs as much as all of
-    them: the rounds run over at most ``2 * BINS ** 3`` rows however many customers
-    there are.  A stump looks at one feature, so all votes together are one
+    Features count by bin, and customers alike in all bins share one weighted
+    row.  A stump looks at one feature, so all votes together are one
     number per feature and bin.  The reweighted table is cached each round and
     written to the checkpoint folder every ``checkpoint_every`` rounds.
     """
     edges = _bin_edges(train)
-    alike = train.select(*[_bin(c, edges[c]).cast("double").alias(c) for c in FEATURES], "label").groupBy(*FEATURES, "label")
-    data = _vectors(alike.agg(F.count("*").cast("double").alias("w")).coalesce(1)).select("features", "label", "w").persist()
+    data = _alike(train, edges).persist()
     previous = None
     votes = {c: [0.0] * (len(edges[c]) + 1) for c in FEATURES}
     weights = [0.0] * len(FEATURES)
