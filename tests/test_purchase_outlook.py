@@ -39,6 +39,20 @@ def test_sequences_equal_brute_force(spark):
     assert mine_purchase_sequences(spark.createDataFrame([], FACT)).collect() == []
 
 
+def test_sequences_read_the_lines_three_times_at_most(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    rows = [(customer, START + dt.timedelta(day), code) for customer in range(10) for day, code in enumerate("ab")]
+    found = mine_purchase_sequences(spark.createDataFrame(rows, FACT).mapInPandas(seen, FACT), 0.5).collect()
+    assert [(r.steps, r.customers) for r in found] == [([["a"], ["b"]], 10)]
+    assert read.value <= 3 * len(rows)
+
+
 def test_planted_rates_are_recovered(spark):
     draw = random.Random(9)
     cutoff, rates, rows = START + dt.timedelta(700), {}, []
