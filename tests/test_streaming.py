@@ -59,3 +59,13 @@ def test_replayed_batch_is_not_counted_twice(spark, data_root, scratch_dir):
     ingest.write_daily_changes(changes, 0, scratch_dir)
     got = ingest.read_daily_sales_mart(spark, scratch_dir).collect()
     assert _sorted(got) == _sorted(marts.daily_sales(warehouse.fact_rows(cleaning.clean_transactions(raw))).collect())
+
+
+def test_replayed_batch_of_customers_is_not_counted_twice(spark, data_root, scratch_dir):
+    raw = InputTables(spark, f"{data_root}/sf0.001").invoice_lines()
+    changes = ingest.customer_changes(ingest.fact_stream(raw))
+    ingest.write_customer_changes(changes, 0, scratch_dir)
+    ingest.write_customer_changes(changes, 0, scratch_dir)
+    got = ingest.read_customer_rfm_mart(spark, scratch_dir, "2025-01-01").collect()
+    fact = warehouse.fact_rows(cleaning.clean_transactions(raw))
+    assert _sorted(got) == _sorted(marts.customer_rfm(fact, "2025-01-01").collect())
