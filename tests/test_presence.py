@@ -1,10 +1,13 @@
 """Rows that can't match are dropped before they are shuffled; made-up lines show that none is lost."""
 
+from datetime import datetime
+
 from pyspark.sql import functions as F
 
 from tillroll.functions.presence import possible_matches, with_match_flag
-from tillroll.operators import cleaning
+from tillroll.operators import cleaning, warehouse
 from tillroll.sources.tables import RAW_COLUMNS
+from tillroll.sources.warehouse import Warehouse
 
 
 def test_no_match_is_lost_and_few_others_stay(spark):
@@ -25,3 +28,19 @@ def test_only_repeated_lines_are_shuffled_with_their_cells(spark):
     assert [tuple(r) for r in report.collect()] == [(0, *[None] * 8, 3)]
     plan = cleaning.duplicate_lines_report(raw)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan.split("Exchange hashpartitioning(export_id")[1]
+
+
+def test_only_resent_invoices_look_for_their_latest_export(spark, scratch_dir, monkeypatch):
+    resent = []
+    flag = warehouse.with_match_flag
+    monkeypatch.setattr(warehouse, "with_match_flag", lambda *a: resent.append(out := flag(*a)) or out)
+    lines = [(1, "A"), (1, "A"), (2, "A"), (1, "B"), (2, "C"), (1, "nan"), (2, "nan")]
+    clean = spark.createDataFrame(lines, "export_id long, invoice_no string").select(
+        "*", F.lit(datetime(2024, 1, 5)).cast("timestamp_ntz").alias("invoice_date"), F.lit(1.0).alias("quantity"),
+        *(F.lit("x").alias(c) for c in ("stock_code", "description", "country")),
+        *(F.lit(1.0).alias(c) for c in ("unit_price", "customer_id", "total_amount")),
+    )
+    exports = spark.createDataFrame([(n, datetime(2024, 6, n)) for n in (1, 2)], "export_id long, exported_at timestamp_ntz")
+    merged = warehouse.merge_resent_invoices(Warehouse(spark, scratch_dir), clean, exports, "m")
+    assert sorted(r["invoice_no"] for r in merged.collect()) == ["A", "B", "C", "nan", "nan"]
+    assert [r["invoice_no"] for r in resent[0].where("resent").collect()] == ["A"] * 3
