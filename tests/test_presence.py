@@ -5,8 +5,8 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from tillroll.functions.presence import possible_matches, with_match_flag
-from tillroll.operators import cleaning, warehouse
-from tillroll.sources.tables import RAW_COLUMNS
+from tillroll.operators import cancellations, cleaning, warehouse
+from tillroll.sources.tables import RAW_COLUMNS, RAW_LINES_SCHEMA
 from tillroll.sources.warehouse import Warehouse
 
 
@@ -44,3 +44,25 @@ def test_only_resent_invoices_look_for_their_latest_export(spark, scratch_dir, m
     merged = warehouse.merge_resent_invoices(Warehouse(spark, scratch_dir), clean, exports, "m")
     assert sorted(r["invoice_no"] for r in merged.collect()) == ["A", "B", "C", "nan", "nan"]
     assert [r["invoice_no"] for r in resent[0].where("resent").collect()] == ["A"] * 3
+
+
+def test_sales_are_not_repeated_for_every_quantity_cancelled(spark, monkeypatch):
+    stored = []
+    keep = cancellations.reliable_checkpoint
+    monkeypatch.setattr(cancellations, "reliable_checkpoint", lambda df: stored.append(out := keep(df)) or out)
+
+    def line(invoice, code, units, hour):
+        cells = {"export_id": 1, "invoice": invoice, "stockcode": code, "quantity": str(units), "invoicedate": f"2024-01-05 {hour:02d}:00:00",
+                 "price": "2.5", "customer_id": "7.0", "country": "UK", "description": None}
+        return tuple(cells[f.name] for f in RAW_LINES_SCHEMA.fields)
+
+    sales = {(str(hour), 1 + hour * 7 % 10): hour for hour in range(0, 20, 2)}
+    cancelled = {(f"C{units}-{hour}", units): hour for units in range(1, 12) for hour in (5, 12, 23)}
+    raw = spark.createDataFrame(
+        [line(n, "A", units, hour) for (n, units), hour in sales.items()]
+        + [line(n, "A", -units, hour) for (n, units), hour in cancelled.items()]
+        + [line(str(n), "never cancelled", 1, 1) for n in range(100, 200)], RAW_LINES_SCHEMA)
+    got = {r["invoice_no"]: r["sale_invoice_no"] for r in cancellations.match_cancellations(raw, cleaning.clean_transactions(raw)).collect()}
+    fits = lambda units, hour: [(at, sale) for (sale, sold), at in sales.items() if sold >= units and at <= hour]
+    assert got == {n: max(fits(units, hour), default=(None, None))[1] for (n, units), hour in cancelled.items()}
+    assert stored[1].count() == len(sales)

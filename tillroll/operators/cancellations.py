@@ -13,6 +13,8 @@ from tillroll.functions.parsing import (
     parse_price,
     parse_quantity,
 )
+from tillroll.functions.presence import possible_matches
+from tillroll.session import reliable_checkpoint
 
 CANCELLED_KEY = ["invoice_no", "stock_code", "quantity", "cancelled_at", "unit_price", "customer_id"]
 _SAME_GOODS = ["customer_id", "stock_code", "unit_price"]
@@ -39,32 +41,36 @@ def match_cancellations(raw: DataFrame, clean: DataFrame) -> DataFrame:
     the same time the greatest invoice number counts.  Without such a sale its
     columns are null.
 
-    Sales meet only the distinct quantities cancelled of the same goods, not
-    every cancellation.  Per quantity, sales and cancellations then form one
-    timeline, on which each cancellation takes the last sale before it.
+    Sales stay one row each: per quantity sold of the same goods, they form one
+    timeline with the cancellations of at most as many units, on which each
+    cancellation takes the last sale before it.  The latest of these is the answer.
+    Cancellations are few, so it is they that are repeated for every quantity.
     """
-    cancelled = cancelled_lines(raw).withColumn("units", -F.col("quantity"))
-    wanted = cancelled.select(*_SAME_GOODS, "units").distinct()
+    cancelled = reliable_checkpoint(cancelled_lines(raw))
     sales = clean.select(*_SAME_GOODS, F.col("quantity").alias("sold"), F.col("invoice_date").alias("at"), F.col("invoice_no").alias("sale"))
-    large_enough = sales.join(wanted, _SAME_GOODS).where("sold >= units").select(*_SAME_GOODS, "units", "at", "sale").distinct()
-    timeline = large_enough.unionByName(
-        cancelled.select(*_SAME_GOODS, "units", F.col("cancelled_at").alias("at"), F.struct("invoice_no", "quantity").alias("cancelled")),
+    offers = reliable_checkpoint(
+        possible_matches(sales, _SAME_GOODS, cancelled).groupBy(*_SAME_GOODS, "sold", "at").agg(F.max("sale").alias("sale"))
+    )
+    quantities = offers.select(*_SAME_GOODS, "sold").distinct()
+    asked = cancelled.join(quantities, _SAME_GOODS).where("sold >= -quantity")
+    timeline = offers.unionByName(
+        asked.select(*_SAME_GOODS, "sold", F.col("cancelled_at").alias("at"), F.struct("invoice_no", "quantity").alias("cancelled")),
         allowMissingColumns=True,
     )
     before = (
-        Window.partitionBy(*_SAME_GOODS, "units")
+        Window.partitionBy(*_SAME_GOODS, "sold")
         .orderBy("at", F.col("cancelled").isNotNull(), "sale")
         .rowsBetween(Window.unboundedPreceding, 0)
     )
-    found = F.last(F.when(F.col("sale").isNotNull(), F.struct("sale", "at")), ignorenulls=True).over(before)
-    return timeline.withColumn("found", found).where("cancelled is not null").select(
-        "cancelled.invoice_no",
-        "stock_code",
-        "cancelled.quantity",
-        F.col("at").alias("cancelled_at"),
-        "unit_price",
-        "customer_id",
-        (F.col("cancelled.quantity") * F.col("unit_price")).alias("amount"),
+    last = F.last(F.when(F.col("sale").isNotNull(), F.struct("at", "sale")), ignorenulls=True).over(before)
+    matched = timeline.withColumn("found", last).where("cancelled is not null").select(
+        "cancelled.*", "stock_code", F.col("at").alias("cancelled_at"), "unit_price", "customer_id", "found"
+    )
+    # Cancellations without any sale that is large enough are on no timeline.
+    latest = matched.unionByName(cancelled, allowMissingColumns=True).groupBy(*CANCELLED_KEY).agg(F.max("found").alias("found"))
+    return latest.select(
+        *CANCELLED_KEY,
+        (F.col("quantity") * F.col("unit_price")).alias("amount"),
         F.col("found.sale").alias("sale_invoice_no"),
         F.col("found.at").alias("sold_at"),
     )
