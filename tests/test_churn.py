@@ -100,3 +100,23 @@ def test_metrics_are_exact(spark):
     ).collect()
     assert [(r["model"], r["rank"], r["is_best"]) for r in sorted(ranked, key=lambda r: r["rank"])] == [
         ("b", 1, True), ("c", 2, False), ("a", 3, False)]
+
+
+def test_labels_read_the_lines_once(spark):
+    lines = spark.sparkContext.accumulator(0)
+    fact = planted_fact(spark).persist()
+
+    def counted(batches):
+        for batch in batches:
+            lines.add(batch.num_rows)
+            yield batch
+
+    labelled = churn.churn_labels(fact.mapInArrow(counted, fact.schema), dt.date(2024, 6, 30), 90)
+    assert labelled.count() > 0 and lines.value == fact.count()
+
+
+def test_training_rows_are_gathered_after_they_are_grouped(spark):
+    train = churn.model_features(churn.churn_labels(planted_fact(spark), dt.date(2024, 6, 30), 90))
+    alike = churn._alike(train, churn._bin_edges(train))
+    assert alike.rdd.getNumPartitions() == 1
+    assert "Coalesce" not in alike._jdf.queryExecution().executedPlan().toString()

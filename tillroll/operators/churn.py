@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tillroll import session
+from tillroll.functions.aggregates import exact_sum
 from tillroll.operators.marts import customer_rfm
 from tillroll.session import reliable_checkpoint, unique_suffix
 from tillroll.sources.warehouse import Warehouse
@@ -45,10 +46,14 @@ def churn_labels(fact: DataFrame, cutoff: dt.date | str, horizon_days: int = 90)
     """Features as of ``cutoff`` and ``churned`` = 1 when the customer buys nothing in the horizon after it.
 
     Fails when the fact does not reach ``cutoff + horizon_days``, since churn
-    could not be observed for the whole horizon.
+    could not be observed for the whole horizon.  The lines are read once: their
+    sums per customer, invoice and day answer everything else.
     """
     cutoff_date = dt.date.fromisoformat(str(cutoff))
     horizon_end = cutoff_date + dt.timedelta(days=horizon_days)
+    fact = reliable_checkpoint(
+        fact.groupBy("customer_id", "invoice_no", "invoice_date").agg(exact_sum("total_amount").alias("total_amount"))
+    )
     last = fact.agg(F.max("invoice_date")).first()[0]
     if last is None or last < horizon_end:
         raise ValueError(f"fact ends {last}, before the end of the churn horizon {horizon_end}")
@@ -156,7 +161,8 @@ def _alike(train: DataFrame, edges: dict[str, list[float]]) -> DataFrame:
     rows remain, however many customers there are.
     """
     alike = _binned(train, edges).groupBy(*FEATURES, "label").agg(F.count("*").cast("double").alias("w"))
-    return _vectors(alike.coalesce(1).sortWithinPartitions(*FEATURES, "label")).select("features", "label", "w")
+    # Not coalesced: one task would then group the customers of all partitions.
+    return _vectors(alike.repartition(1).sortWithinPartitions(*FEATURES, "label")).select("features", "label", "w")
 
 
 def _bin(feature: str, edges: list[float]) -> Column:
